@@ -8,13 +8,26 @@ operators they call take DataFrames and parameters directly.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.catalog import Catalog
+from marquee.operators import changes as ch
 from marquee.operators import credits as cr
+from marquee.operators import graph as gr
+from marquee.operators import learn as ml
+from marquee.operators import quality as qa
 from marquee.operators import queries as q
 from marquee.operators import ratings as ra
+from marquee.operators import reports as rp
+from marquee.operators import sketches as sk
 from marquee.operators import titles as ti
+from marquee.plans import changes as pc
+from marquee.plans import export as ex
+from marquee.plans import store as st
+from marquee.session import work_dir
 from marquee.plans.build import build_from_dir, catalog_from_dir
 from marquee.sources import tables
 
@@ -143,3 +156,191 @@ def refresh_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Movies after the refresh; raises when a winning title is over-long."""
     b = build_from_dir(spark, source_dir)
     return ti.refresh_titles(b.metadata_input, b.ratings.catalog).catalog.movies
+
+
+# Written catalogue and change logs.
+
+def catalog_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the catalogue built from ``source_dir`` lives in the session's working folder."""
+    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/catalog-{key}"
+
+
+def written_catalog(spark: SparkSession, source_dir: str) -> Catalog:
+    """Build (or resume building) the written catalogue and read it back."""
+    root = catalog_root(spark, source_dir)
+    st.build_catalog(spark, tables.read_credits(spark, source_dir), tables.read_ratings(spark, source_dir),
+                     tables.read_metadata(spark, source_dir), root)
+    return st.published_catalog(spark, root)
+
+
+def build_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = catalog_root(spark, source_dir)
+    return st.build_catalog(spark, tables.read_credits(spark, source_dir), tables.read_ratings(spark, source_dir),
+                            tables.read_metadata(spark, source_dir), root)
+
+
+def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    written_catalog(spark, source_dir)
+    return st.published_report(spark, catalog_root(spark, source_dir))
+
+
+def update_user_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users whose e-mail the change log sets, with the new value (the users table is rewritten)."""
+    catalog = written_catalog(spark, source_dir)
+    changes = tables.read_email_changes(spark, source_dir)
+    pc.apply_email_changes(spark, catalog_root(spark, source_dir), catalog, changes)
+    return ch.update_user_email(catalog.users, changes).applied
+
+
+def user_by_id(spark: SparkSession, source_dir: str, user_id: int = 1) -> DataFrame:
+    catalog = written_catalog(spark, source_dir)
+    users = pc.apply_email_changes(spark, catalog_root(spark, source_dir), catalog,
+                                   tables.read_email_changes(spark, source_dir))
+    return q.user_by_id(catalog.with_tables(users=users), user_id)
+
+
+def delete_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    catalog = written_catalog(spark, source_dir)
+    return pc.apply_rating_change_log(spark, catalog_root(spark, source_dir), catalog,
+                                      tables.read_rating_changes(spark, source_dir), ops=("delete",))
+
+
+def insert_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Verdict per insert request; accepted rows are appended to a new ratings version."""
+    catalog = written_catalog(spark, source_dir)
+    changes = tables.read_rating_changes(spark, source_dir)
+    pc.apply_rating_change_log(spark, catalog_root(spark, source_dir), catalog, changes, ops=("insert",))
+    return ch.insert_rating(catalog, changes).verdicts
+
+
+def apply_rating_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    catalog = written_catalog(spark, source_dir)
+    return pc.apply_rating_change_log(spark, catalog_root(spark, source_dir), catalog,
+                                      tables.read_rating_changes(spark, source_dir))
+
+
+def export_query_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    out = f"{catalog_root(spark, source_dir)}/exports"
+    return ex.export_query_results(spark, catalog_from_dir(spark, source_dir), out)
+
+
+# Quality checks and quarantines.
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = build_from_dir(spark, source_dir)
+    return qa.check_primary_keys(qa.catalogue_keys(b.catalog, b.metadata_input))
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = build_from_dir(spark, source_dir)
+    rc = tables.read_rating_changes(spark, source_dir).filter("op = 'insert'")
+    return qa.check_foreign_keys([
+        ("movie_ratings", "movieId", b.ratings_input.select("movieId"), b.credits.catalog.movies.select("id")),
+        ("email_changes", "user_id", tables.read_email_changes(spark, source_dir).select("user_id"),
+         b.catalog.users.select("id")),
+        ("rating_changes", "user_id", rc.select("user_id"), b.catalog.users.select("id")),
+        ("rating_changes", "movie_id", rc.select("movie_id"), b.catalog.movies.select("id")),
+    ])
+
+
+def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qa.check_column_limits(tables.read_credits(spark, source_dir), tables.read_ratings(spark, source_dir),
+                                  tables.read_metadata(spark, source_dir),
+                                  tables.read_email_changes(spark, source_dir),
+                                  tables.read_rating_changes(spark, source_dir))
+
+
+def credit_parse_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cr.parse_rejects(tables.read_credits(spark, source_dir))
+
+
+def credit_member_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cr.member_rejects(cr.parse_credit_text(cr.valid_lines(tables.read_credits(spark, source_dir))))
+
+
+def metadata_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    b = build_from_dir(spark, source_dir)
+    return qa.metadata_rejects(b.metadata_input, b.ratings.catalog.movies)
+
+
+# Whole-catalogue reports.
+
+def duplicate_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.duplicate_ratings(_ratings_only(spark, source_dir).ratings)
+
+
+def title_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.title_collisions(catalog_from_dir(spark, source_dir).movies)
+
+
+def movie_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.movie_rating_summary(catalog_from_dir(spark, source_dir))
+
+
+def user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.user_activity(_ratings_only(spark, source_dir).ratings)
+
+
+def movie_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.movie_profile(catalog_from_dir(spark, source_dir))
+
+
+def _credits_catalog(spark: SparkSession, source_dir: str) -> Catalog:
+    return cr.load_credits(tables.read_credits(spark, source_dir), Catalog.empty(spark)).catalog
+
+
+def crew_job_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.crew_job_counts(_credits_catalog(spark, source_dir).crew)
+
+
+def filmography_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _credits_catalog(spark, source_dir)
+    return rp.filmography_counts(c.movie_cast, c.crew)
+
+
+def actor_directors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.actor_directors(catalog_from_dir(spark, source_dir))
+
+
+def cast_of_all_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.cast_of_all_movies(_credits_catalog(spark, source_dir).movie_cast)
+
+
+def directors_of_all_movies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.directors_of_all_movies(catalog_from_dir(spark, source_dir))
+
+
+def placeholder_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.placeholder_titles(catalog_from_dir(spark, source_dir))
+
+
+# Estimates, graphs and learning.
+
+def approx_catalog_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sk.approx_catalog_counts(tables.read_ratings(spark, source_dir))
+
+
+def approx_distinct_raters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sk.approx_distinct_raters(tables.read_ratings(spark, source_dir))
+
+
+def approx_median_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sk.approx_median_rating(_ratings_only(spark, source_dir).ratings)
+
+
+def approx_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sk.approx_most_active_users(tables.read_ratings(spark, source_dir))
+
+
+def people_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = _credits_catalog(spark, source_dir)
+    return gr.people_components(c.movie_cast, c.crew)
+
+
+def actor_separation(spark: SparkSession, source_dir: str, actor_name: str = DEFAULT_PERSON) -> DataFrame:
+    return gr.actor_separation(_credits_catalog(spark, source_dir).movie_cast, actor_name)
+
+
+def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ml.predict_ratings(_ratings_only(spark, source_dir).ratings)
