@@ -11,6 +11,7 @@ from marquee import schemas
 from marquee.catalog import Catalog, conform
 from marquee.functions.literals import parse_literal_columns
 from marquee.functions.values import movie_id_from_text, outside_int, placeholder_title, too_long
+from marquee.operators import reference_ctes as rc
 from marquee.operators.tables import insert_if_absent
 
 # Catalogue column name for each member key, in the catalogue's column order.
@@ -172,3 +173,11 @@ def credits_rows_added(load: CreditsLoad) -> DataFrame:
     names = load.new_movies.sparkSession.createDataFrame([("movies",), ("movie_cast",), ("crew",)], "table_name string")
     return names.join(counted, "table_name", "left").select(
         "table_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows_added"))
+
+
+# Reference SQL (DuckDB, over the delivered tables) for the tests of these operators.
+FILTER_VALID_MOVIE_IDS_SQL = "WITH " + rc.VALID_CREDIT_LINES_CTE + """
+SELECT movie_id, "cast", crew FROM valid_credit_lines"""
+
+INSERT_PLACEHOLDER_MOVIES_SQL = "WITH " + rc.CREDIT_MOVIES_CTE + """
+SELECT id, title FROM credit_movies"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marquee.catalog import Catalog
 from marquee.functions.values import is_real_title, movie_id_from_text, outside_int, rating_overflows, too_long
 from marquee.operators import credits as cr
+from marquee.operators import reference_ctes as rc
 from marquee.operators.titles import clean_metadata, dedup_keep_first
 
 
@@ -104,3 +105,44 @@ def metadata_rejects(metadata: DataFrame, movies: DataFrame) -> DataFrame:
               .when(F.col("line_no") > F.col("first_line"), F.lit("superseded"))
               .when(F.col("_known").isNull(), F.lit("unknown_movie")))
     return joined.select("line_no", reason.alias("reason")).filter(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB, over the delivered tables) for the tests of these checks.
+CHECK_PRIMARY_KEYS_SQL = rc.CATALOG_CTE + """,
+keyed AS (
+  SELECT 'movies' AS table_name, CAST(id AS BIGINT) AS key_value FROM movies
+  UNION ALL SELECT DISTINCT 'users', CAST(userId AS BIGINT) FROM movie_ratings
+  UNION ALL SELECT 'staged_titles', CAST(id AS BIGINT) FROM clean_metadata
+)
+SELECT table_name, key_value, count(*) AS occurrences FROM keyed
+GROUP BY table_name, key_value HAVING key_value IS NULL OR count(*) > 1"""
+
+CHECK_FOREIGN_KEYS_SQL = rc.CATALOG_CTE + """,
+users AS (SELECT DISTINCT CAST(userId AS BIGINT) AS id FROM movie_ratings),
+refs AS (
+  SELECT 'movie_ratings' AS child, 'movieId' AS column_name, movieId AS value,
+         movieId IN (SELECT id FROM credit_movies) AS ok FROM movie_ratings
+  UNION ALL SELECT 'email_changes', 'user_id', user_id, user_id IN (SELECT id FROM users) FROM email_changes
+  UNION ALL SELECT 'rating_changes', 'user_id', user_id, user_id IN (SELECT id FROM users)
+    FROM rating_changes WHERE op = 'insert'
+  UNION ALL SELECT 'rating_changes', 'movie_id', movie_id, movie_id IN (SELECT id FROM movies)
+    FROM rating_changes WHERE op = 'insert'
+)
+SELECT child, column_name, CAST(value AS BIGINT) AS value, count(*) AS occurrences FROM refs
+WHERE value IS NOT NULL AND NOT ok GROUP BY child, column_name, value"""
+
+METADATA_REJECTS_SQL = "WITH " + rc.LOADED_MOVIES_CTE + "," + rc.CLEAN_METADATA_CTE + rf""",
+lines AS (
+  SELECT line_no,
+         CASE WHEN regexp_full_match(id, '-?[0-9]+(\.[0-9]+)?')
+              THEN TRY_CAST(regexp_extract(id, '^(-?[0-9]+)', 1) AS INTEGER) END AS mid, title
+  FROM movie_metadata
+)
+SELECT l.line_no,
+       CASE WHEN l.mid IS NULL THEN 'bad_id'
+            WHEN l.title IS NULL OR l.title IN ({rc.MISSING_WORDS_SQL}) THEN 'no_title'
+            WHEN l.line_no > w.line_no THEN 'superseded'
+            WHEN l.mid NOT IN (SELECT id FROM loaded_movies) THEN 'unknown_movie' END AS reason
+FROM lines l LEFT JOIN winners w ON l.mid = w.id
+WHERE l.mid IS NULL OR l.title IS NULL OR l.title IN ({rc.MISSING_WORDS_SQL}) OR l.line_no > w.line_no
+   OR l.mid NOT IN (SELECT id FROM loaded_movies)"""

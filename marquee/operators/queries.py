@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
+from marquee.operators import reference_ctes as rc
 
 DIRECTOR = "Director"
 
@@ -95,3 +96,17 @@ def parameterized_sql(spark: SparkSession, catalog: Catalog, query: str, args=No
     """Run SQL text over the five tables with bound parameters (``?`` or ``:name`` markers)."""
     catalog.register_views()
     return spark.sql(query, args=args)
+
+
+# Reference SQL (DuckDB, over the delivered tables) for the tests of these queries.
+TOP_RATED_MOVIES_SQL = rc.CATALOG_CTE + """,
+per_title AS (
+  SELECT m.title, sum(r.rating) AS s, count(r.rating) AS n
+  FROM ratings r JOIN movies m ON r.movie_id = m.id GROUP BY m.title
+)
+SELECT title, n AS num_ratings, CAST(s AS DOUBLE) / n AS avg_rating
+FROM per_title WHERE n > 1000
+ORDER BY avg_rating DESC, title ASC NULLS LAST LIMIT 10"""
+
+SPECIFIC_RATING_SQL = "WITH " + rc.RATINGS_CTE + """
+SELECT user_id, movie_id, rating, "timestamp" FROM ratings WHERE user_id = 1 AND movie_id = 1"""

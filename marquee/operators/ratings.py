@@ -11,6 +11,7 @@ from marquee import schemas
 from marquee.catalog import Catalog, conform
 from marquee.functions.people import email_for, invented_name
 from marquee.functions.values import outside_int, placeholder_title, rating_overflows, stored_rating
+from marquee.operators import reference_ctes as rc
 from marquee.operators.tables import insert_if_absent
 
 
@@ -106,3 +107,21 @@ def ratings_rows_added(load: RatingsLoad) -> DataFrame:
     names = spark.createDataFrame([("movies",), ("users",), ("ratings",)], "table_name string")
     return names.join(counts, "table_name", "left").select(
         "table_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows_added"))
+
+
+# Reference SQL (DuckDB, over the delivered tables) for the tests of these operators.
+FIND_MISSING_MOVIES_SQL = "WITH " + rc.CREDIT_MOVIES_CTE + """
+SELECT DISTINCT CAST(movieId AS INTEGER) AS movie_id FROM movie_ratings
+WHERE CAST(movieId AS INTEGER) NOT IN (SELECT id FROM credit_movies)"""
+
+BACKFILL_MISSING_MOVIES_SQL = "WITH " + rc.LOADED_MOVIES_CTE + """
+SELECT id, title FROM loaded_movies"""
+
+APPEND_RATINGS_SQL = "WITH " + rc.RATINGS_CTE + """
+SELECT user_id, movie_id, rating, "timestamp" FROM ratings"""
+
+LOAD_RATINGS_SQL = "WITH " + rc.CREDIT_MOVIES_CTE + """
+SELECT 'movies' AS table_name, count(DISTINCT movieId) AS rows_added FROM movie_ratings
+WHERE CAST(movieId AS INTEGER) NOT IN (SELECT id FROM credit_movies)
+UNION ALL SELECT 'users', count(DISTINCT userId) FROM movie_ratings
+UNION ALL SELECT 'ratings', count(*) FROM movie_ratings"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
 from marquee.functions.values import PLACEHOLDER_PREFIX
+from marquee.operators import reference_ctes as rc
 from marquee.operators.queries import DIRECTOR, exact_mean, rating_totals_by_movie
 
 
@@ -142,3 +143,36 @@ def duplicate_ratings(ratings: DataFrame) -> DataFrame:
     return rows.groupBy("user_id", "movie_id").agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct("rating").alias("distinct_ratings")).filter(F.col("occurrences") > 1)
+
+
+# Reference SQL (DuckDB, over the delivered tables) for the tests of these reports.
+MOVIE_RATING_SUMMARY_SQL = rc.CATALOG_CTE + """
+SELECT r.movie_id, m.title, count(*) AS num_rows, count(r.rating) AS num_ratings,
+       CASE WHEN count(r.rating) > 0 THEN CAST(sum(r.rating) AS DOUBLE) / count(r.rating) END AS avg_rating,
+       min(r.rating) AS min_rating, max(r.rating) AS max_rating
+FROM ratings r LEFT JOIN movies m ON r.movie_id = m.id GROUP BY r.movie_id, m.title"""
+
+USER_ACTIVITY_SQL = "WITH " + rc.RATINGS_CTE + """
+SELECT user_id, count(*) AS ratings_count, count(DISTINCT movie_id) AS movies_rated,
+       CASE WHEN count(rating) > 0 THEN CAST(sum(rating) AS DOUBLE) / count(rating) END AS avg_rating,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM ratings GROUP BY user_id"""
+
+PLACEHOLDER_TITLES_SQL = rc.CATALOG_CTE + """
+SELECT m.id, count(r.movie_id) AS num_rows
+FROM movies m LEFT JOIN ratings r ON r.movie_id = m.id
+WHERE m.title = 'Title for movie ' || CAST(m.id AS VARCHAR) GROUP BY m.id"""
+
+TITLE_COLLISIONS_SQL = rc.CATALOG_CTE + """,
+shared AS (
+  SELECT title, count(*) AS movie_count, list_sort(list(id)) AS ids FROM movies
+  WHERE title IS NOT NULL GROUP BY title HAVING count(*) > 1
+)
+SELECT s.title, s.movie_count, s.ids,
+       (SELECT count(*) FROM movies m WHERE lower(m.title) = lower(s.title)) AS lower_count
+FROM shared s"""
+
+DUPLICATE_RATINGS_SQL = "WITH " + rc.RATINGS_CTE + """
+SELECT user_id, movie_id, count(*) AS occurrences,
+       count(DISTINCT (rating, "timestamp")) AS distinct_rows, count(DISTINCT rating) AS distinct_ratings
+FROM ratings GROUP BY user_id, movie_id HAVING count(*) > 1"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.catalog import Catalog
 from marquee.functions.values import is_real_title, movie_id_from_text, too_long
+from marquee.operators import reference_ctes as rc
 
 
 class TitleTooLongError(ValueError):
@@ -67,3 +68,18 @@ def refresh_titles(metadata: DataFrame, catalog: Catalog, check: bool = True) ->
     updated = update_titles(catalog.movies, winners)
     return TitlesRefresh(catalog.with_tables(movies=updated.select(*schemas.MOVIES.fieldNames())),
                          clean, winners, updated)
+
+
+# Reference SQL (DuckDB, over the delivered tables) for the tests of these operators.
+CLEAN_METADATA_SQL = "WITH " + rc.CLEAN_METADATA_CTE + """
+SELECT line_no, id, title FROM clean_metadata"""
+
+DEDUP_KEEP_FIRST_SQL = "WITH " + rc.CLEAN_METADATA_CTE + """
+SELECT id, title, line_no FROM winners"""
+
+UPDATE_TITLES_SQL = "WITH " + rc.LOADED_MOVIES_CTE + "," + rc.CLEAN_METADATA_CTE + """
+SELECT m.id, coalesce(w.title, m.title) AS title, w.id IS NOT NULL AS matched
+FROM loaded_movies m LEFT JOIN winners w ON m.id = w.id"""
+
+REFRESH_TITLES_SQL = "WITH " + rc.MOVIES_CTE + """
+SELECT id, title FROM movies"""
