@@ -28,6 +28,11 @@ from marquee.plans import changes as pc
 from marquee.plans import export as ex
 from marquee.plans import store as st
 from marquee.session import work_dir
+from marquee.streaming import changes as sc
+from marquee.streaming import live
+from marquee.streaming.batches import BatchTables, file_stream
+from marquee.streaming.loads import (RATINGS_TABLES, credit_batch_tables, start_credits_load, start_ratings_load,
+                                     stored_catalog, table_counts)
 from marquee.plans.build import build_from_dir, catalog_from_dir
 from marquee.sources import tables
 
@@ -344,3 +349,61 @@ def actor_separation(spark: SparkSession, source_dir: str, actor_name: str = DEF
 
 def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return ml.predict_ratings(_ratings_only(spark, source_dir).ratings)
+
+
+# Streams over the delivered files (each run processes what has landed, then stops).
+
+def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
+    return f"{catalog_root(spark, source_dir)}/streams/{name}"
+
+
+def _input_stream(spark: SparkSession, source_dir: str, name: str):
+    schema = tables.read_input(spark, source_dir, name).schema
+    return file_stream(spark, source_dir, schema, f"{name}.parquet")
+
+
+def stream_load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _stream_root(spark, source_dir, "load_ratings")
+    base = Catalog.empty(spark).with_tables(movies=_credits_movies(spark, source_dir))
+    stream = _input_stream(spark, source_dir, "movie_ratings").select("userId", "movieId", "rating", "timestamp")
+    start_ratings_load(spark, stream, base, root).awaitTermination()
+    stored = stored_catalog(base, BatchTables(spark, f"{root}/tables", RATINGS_TABLES))
+    return table_counts(stored, ["movies", "users", "ratings"])
+
+
+def stream_load_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _stream_root(spark, source_dir, "load_credits")
+    base = Catalog.empty(spark)
+    stream = _input_stream(spark, source_dir, "movie_credits").select("id", "cast", "crew")
+    start_credits_load(spark, stream, base, root).awaitTermination()
+    stored = stored_catalog(base, credit_batch_tables(spark, root))
+    return table_counts(stored, ["movies", "movie_cast", "crew"])
+
+
+def stream_top_rated_movies(spark: SparkSession, source_dir: str, min_ratings: int = 1000) -> DataFrame:
+    root = _stream_root(spark, source_dir, f"top_rated_movies_{min_ratings}")
+    movies = written_catalog(spark, source_dir).movies
+    stream = _input_stream(spark, source_dir, "movie_ratings")
+    live.start_top_rated_movies(spark, stream, movies, root, min_ratings).awaitTermination()
+    return live.top_movies_answer(spark, root)
+
+
+def stream_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _stream_root(spark, source_dir, "most_active_users")
+    live.start_most_active_users(spark, _input_stream(spark, source_dir, "movie_ratings"), root).awaitTermination()
+    return live.top_users_answer(spark, root)
+
+
+def stream_update_user_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _stream_root(spark, source_dir, "update_user_email")
+    users = written_catalog(spark, source_dir).users
+    sc.start_email_changes(spark, _input_stream(spark, source_dir, "email_changes"), users, root).awaitTermination()
+    return sc.current_users(spark, users, root)[1]
+
+
+def stream_apply_rating_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = _stream_root(spark, source_dir, "apply_rating_changes")
+    catalog = written_catalog(spark, source_dir)
+    sc.start_rating_changes(spark, _input_stream(spark, source_dir, "rating_changes"), catalog, root) \
+        .awaitTermination()
+    return sc.current_ratings(spark, catalog.ratings, root)
