@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,15 +129,43 @@ def parse_rejects(credits: DataFrame, parsed_text: DataFrame | None = None) -> D
     return invalid.unionByName(problems)
 
 
-@dataclass(frozen=True)
 class CreditsLoad:
-    """The outcome of one credits load: the new catalogue and what it added or set aside."""
-    catalog: Catalog
-    new_movies: DataFrame
-    cast_rows: DataFrame
-    crew_rows: DataFrame
-    member_rejects: DataFrame
-    parse_rejects: DataFrame
+    """The outcome of one credits load: the new catalogue and what it added or set aside.
+
+    Only the ids are planned up front; the parsed lists, credit rows and
+    quarantines are planned when first used.
+    """
+
+    def __init__(self, credits: DataFrame, catalog: Catalog, parsed_text: DataFrame | None):
+        self._credits = credits
+        self._start = catalog
+        self._parsed = parsed_text
+        valid = valid_lines(credits)
+        self.movies = insert_placeholder_movies(catalog.movies, valid.select("movie_id"))
+        self.new_movies = self.movies.join(catalog.movies.select("id"), "id", "left_anti")
+        self.catalog = catalog.with_tables(movies=self.movies,
+                                           movie_cast=lambda: catalog.movie_cast.unionByName(self.cast_rows),
+                                           crew=lambda: catalog.crew.unionByName(self.crew_rows))
+
+    @cached_property
+    def parsed_text(self) -> DataFrame:
+        return self._parsed if self._parsed is not None else parse_credit_text(valid_lines(self._credits))
+
+    @cached_property
+    def cast_rows(self) -> DataFrame:
+        return conform(exploded_cast_checked(self.parsed_text).filter(F.col("_problem").isNull()), schemas.MOVIE_CAST)
+
+    @cached_property
+    def crew_rows(self) -> DataFrame:
+        return conform(exploded_crew_checked(self.parsed_text).filter(F.col("_problem").isNull()), schemas.CREW)
+
+    @cached_property
+    def member_rejects(self) -> DataFrame:
+        return member_rejects(self.parsed_text)
+
+    @cached_property
+    def parse_rejects(self) -> DataFrame:
+        return parse_rejects(self._credits, self.parsed_text)
 
 
 def load_credits(credits: DataFrame, catalog: Catalog, parsed_text: DataFrame | None = None) -> CreditsLoad:
@@ -148,20 +176,7 @@ def load_credits(credits: DataFrame, catalog: Catalog, parsed_text: DataFrame |
     unreadable cell loses only its own list, and oversize members are set aside.
     ``parsed_text`` may carry an already materialised parse of the valid lines.
     """
-    valid = valid_lines(credits)
-    if parsed_text is None:
-        parsed_text = parse_credit_text(valid)
-    movies = insert_placeholder_movies(catalog.movies, valid.select("movie_id"))
-    new_movies = movies.join(catalog.movies.select("id"), "id", "left_anti")
-    cast_checked = exploded_cast_checked(parsed_text)
-    crew_checked = exploded_crew_checked(parsed_text)
-    cast_rows = conform(cast_checked.filter(F.col("_problem").isNull()), schemas.MOVIE_CAST)
-    crew_rows = conform(crew_checked.filter(F.col("_problem").isNull()), schemas.CREW)
-    new_catalog = catalog.with_tables(movies=movies,
-                                      movie_cast=catalog.movie_cast.unionByName(cast_rows),
-                                      crew=catalog.crew.unionByName(crew_rows))
-    return CreditsLoad(new_catalog, new_movies, cast_rows, crew_rows, member_rejects(parsed_text),
-                       parse_rejects(credits, parsed_text))
+    return CreditsLoad(credits, catalog, parsed_text)
 
 
 def credits_rows_added(load: CreditsLoad) -> DataFrame:

@@ -11,20 +11,30 @@ from marquee.operators import reference_ctes as rc
 DIRECTOR = "Director"
 
 
+def rating_tenths(rating):
+    """A decimal(2,1) rating as a whole number of tenths (4.5 is 45), for exact integer sums.
+
+    Long sums keep the aggregation buffer fixed-width, so Spark uses its
+    code-generated hash aggregate; sums stay exact up to about 10^17 ratings.
+    """
+    return (rating * 10).cast("long")
+
+
 def rating_totals_by_movie(ratings: DataFrame) -> DataFrame:
-    """movie_id, rating_sum (exact decimal), num_ratings (non-null), num_rows.
+    """movie_id, rating_sum (exact, in tenths), num_ratings (non-null), num_rows.
 
     Aggregating by movie before any join lets each map task pre-reduce its rows,
     so a movie holding a large share of all ratings never lands in one task.
     """
     return ratings.groupBy("movie_id").agg(
-        F.sum(F.col("rating").cast("decimal(38,1)")).alias("rating_sum"),
+        F.sum(rating_tenths(F.col("rating"))).alias("rating_sum"),
         F.count("rating").alias("num_ratings"),
         F.count(F.lit(1)).alias("num_rows"))
 
 
-def exact_mean(total, count):
-    return F.when(count > 0, total.cast("double") / count)
+def exact_mean(tenths_total, count):
+    """The exact sum (given in tenths) as a double, divided by the count; null for no ratings."""
+    return F.when(count > 0, (tenths_total.cast("double") / 10.0) / count)
 
 
 def top_rated_movies(catalog: Catalog, min_ratings: int = 1000, limit: int = 10) -> DataFrame:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from marquee.catalog import Catalog
 from marquee.functions.values import PLACEHOLDER_PREFIX
 from marquee.operators import reference_ctes as rc
-from marquee.operators.queries import DIRECTOR, exact_mean, rating_totals_by_movie
+from marquee.operators.queries import DIRECTOR, exact_mean, rating_tenths, rating_totals_by_movie
 
 
 def movie_rating_summary(catalog: Catalog) -> DataFrame:
     """Per rated movie: title, rows, non-null ratings, exact mean, lowest and highest rating."""
     r = catalog.ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("num_rows"), F.count("rating").alias("num_ratings"),
-        F.sum(F.col("rating").cast("decimal(38,1)")).alias("s"),
+        F.sum(rating_tenths(F.col("rating"))).alias("s"),
         F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
     m = catalog.movies.select(F.col("id").alias("movie_id"), "title")
     return r.join(m, "movie_id", "left").select(
@@ -30,7 +30,7 @@ def user_activity(ratings: DataFrame) -> DataFrame:
     movie count without a separate distinct aggregation.
     """
     pairs = ratings.groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("decimal(38,1)")).alias("s"),
+        F.count(F.lit(1)).alias("n"), F.sum(rating_tenths(F.col("rating"))).alias("s"),
         F.count("rating").alias("c"), F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
     per_user = pairs.groupBy("user_id").agg(
         F.sum("n").alias("ratings_count"), F.count(F.lit(1)).alias("movies_rated"),

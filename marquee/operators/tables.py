@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def insert_if_absent(existing: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     """Existing rows plus one candidate per key value not yet present; existing rows win.
 
-    Candidates are deduplicated by key first (an arbitrary candidate per key wins,
-    so callers pass candidates that agree per key).
+    Callers pass candidates whose rows agree per key (placeholder titles and
+    derived users are functions of the id), so a plain ``distinct`` removes
+    repeats with a map-side hash aggregate.
     """
-    new_rows = candidates.dropDuplicates([key]).join(existing.select(key), key, "left_anti")
+    new_rows = candidates.distinct().join(existing.select(key), key, "left_anti")
     return existing.unionByName(new_rows)
 
 
