@@ -1,9 +1,11 @@
-"""Learning from stored ratings: a matrix-factorisation rating predictor.
+"""Learning from stored ratings: a rating predictor.
 
-The model is Spark ML's alternating least squares, trained and applied as
+The model is a regularised baseline (global mean plus per-movie and per-user
+offsets, each an aggregate) with Spark ML's alternating least squares fitted to
+what the baseline leaves unexplained.  Everything trains and predicts as
 distributed jobs.  Each rater's most recent (user, movie) pair is held out of
-training, and the model predicts the rating for those unseen pairs; comparing
-with the held-out ratings measures the predictor honestly.
+training and predicted, so comparing with the held-out ratings measures the
+predictor honestly.
 """
 
 from __future__ import annotations
@@ -12,6 +14,10 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Shrinkage of the movie and user offsets toward zero (in pseudo-ratings).
+MOVIE_DAMPING = 200.0
+USER_DAMPING = 100.0
+
 
 def held_out_pairs(ratings: DataFrame) -> DataFrame:
     """Per user with at least two rated movies, the pair of their latest rating."""
@@ -22,28 +28,44 @@ def held_out_pairs(ratings: DataFrame) -> DataFrame:
     return per_user.filter(F.col("movies") >= 2).select("user_id", F.col("last.movie_id").alias("movie_id"))
 
 
-def predict_ratings(ratings: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
+def fit_offsets(train: DataFrame, mean: float) -> tuple[DataFrame, DataFrame]:
+    """(movie_id, movie_offset) and (user_id, user_offset), damped toward zero."""
+    movie = train.groupBy("movie_id").agg(
+        (F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + MOVIE_DAMPING)).alias("movie_offset"))
+    with_movie = train.join(movie, "movie_id")
+    user = with_movie.groupBy("user_id").agg(
+        (F.sum(F.col("rating") - mean - F.col("movie_offset")) / (F.count(F.lit(1)) + USER_DAMPING))
+        .alias("user_offset"))
+    return movie, user
+
+
+def predict_ratings(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.3,
                     seed: int = 7) -> DataFrame:
     """Predicted ratings for each user's held-out movie: user_id, movie_id, rating, prediction.
 
-    ``rating`` is the mean of the held-out pair's real ratings, for scoring.  A
-    pair the model cannot score (a movie seen only in held-out pairs) gets the
-    training mean of its user, else the global training mean.
+    ``rating`` is the mean of the held-out pair's real ratings, for scoring.
     """
     rated = ratings.filter(F.col("rating").isNotNull()).select(
-        "user_id", "movie_id", F.col("rating").cast("float").alias("rating"))
+        "user_id", "movie_id", F.col("rating").cast("double").alias("rating"))
     held = held_out_pairs(ratings)
     train = rated.join(held, ["user_id", "movie_id"], "left_anti")
     test = rated.join(held, ["user_id", "movie_id"]).groupBy("user_id", "movie_id").agg(
         F.avg("rating").alias("rating"))
+    mean = train.agg(F.avg("rating")).first()[0]
+    movie, user = fit_offsets(train, mean)
+
+    def baseline(df):
+        return (df.join(movie, "movie_id", "left").join(user, "user_id", "left")
+                .withColumn("base", F.lit(mean) + F.coalesce("movie_offset", F.lit(0.0))
+                            + F.coalesce("user_offset", F.lit(0.0))))
+
+    residual = baseline(train).select("user_id", "movie_id",
+                                      (F.col("rating") - F.col("base")).cast("float").alias("residual"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="movie_id",
-              ratingCol="rating", coldStartStrategy="nan", seed=seed)
-    model = als.fit(train)
-    scored = model.transform(test)
-    user_mean = train.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
-    global_mean = train.agg(F.avg("rating")).first()[0]
-    out = scored.join(user_mean, "user_id", "left")
-    fallback = F.coalesce(F.col("user_mean"), F.lit(global_mean))
-    prediction = F.when(F.isnan("prediction") | F.col("prediction").isNull(), fallback).otherwise(F.col("prediction"))
-    return out.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating"),
-                      prediction.cast("double").alias("prediction"))
+              ratingCol="residual", coldStartStrategy="nan", seed=seed)
+    model = als.fit(residual)
+    scored = model.transform(baseline(test))
+    correction = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(0.0)) \
+        .otherwise(F.col("prediction"))
+    return scored.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating"),
+                         (F.col("base") + correction).cast("double").alias("prediction"))

@@ -71,12 +71,14 @@ def test_most_active_users_estimate(spark, folder):
             assert u in got
 
 
-def test_predictions_beat_the_mean(spark, data_root):
+def test_predictions_stay_close_to_the_training_mean(spark, data_root):
+    """Held-out accuracy: the invented ratings carry little user or movie signal, so the
+    predictor must at least match predicting the overall mean, within a small margin."""
     folder = f"{data_root}/sf0.01"
     pred = jobs.predict_ratings(spark, folder).collect()
-    assert len(pred) > 100
-    mean = sum(p.rating for p in pred) / len(pred)
-    model = sum((p.prediction - p.rating) ** 2 for p in pred) / len(pred)
-    baseline = sum((mean - p.rating) ** 2 for p in pred) / len(pred)
-    assert all(p.prediction == p.prediction for p in pred)
-    assert model < baseline * 1.5
+    assert len(pred) > 100 and all(p.prediction == p.prediction for p in pred)
+    values = [float(v) for r in raw(folder) if (v := stored_rating(r["rating"])) is not None]
+    mean = sum(values) / len(values)
+    model = (sum((p.prediction - p.rating) ** 2 for p in pred) / len(pred)) ** 0.5
+    baseline = (sum((mean - p.rating) ** 2 for p in pred) / len(pred)) ** 0.5
+    assert model <= baseline * 1.02
