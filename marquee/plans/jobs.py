@@ -9,7 +9,6 @@ operators they call take DataFrames and parameters directly.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,7 +32,7 @@ from marquee.streaming import live
 from marquee.streaming.batches import BatchTables, file_stream
 from marquee.streaming.loads import (RATINGS_TABLES, credit_batch_tables, start_credits_load, start_ratings_load,
                                      stored_catalog, table_counts)
-from marquee.plans.build import build_from_dir, catalog_from_dir
+from marquee.plans.build import build_from_dir
 from marquee.sources import tables
 
 DEFAULT_TITLE = "The Glass Orchard"
@@ -43,46 +42,41 @@ DEFAULT_PERSON = "Wren Halloway"
 # Fixed queries over the built catalogue.
 
 def top_rated_movies(spark: SparkSession, source_dir: str, min_ratings: int = 1000) -> DataFrame:
-    return q.top_rated_movies(catalog_from_dir(spark, source_dir), min_ratings)
+    return q.top_rated_movies(written_catalog(spark, source_dir), min_ratings)
 
 
 def most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Users and ratings as the ratings load builds them (no title refresh needed)."""
-    r = ra.load_ratings(tables.read_ratings(spark, source_dir), Catalog.empty(spark))
-    return q.most_active_users(r.catalog)
+    return q.most_active_users(written_catalog(spark, source_dir))
 
 
 def cast_of_movie(spark: SparkSession, source_dir: str, movie_title: str = DEFAULT_TITLE) -> DataFrame:
-    return q.cast_of_movie(catalog_from_dir(spark, source_dir), movie_title)
+    return q.cast_of_movie(written_catalog(spark, source_dir), movie_title)
 
 
 def director_of_movie(spark: SparkSession, source_dir: str, movie_title: str = DEFAULT_TITLE) -> DataFrame:
-    return q.director_of_movie(catalog_from_dir(spark, source_dir), movie_title)
+    return q.director_of_movie(written_catalog(spark, source_dir), movie_title)
 
 
 def movies_by_actor(spark: SparkSession, source_dir: str, actor_name: str = DEFAULT_PERSON) -> DataFrame:
-    return q.movies_by_actor(catalog_from_dir(spark, source_dir), actor_name)
+    return q.movies_by_actor(written_catalog(spark, source_dir), actor_name)
 
 
 def movies_directed_by(spark: SparkSession, source_dir: str, actor_name: str = DEFAULT_PERSON) -> DataFrame:
-    return q.movies_directed_by(catalog_from_dir(spark, source_dir), actor_name)
+    return q.movies_directed_by(written_catalog(spark, source_dir), actor_name)
 
 
 def specific_rating(spark: SparkSession, source_dir: str, user_id: int = 1, movie_id: int = 1) -> DataFrame:
-    return q.specific_rating(_ratings_only(spark, source_dir), user_id, movie_id)
+    return q.specific_rating(written_catalog(spark, source_dir), user_id, movie_id)
 
 
 def parameterized_sql(spark: SparkSession, source_dir: str,
                       query: str = "SELECT title, count(*) AS num_rows FROM ratings JOIN movies "
                                    "ON movie_id = id WHERE rating >= :low GROUP BY title",
                       args=None) -> DataFrame:
-    return q.parameterized_sql(spark, catalog_from_dir(spark, source_dir), query,
+    return q.parameterized_sql(spark, written_catalog(spark, source_dir), query,
                                args if args is not None else {"low": 4})
 
 
-def _ratings_only(spark: SparkSession, source_dir: str) -> Catalog:
-    return ra.load_ratings(tables.read_ratings(spark, source_dir), Catalog.empty(spark)).catalog
-
 
 # Ingestion steps.
 
@@ -165,18 +159,40 @@ def refresh_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Written catalogue and change logs.
 
+_PUBLISHED: dict[str, Catalog] = {}
+
+
+def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
+    """A digest of the input files' paths, sizes and modification times (one row per file)."""
+    parts = []
+    for name in ("movie_credits", "movie_ratings", "movie_metadata"):
+        files = tables.read_input(spark, source_dir, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
+        parts += sorted(f"{r[0]}|{r[1]}|{r[2]}" for r in files)
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+
+
 def catalog_root(spark: SparkSession, source_dir: str) -> str:
-    """Where the catalogue built from ``source_dir`` lives in the session's working folder."""
-    key = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/catalog-{key}"
+    """Where the catalogue built from these inputs lives in the session's working folder.
+
+    The folder is named by the inputs' fingerprint, so changed inputs get a new
+    build while a rerun over the same inputs resumes or reuses the earlier one.
+    """
+    return f"{work_dir(spark)}/catalog-{input_fingerprint(spark, source_dir)}"
 
 
 def written_catalog(spark: SparkSession, source_dir: str) -> Catalog:
-    """Build (or resume building) the written catalogue and read it back."""
+    """The catalogue of build_catalog over these inputs, built (or resumed) once and read back.
+
+    Query jobs read it as Parquet, so each answer costs one scan of the written
+    tables rather than a rebuild from the delivered files.
+    """
     root = catalog_root(spark, source_dir)
-    st.build_catalog(spark, tables.read_credits(spark, source_dir), tables.read_ratings(spark, source_dir),
-                     tables.read_metadata(spark, source_dir), root)
-    return st.published_catalog(spark, root)
+    if root not in _PUBLISHED:
+        st.build_catalog(spark, tables.read_credits(spark, source_dir), tables.read_ratings(spark, source_dir),
+                         tables.read_metadata(spark, source_dir), root)
+        _PUBLISHED[root] = st.published_catalog(spark, root)
+    return _PUBLISHED[root]
 
 
 def build_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +243,7 @@ def apply_rating_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_query_results(spark: SparkSession, source_dir: str) -> DataFrame:
     out = f"{catalog_root(spark, source_dir)}/exports"
-    return ex.export_query_results(spark, catalog_from_dir(spark, source_dir), out)
+    return ex.export_query_results(spark, written_catalog(spark, source_dir), out)
 
 
 # Quality checks and quarantines.
@@ -272,52 +288,48 @@ def metadata_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 # Whole-catalogue reports.
 
 def duplicate_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.duplicate_ratings(_ratings_only(spark, source_dir).ratings)
+    return rp.duplicate_ratings(written_catalog(spark, source_dir).ratings)
 
 
 def title_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.title_collisions(catalog_from_dir(spark, source_dir).movies)
+    return rp.title_collisions(written_catalog(spark, source_dir).movies)
 
 
 def movie_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.movie_rating_summary(catalog_from_dir(spark, source_dir))
+    return rp.movie_rating_summary(written_catalog(spark, source_dir))
 
 
 def user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.user_activity(_ratings_only(spark, source_dir).ratings)
+    return rp.user_activity(written_catalog(spark, source_dir).ratings)
 
 
 def movie_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.movie_profile(catalog_from_dir(spark, source_dir))
-
-
-def _credits_catalog(spark: SparkSession, source_dir: str) -> Catalog:
-    return cr.load_credits(tables.read_credits(spark, source_dir), Catalog.empty(spark)).catalog
+    return rp.movie_profile(written_catalog(spark, source_dir))
 
 
 def crew_job_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.crew_job_counts(_credits_catalog(spark, source_dir).crew)
+    return rp.crew_job_counts(written_catalog(spark, source_dir).crew)
 
 
 def filmography_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _credits_catalog(spark, source_dir)
+    c = written_catalog(spark, source_dir)
     return rp.filmography_counts(c.movie_cast, c.crew)
 
 
 def actor_directors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.actor_directors(catalog_from_dir(spark, source_dir))
+    return rp.actor_directors(written_catalog(spark, source_dir))
 
 
 def cast_of_all_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.cast_of_all_movies(_credits_catalog(spark, source_dir).movie_cast)
+    return rp.cast_of_all_movies(written_catalog(spark, source_dir).movie_cast)
 
 
 def directors_of_all_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.directors_of_all_movies(catalog_from_dir(spark, source_dir))
+    return rp.directors_of_all_movies(written_catalog(spark, source_dir))
 
 
 def placeholder_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.placeholder_titles(catalog_from_dir(spark, source_dir))
+    return rp.placeholder_titles(written_catalog(spark, source_dir))
 
 
 # Estimates, graphs and learning.
@@ -331,7 +343,7 @@ def approx_distinct_raters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_median_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sk.approx_median_rating(_ratings_only(spark, source_dir).ratings)
+    return sk.approx_median_rating(written_catalog(spark, source_dir).ratings)
 
 
 def approx_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,16 +351,16 @@ def approx_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def people_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = _credits_catalog(spark, source_dir)
+    c = written_catalog(spark, source_dir)
     return gr.people_components(c.movie_cast, c.crew)
 
 
 def actor_separation(spark: SparkSession, source_dir: str, actor_name: str = DEFAULT_PERSON) -> DataFrame:
-    return gr.actor_separation(_credits_catalog(spark, source_dir).movie_cast, actor_name)
+    return gr.actor_separation(written_catalog(spark, source_dir).movie_cast, actor_name)
 
 
 def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ml.predict_ratings(_ratings_only(spark, source_dir).ratings)
+    return ml.predict_ratings(written_catalog(spark, source_dir).ratings)
 
 
 # Streams over the delivered files (each run processes what has landed, then stops).
