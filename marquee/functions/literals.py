@@ -49,20 +49,33 @@ def _is_string_token(t: Column) -> Column:
     return (F.length(t) >= 2) & (t.startswith("'") | t.startswith('"'))
 
 
-def fast_json(cell: Column) -> tuple[Column, Column]:
-    """(accepted, json): whether the cell has the common shape, and its JSON text."""
-    tokens = F.regexp_extract_all(cell, F.lit(TOKEN), 0)
+def tokens_of(cell: Column) -> Column:
+    """The cell split into string literals, ``None`` words, other runs and single characters."""
+    return F.regexp_extract_all(cell, F.lit(TOKEN), 0)
+
+
+def accepts(cell: Column, tokens: Column) -> Column:
+    """Whether the cell (already split into ``tokens``) is a list of flat dicts in the common shape."""
     skeleton = F.array_join(F.transform(tokens, lambda t: F.when(_is_string_token(t), F.lit(_STR))
                                         .when(t == "None", F.lit(_VAL)).otherwise(t)), "")
     skeleton = F.regexp_replace(skeleton, _NUMBER, _VAL)
     skeleton = F.regexp_replace(skeleton, _PAIR_RE, _PAIR)
     skeleton = F.regexp_replace(skeleton, _DICT_RE, _DICT)
     skeleton = F.regexp_replace(skeleton, _JOIN_RE, _DICT)
-    accepted = (cell.isNotNull() & ~cell.rlike("[\u0001-\u0004]") & skeleton.rlike(_LIST_RE))
-    json_text = F.array_join(F.transform(tokens, lambda t: F.when(t == "None", F.lit("null"))
-                                         .when(_is_string_token(t), F.regexp_replace(t, _HEX_RE, r"$1\\u00"))
-                                         .otherwise(t)), "")
-    return accepted, json_text
+    return cell.isNotNull() & ~cell.rlike("[\u0001-\u0004]") & skeleton.rlike(_LIST_RE)
+
+
+def as_json(tokens: Column) -> Column:
+    """JSON text of an accepted cell: ``None`` becomes null and ``\\xNN`` becomes ``\\u00NN``."""
+    return F.array_join(F.transform(tokens, lambda t: F.when(t == "None", F.lit("null"))
+                                    .when(_is_string_token(t), F.regexp_replace(t, _HEX_RE, r"$1\\u00"))
+                                    .otherwise(t)), "")
+
+
+def fast_json(cell: Column) -> tuple[Column, Column]:
+    """(accepted, json): whether the cell has the common shape, and its JSON text."""
+    tokens = tokens_of(cell)
+    return accepts(cell, tokens), as_json(tokens)
 
 
 def _as_text(value):
@@ -97,18 +110,20 @@ def literal_to_json_udf(cells: pd.Series) -> pd.Series:
 def parse_literal_columns(df: DataFrame, columns: list[str], member_types: list[T.StructType]) -> DataFrame:
     """Replace each named text column by its parsed array of text-valued members.
 
-    Rows whose cells all have the common shape stay in the JVM; the rest (a small
-    share: unusual escapes, other literal forms, broken or null cells) pass
-    through the Arrow helper.  Both halves share one ``from_json``.
+    One pass: each cell is split into tokens once and checked; accepted cells
+    become JSON in the JVM, and the Arrow helper receives only the others
+    (accepted cells reach it as nulls, which it skips), so Python does real work
+    for a small share of cells without a second scan of the input.
     """
-    checks = {c: fast_json(F.col(c)) for c in columns}
-    all_fast = None
-    for c in columns:
-        accepted = checks[c][0]
-        all_fast = accepted if all_fast is None else (all_fast & accepted)
-    fast = df.filter(all_fast).withColumns({c: checks[c][1] for c in columns})
-    slow = df.filter(~all_fast).withColumns({c: literal_to_json_udf(F.col(c)) for c in columns})
-    both = fast.unionByName(slow)
-    return both.withColumns({
-        c: F.from_json(F.col(c), T.ArrayType(t), JSON_OPTIONS) for c, t in zip(columns, member_types)
-    })
+    tok = {c: f"_tokens_{c}" for c in columns}
+    ok = {c: f"_fast_{c}" for c in columns}
+    slow = {c: f"_slow_{c}" for c in columns}
+    step = df.withColumns({tok[c]: tokens_of(F.col(c)) for c in columns})
+    step = step.withColumns({ok[c]: accepts(F.col(c), F.col(tok[c])) for c in columns})
+    step = step.withColumns({slow[c]: literal_to_json_udf(F.when(F.col(ok[c]), F.lit(None)).otherwise(F.col(c)))
+                             for c in columns})
+    parsed = step.withColumns({
+        c: F.from_json(F.when(F.col(ok[c]), as_json(F.col(tok[c]))).otherwise(F.col(slow[c])), T.ArrayType(t),
+                       JSON_OPTIONS)
+        for c, t in zip(columns, member_types)})
+    return parsed.drop(*tok.values(), *ok.values(), *slow.values())
