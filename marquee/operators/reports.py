@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.catalog import Catalog
+from marquee.functions.literals import parse_literal_columns
 from marquee.functions.values import PLACEHOLDER_PREFIX
 from marquee.operators import reference_ctes as rc
+from marquee.operators.titles import clean_metadata, dedup_keep_first
 from marquee.operators.queries import DIRECTOR, exact_mean, rating_tenths, rating_totals_by_movie
 
 
@@ -176,3 +179,28 @@ DUPLICATE_RATINGS_SQL = "WITH " + rc.RATINGS_CTE + """
 SELECT user_id, movie_id, count(*) AS occurrences,
        count(DISTINCT (rating, "timestamp")) AS distinct_rows, count(DISTINCT rating) AS distinct_ratings
 FROM ratings GROUP BY user_id, movie_id HAVING count(*) > 1"""
+
+
+GENRE = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
+
+
+def genre_rating_summary(metadata: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per genre of the movies' metadata: movies with ratings, non-null ratings and exact mean.
+
+    A movie's genres come from the same metadata line that gives its title (the
+    first valid line of its id).  Ratings are reduced per movie before the
+    join, and a movie counts once per distinct genre name.
+    """
+    winners = dedup_keep_first(clean_metadata(metadata)).select("id", "line_no")
+    lines = metadata.select("line_no", "genres").join(winners, "line_no")
+    parsed = parse_literal_columns(lines, ["genres"], [GENRE])
+    genres = parsed.select(F.col("id").alias("movie_id"), F.explode("genres.name").alias("genre")) \
+        .filter(F.col("genre").isNotNull()).distinct()
+    rated = rating_totals_by_movie(catalog.ratings).filter(F.col("num_ratings") > 0)
+    known = catalog.movies.select(F.col("id").alias("movie_id"))
+    joined = genres.join(known, "movie_id").join(rated, "movie_id")
+    per_genre = joined.groupBy("genre").agg(F.count(F.lit(1)).alias("movies"),
+                                            F.sum("num_ratings").alias("num_ratings"),
+                                            F.sum("rating_sum").alias("s"))
+    return per_genre.select("genre", "movies", "num_ratings",
+                            exact_mean(F.col("s"), F.col("num_ratings")).alias("avg_rating"))

@@ -105,6 +105,10 @@ def load_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     return cr.credits_rows_added(cr.load_credits(tables.read_credits(spark, source_dir), Catalog.empty(spark)))
 
 
+def genre_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.genre_rating_summary(tables.read_metadata(spark, source_dir), written_catalog(spark, source_dir))
+
+
 def _credits_movies(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = cr.filter_valid_movie_ids(tables.read_credits(spark, source_dir))
     return cr.insert_placeholder_movies(Catalog.empty(spark).movies, valid)

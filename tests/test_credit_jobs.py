@@ -1,6 +1,7 @@
 """Jobs over the parsed credit lists, against the plain-Python model."""
 
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
@@ -165,3 +166,38 @@ def test_actor_separation(spark, case):
     want = m.separation(jobs.DEFAULT_PERSON)
     got = dict(spark_rows(jobs.actor_separation(spark, folder)))
     assert got == want and len(got) > 0
+
+
+def test_genre_rating_summary(spark, case):
+    import ast
+
+    from tests.brute import MISSING, movie_id, rows
+    folder, m = case
+    winners = {}
+    for line in sorted(rows(folder, "movie_metadata"), key=lambda x: x["line_no"]):
+        mid = movie_id(line["id"])
+        if mid is None or line["title"] is None or line["title"] in MISSING:
+            continue
+        winners.setdefault(mid, line["genres"])
+    sums, counts = defaultdict(Decimal), Counter()
+    for (_, mid, r, _) in m.ratings:
+        if r is not None:
+            sums[mid] += r
+            counts[mid] += 1
+    per_genre = defaultdict(lambda: [0, 0, Decimal(0)])
+    for mid, cell in winners.items():
+        if mid not in m.movies or counts[mid] == 0:
+            continue
+        try:
+            genres = ast.literal_eval(cell) if cell is not None else None
+        except (ValueError, SyntaxError):
+            genres = None
+        if not isinstance(genres, list) or not all(isinstance(g, dict) for g in genres):
+            continue
+        for name in {g.get("name") for g in genres if g.get("name") is not None}:
+            per_genre[name][0] += 1
+            per_genre[name][1] += counts[mid]
+            per_genre[name][2] += sums[mid]
+    want = {g: (n, c, round(float(s) / c, 9)) for g, (n, c, s) in per_genre.items()}
+    got = {r[0]: (r[1], r[2], r[3]) for r in spark_rows(jobs.genre_rating_summary(spark, folder))}
+    assert got == want and len(got) > 0
