@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee import schemas
 from marquee.catalog import TABLE_NAMES, Catalog
 from marquee.operators import credits as cr
 from marquee.operators.ratings import load_ratings
@@ -140,12 +141,17 @@ def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, m
 
     run_stage(spark, root, "report", report_stage)
 
+    locations = {"movies": f"{titles_at}/movies", "movie_cast": f"{credits_at}/movie_cast",
+                 "crew": f"{credits_at}/crew", "users": f"{ratings_at}/users", "ratings": f"{ratings_at}/ratings"}
+
     def publish(folder):
-        for name in TABLE_NAMES:
-            write_table(final.table(name), f"{folder}/{name}")
+        # The catalogue is a manifest naming each table's stage folder: nothing
+        # is copied, so publishing costs the same at any size.
+        spark.createDataFrame(sorted(locations.items()), MANIFEST).coalesce(1) \
+            .write.mode("errorifexists").json(f"{folder}/manifest")
 
-    published = run_stage(spark, root, "catalog", publish)
-    written = Catalog.read(spark, published)
+    run_stage(spark, root, "published", publish)
+    written = published_catalog(spark, root)
     counts = [written.table(n).select(F.lit(n).alias("table_name")) for n in TABLE_NAMES]
     out = counts[0]
     for c in counts[1:]:
@@ -153,12 +159,16 @@ def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, m
     return out.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+MANIFEST = "table string, path string"
+
+
 def published_catalog(spark: SparkSession, root: str) -> Catalog:
     """The catalogue a finished :func:`build_catalog` published under ``root``."""
-    at = committed_attempt(spark, root, "catalog")
+    at = committed_attempt(spark, root, "published")
     if at is None:
         raise FileNotFoundError(f"no finished catalogue under {root}")
-    return Catalog.read(spark, at)
+    paths = {r["table"]: r["path"] for r in spark.read.schema(MANIFEST).json(f"{at}/manifest").collect()}
+    return Catalog(**{name: spark.read.schema(schemas.TABLES[name]).parquet(paths[name]) for name in TABLE_NAMES})
 
 
 def published_report(spark: SparkSession, root: str) -> DataFrame:

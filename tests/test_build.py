@@ -52,7 +52,7 @@ def test_restart_after_a_stop_ends_like_one_run(spark, source, monkeypatch):
     with pytest.raises(RuntimeError):
         store.build_catalog(spark, *inputs(spark, source), root)
     assert store.committed_attempt(spark, root, "ratings") is not None
-    assert store.committed_attempt(spark, root, "catalog") is None
+    assert store.committed_attempt(spark, root, "published") is None
     monkeypatch.setattr(store, "refresh_titles", real)
     store.build_catalog(spark, *inputs(spark, source), root)
     got = store.published_catalog(spark, root)
