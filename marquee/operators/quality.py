@@ -55,41 +55,61 @@ def check_foreign_keys(references: list[tuple[str, str, DataFrame, DataFrame]])
     return _union(out)
 
 
-def _text_checks(df: DataFrame, source: str, columns: list[str]) -> list[DataFrame]:
-    return [df.filter(too_long(F.col(c))).select(F.lit(source).alias("source"), F.lit(c).alias("column_name"),
-                                                  F.lit("too_long").alias("problem")) for c in columns]
+def _int_overflow(value) -> F.Column:
+    """A value that reads as an integer but does not fit 32 bits."""
+    return value.cast("string").rlike(r"^-?[0-9]+$") & outside_int(value)
 
 
-def _int_checks(df: DataFrame, source: str, columns: dict[str, str]) -> list[DataFrame]:
-    """``columns`` maps the reported column name to a text or integer column of ``df``."""
-    return [df.filter(F.col(src).cast("string").rlike(r"^-?[0-9]+$") & outside_int(F.col(src)))
-            .select(F.lit(source).alias("source"), F.lit(name).alias("column_name"), F.lit("overflow").alias("problem"))
-            for name, src in columns.items()]
+def _problems(df: DataFrame, source: str, checks: list[tuple[str, str, F.Column]]) -> DataFrame:
+    """One (source, column_name, problem) row per failed check of each row, in a single pass over ``df``."""
+    found = F.array_compact(F.array(*[F.when(cond, F.struct(F.lit(column).alias("column_name"),
+                                                               F.lit(problem).alias("problem")))
+                                      for column, problem, cond in checks]))
+    return df.select(F.explode(found).alias("p")).select(F.lit(source).alias("source"), "p.column_name", "p.problem")
 
 
 def check_column_limits(credits: DataFrame, ratings: DataFrame, metadata: DataFrame, email_changes: DataFrame,
                         rating_changes: DataFrame, parsed_text: DataFrame | None = None) -> DataFrame:
-    """Values that would not fit the declared columns: source, column_name, problem, occurrences."""
+    """Values that would not fit the declared columns: source, column_name, problem, occurrences.
+
+    Each source is read once; every row contributes one row per failed check.
+    """
     if parsed_text is None:
         parsed_text = cr.parse_credit_text(cr.valid_lines(credits))
-    cast = parsed_text.select(F.explode("cast").alias("m")).select("m.*")
-    crew = parsed_text.select(F.explode("crew").alias("m")).select("m.*")
-    cast_text = cast.select(F.col("character").alias("character_name"), "credit_id", "name", "profile_path")
-    parts = _text_checks(cast_text, "movie_credits", cast_text.columns)
-    parts += _int_checks(cast, "movie_credits", {"cast_id": "cast_id", "gender": "gender", "cast_order": "order"})
-    parts += _text_checks(crew, "movie_credits", ["credit_id", "department", "job", "name", "profile_path"])
-    parts += _int_checks(crew, "movie_credits", {"gender": "gender"})
-    parts += _text_checks(dedup_keep_first(clean_metadata(metadata)), "movie_metadata", ["title"])
-    parts += _text_checks(email_changes, "email_changes", ["new_email"])
+    text = "too_long"
+    cast_checks = [("character_name", text, lambda m: too_long(m["character"])),
+                   ("credit_id", text, lambda m: too_long(m["credit_id"])),
+                   ("name", text, lambda m: too_long(m["name"])),
+                   ("profile_path", text, lambda m: too_long(m["profile_path"])),
+                   ("cast_id", "overflow", lambda m: _int_overflow(m["cast_id"])),
+                   ("gender", "overflow", lambda m: _int_overflow(m["gender"])),
+                   ("cast_order", "overflow", lambda m: _int_overflow(m["order"]))]
+    crew_checks = [(c, text, (lambda k: lambda m: too_long(m[k]))(c))
+                   for c in ("credit_id", "department", "job", "name", "profile_path")]
+    crew_checks.append(("gender", "overflow", lambda m: _int_overflow(m["gender"])))
+
+    def member_problems(list_name, checks):
+        # Per line: every failed check of every member, without exploding the members.
+        per_member = F.transform(F.coalesce(F.col(list_name), F.array()), lambda m: F.array_compact(F.array(*[
+            F.when(check(m), F.struct(F.lit(column).alias("column_name"), F.lit(problem).alias("problem")))
+            for column, problem, check in checks])))
+        return F.flatten(per_member)
+
+    found = F.concat(member_problems("cast", cast_checks), member_problems("crew", crew_checks))
+    parts = [
+        parsed_text.select(F.explode(found).alias("p")).select(
+            F.lit("movie_credits").alias("source"), "p.column_name", "p.problem"),
+        _problems(dedup_keep_first(clean_metadata(metadata)), "movie_metadata",
+                  [("title", text, too_long(F.col("title")))]),
+        _problems(email_changes, "email_changes", [("new_email", text, too_long(F.col("new_email")))]),
+    ]
     for source, frame, names in [("movie_ratings", ratings, ("userId", "movieId")),
                                  ("rating_changes", rating_changes.filter(F.col("op") == "insert"),
                                   ("user_id", "movie_id"))]:
-        parts.append(frame.filter(rating_overflows(F.col("rating"))).select(
-            F.lit(source).alias("source"), F.lit("rating").alias("column_name"), F.lit("overflow").alias("problem")))
-        parts += _int_checks(frame, source, {n: n for n in names})
-        for n in names:
-            parts.append(frame.filter(F.col(n).isNull()).select(
-                F.lit(source).alias("source"), F.lit(n).alias("column_name"), F.lit("null_required").alias("problem")))
+        checks = [("rating", "overflow", rating_overflows(F.col("rating")))]
+        checks += [(n, "overflow", _int_overflow(F.col(n))) for n in names]
+        checks += [(n, "null_required", F.col(n).isNull()) for n in names]
+        parts.append(_problems(frame, source, checks))
     return _union(parts).groupBy("source", "column_name", "problem").agg(F.count(F.lit(1)).alias("occurrences"))
 
 

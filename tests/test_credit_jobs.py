@@ -201,3 +201,50 @@ def test_genre_rating_summary(spark, case):
     want = {g: (n, c, round(float(s) / c, 9)) for g, (n, c, s) in per_genre.items()}
     got = {r[0]: (r[1], r[2], r[3]) for r in spark_rows(jobs.genre_rating_summary(spark, folder))}
     assert got == want and len(got) > 0
+
+
+def test_check_column_limits(spark, case):
+    import re
+
+    from tests.brute import INT_MAX, INT_MIN, MISSING, _text, movie_id, parse_cell, rows, stored_rating
+    folder, m = case
+
+    def long(v):
+        return _text(v) is not None and len(_text(v)) > 255
+
+    def overflow(v):
+        s = _text(v)
+        return s is not None and re.fullmatch(r"-?[0-9]+", s) is not None and not INT_MIN <= int(s) <= INT_MAX
+
+    want = Counter()
+    for line in rows(folder, "movie_credits"):
+        if movie_id(line["id"]) is None:
+            continue
+        for cell, texts, ints in [(line["cast"], [("character", "character_name"), ("credit_id", "credit_id"),
+                                                  ("name", "name"), ("profile_path", "profile_path")],
+                                   [("cast_id", "cast_id"), ("gender", "gender"), ("order", "cast_order")]),
+                                  (line["crew"], [(k, k) for k in ("credit_id", "department", "job", "name",
+                                                                   "profile_path")], [("gender", "gender")])]:
+            for member in parse_cell(cell) or []:
+                want.update(("movie_credits", c, "too_long") for k, c in texts if long(member.get(k)))
+                want.update(("movie_credits", c, "overflow") for k, c in ints if overflow(member.get(k)))
+    winners = {}
+    for line in sorted(rows(folder, "movie_metadata"), key=lambda x: x["line_no"]):
+        mid = movie_id(line["id"])
+        if mid is not None and line["title"] is not None and line["title"] not in MISSING:
+            winners.setdefault(mid, line["title"])
+    want.update(("movie_metadata", "title", "too_long") for t in winners.values() if long(t))
+    want.update(("email_changes", "new_email", "too_long") for r in rows(folder, "email_changes") if long(r["new_email"]))
+    inserts = [r for r in rows(folder, "rating_changes") if r["op"] == "insert"]
+    for source, rs, names in [("movie_ratings", rows(folder, "movie_ratings"), ("userId", "movieId")),
+                              ("rating_changes", inserts, ("user_id", "movie_id"))]:
+        for r in rs:
+            if r["rating"] is not None and stored_rating(r["rating"]) is None:
+                want[(source, "rating", "overflow")] += 1
+            for n in names:
+                if r[n] is None:
+                    want[(source, n, "null_required")] += 1
+                elif not INT_MIN <= r[n] <= INT_MAX:
+                    want[(source, n, "overflow")] += 1
+    got = {(r[0], r[1], r[2]): r[3] for r in spark_rows(jobs.check_column_limits(spark, folder))}
+    assert got == dict(want) and got
