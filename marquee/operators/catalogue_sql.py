@@ -1,6 +1,6 @@
-"""Shared SQL building blocks of the reference queries (DuckDB dialect).
+"""Shared SQL building blocks of the restated queries (DuckDB dialect).
 
-Each reference query restates, in plain SQL over the delivered tables, what
+Each restated query says, in plain SQL over the delivered tables, what
 the matching DataFrame job returns; tests run both and compare.  These common
 table expressions rebuild the catalogue tables that need no literal parsing:
 the movie ids, their titles, the users' ids and the stored ratings.

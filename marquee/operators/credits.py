@@ -11,7 +11,7 @@ from marquee import schemas
 from marquee.catalog import Catalog, conform
 from marquee.functions.literals import parse_literal_columns
 from marquee.functions.values import movie_id_from_text, outside_int, placeholder_title, too_long
-from marquee.operators import reference_ctes as rc
+from marquee.operators import catalogue_sql as rc
 from marquee.operators.tables import insert_if_absent
 
 # Catalogue column name for each member key, in the catalogue's column order.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marquee.catalog import Catalog
 from marquee.functions.values import is_real_title, movie_id_from_text, outside_int, rating_overflows, too_long
 from marquee.operators import credits as cr
-from marquee.operators import reference_ctes as rc
+from marquee.operators import catalogue_sql as rc
 from marquee.operators.titles import clean_metadata, dedup_keep_first
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
-from marquee.operators import reference_ctes as rc
+from marquee.operators import catalogue_sql as rc
 
 DIRECTOR = "Director"
 

@@ -11,7 +11,7 @@ from marquee import schemas
 from marquee.catalog import Catalog, conform
 from marquee.functions.people import email_for, invented_name
 from marquee.functions.values import outside_int, placeholder_title, rating_overflows, stored_rating
-from marquee.operators import reference_ctes as rc
+from marquee.operators import catalogue_sql as rc
 from marquee.operators.tables import insert_if_absent
 
 

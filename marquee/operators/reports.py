@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from marquee.catalog import Catalog
 from marquee.functions.literals import parse_literal_columns
 from marquee.functions.values import PLACEHOLDER_PREFIX
-from marquee.operators import reference_ctes as rc
+from marquee.operators import catalogue_sql as rc
 from marquee.operators.titles import clean_metadata, dedup_keep_first
 from marquee.operators.queries import DIRECTOR, exact_mean, rating_tenths, rating_totals_by_movie
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.catalog import Catalog
 from marquee.functions.values import is_real_title, movie_id_from_text, too_long
-from marquee.operators import reference_ctes as rc
+from marquee.operators import catalogue_sql as rc
 
 
 class TitleTooLongError(ValueError):

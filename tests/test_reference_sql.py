@@ -50,3 +50,11 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
         assert same_bag(got, want)
     if folder == "sf0.01":
         assert len(got) > 0
+
+
+def test_refresh_titles_matches_sql(spark, data_root):
+    """The refresh as a whole (at sf0.01 no winning title is over-long, so it applies)."""
+    source = f"{data_root}/sf0.01"
+    names, want = duckdb_rows(titles.REFRESH_TITLES_SQL, source, RAW)
+    df = jobs.refresh_titles(spark, source)
+    assert df.columns == names and same_bag(spark_rows(df), want)
