@@ -42,9 +42,10 @@ def people_components(movie_cast: DataFrame, crew: DataFrame, max_rounds: int =
         new_labels = m.join(movie_label, "movie_id").groupBy("name").agg(F.min("label").alias("label"))
         new_labels = _checkpoint(new_labels)
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "name") \
-            .filter(F.col("label") < F.col("old")).limit(1).count()
+            .filter(F.col("label") < F.col("old"))
+        done = changed.isEmpty()
         labels = new_labels
-        if changed == 0:
+        if done:
             break
     else:
         raise RuntimeError("people_components did not converge")
@@ -58,7 +59,7 @@ def actor_separation(movie_cast: DataFrame, actor_name: str, max_rounds: int = 1
     frontier = m.filter(F.col("name") == actor_name).select("name").distinct().withColumn("degree", F.lit(0))
     frontier = _checkpoint(frontier)
     visited = frontier
-    seen_movies = m.limit(0).select("movie_id")
+    seen_movies = m.select("movie_id").where(F.lit(False))
     for degree in range(1, max_rounds + 1):
         movies = m.join(frontier.select("name"), "name").select("movie_id").distinct() \
             .join(seen_movies, "movie_id", "left_anti")
