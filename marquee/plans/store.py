@@ -137,7 +137,11 @@ def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, m
     final = after_ratings.with_tables(movies=spark.read.parquet(f"{titles_at}/movies"))
 
     def report_stage(folder):
-        write_table(load_report(spark, build, parsed_text), f"{folder}/load_report")
+        written = {"movie_cast": after_credits.movie_cast, "crew": after_credits.crew,
+                   "member_rejects": spark.read.parquet(f"{credits_at}/member_rejects"),
+                   "credits_movies": after_credits.movies, "ratings_movies": after_ratings.movies,
+                   "users": after_ratings.users, "ratings": after_ratings.ratings}
+        write_table(load_report(spark, build, parsed_text, written), f"{folder}/load_report")
 
     run_stage(spark, root, "report", report_stage)
 

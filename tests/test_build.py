@@ -6,7 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import credits as cr
 from marquee.plans import store
+from marquee.plans.build import build_from_dir
+from marquee.plans.report import load_report
 from marquee.sources import tables
 from tests.compare import spark_rows
 
@@ -35,6 +38,12 @@ def test_build_laws(spark, source):
     assert c.movies.filter(F.col("title").isNull()).count() == 0
     report = dict(spark_rows(store.published_report(spark, root)))
     assert report["ratings_rows_read"] == counts["ratings"] and len(report) == 15
+    assert report["cast_rows_loaded"] == counts["movie_cast"] and report["crew_rows_loaded"] == counts["crew"]
+    assert report["ratings_users_distinct"] == counts["users"]
+    # The same metrics computed from the delivered files, without the written tables.
+    b = build_from_dir(spark, source)
+    lazy = dict(spark_rows(load_report(spark, b, cr.parse_credit_text(cr.valid_lines(b.credits_input)))))
+    assert lazy == report
 
 
 def test_restart_after_a_stop_ends_like_one_run(spark, source, monkeypatch):
