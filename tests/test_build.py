@@ -70,3 +70,39 @@ def test_restart_after_a_stop_ends_like_one_run(spark, source, monkeypatch):
     # Running again applies nothing twice.
     store.build_catalog(spark, *inputs(spark, source), root)
     assert got.ratings.count() == store.published_catalog(spark, root).ratings.count()
+
+
+def test_export_writes_the_six_answers(spark, source):
+    import csv as pycsv
+    import glob
+
+    from marquee.plans.export import export_query_results, fixed_answers
+    root = tempfile.mkdtemp(prefix="marquee-build-")
+    store.build_catalog(spark, *inputs(spark, source), root)
+    catalog = store.published_catalog(spark, root)
+    out = tempfile.mkdtemp(prefix="marquee-export-")
+    counts = dict(spark_rows(export_query_results(spark, catalog, out)))
+    answers = fixed_answers(catalog)
+    assert set(counts) == set(answers)
+    for name, df in answers.items():
+        files = glob.glob(f"{out}/run-*/{name}/part-*.csv")
+        assert len(files) == 1
+        with open(files[0], newline="", encoding="utf-8") as f:
+            rows = list(pycsv.reader(f))
+        assert rows[0] == df.columns
+        want = [[("" if v is None else str(v)) for v in r] for r in df.collect()]
+        assert rows[1:] == want if name in ("top_rated_movies.csv", "most_active_users.csv", "cast_of_movie.csv",
+                                             "movies_by_actor.csv") else sorted(rows[1:]) == sorted(want)
+        assert counts[name] == len(want)
+
+
+def test_parameterized_sql_binds_named_and_positional(spark, source):
+    from marquee.operators import queries as q
+    root = tempfile.mkdtemp(prefix="marquee-build-")
+    store.build_catalog(spark, *inputs(spark, source), root)
+    catalog = store.published_catalog(spark, root)
+    named = q.parameterized_sql(spark, catalog, "SELECT count(*) FROM ratings WHERE user_id = :u", {"u": 1}).first()[0]
+    positional = q.parameterized_sql(spark, catalog, "SELECT count(*) FROM ratings WHERE user_id = ?", [1]).first()[0]
+    assert named == positional == catalog.ratings.filter("user_id = 1").count() > 0
+    with pytest.raises(Exception):
+        q.parameterized_sql(spark, catalog, "SELECT nope FROM ratings", None).collect()
