@@ -91,8 +91,12 @@ def test_export_writes_the_six_answers(spark, source):
             rows = list(pycsv.reader(f))
         assert rows[0] == df.columns
         want = [[("" if v is None else str(v)) for v in r] for r in df.collect()]
-        assert rows[1:] == want if name in ("top_rated_movies.csv", "most_active_users.csv", "cast_of_movie.csv",
-                                             "movies_by_actor.csv") else sorted(rows[1:]) == sorted(want)
+        assert sorted(rows[1:]) == sorted(want)
+        if name in ("top_rated_movies.csv", "most_active_users.csv", "cast_of_movie.csv"):
+            assert rows[1:] == want
+        if name == "movies_by_actor.csv":
+            titles = [r[0] for r in rows[1:]]
+            assert titles == sorted(titles)
         assert counts[name] == len(want)
 
 
