@@ -33,13 +33,19 @@ def people_components(movie_cast: DataFrame, crew: DataFrame, max_rounds: int =
 
     Minimum-label propagation over the bipartite name-movie graph: every round
     each movie takes the smallest label of its names and each name the smallest
-    label of its movies, until no label changes.
+    label of its movies.  A name's label is always a name of its own group, so
+    each round also lets a name take its label's label (pointer jumping), which
+    shortens long chains to a logarithmic number of rounds.  It stops when no
+    label changes.
     """
     m = _checkpoint(memberships(movie_cast, crew))
     labels = _checkpoint(m.select("name").distinct().withColumn("label", F.col("name")))
     for _ in range(max_rounds):
         movie_label = m.join(labels, "name").groupBy("movie_id").agg(F.min("label").alias("label"))
-        new_labels = m.join(movie_label, "movie_id").groupBy("name").agg(F.min("label").alias("label"))
+        spread = m.join(movie_label, "movie_id").groupBy("name").agg(F.min("label").alias("label"))
+        hop = spread.select(F.col("name").alias("label"), F.col("label").alias("label_of_label"))
+        new_labels = spread.join(hop, "label", "left").select(
+            "name", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"))
         new_labels = _checkpoint(new_labels)
         changed = new_labels.join(labels.withColumnRenamed("label", "old"), "name") \
             .filter(F.col("label") < F.col("old"))

@@ -234,3 +234,18 @@ def test_python_helper_is_only_for_unusual_cells(spark):
     df = spark.createDataFrame([("[{'a': 'x', 'b': None, 'c': 5}]",), ("[{'a': 'tag\\U000e0001'}]",)], "c string")
     accepted = [r[0] for r in df.select(fast_json(F.col("c"))[0]).collect()]
     assert accepted == [True, False]
+
+
+def test_components_on_a_long_chain_and_separation_degrees(spark):
+    from marquee.operators import graph
+    # Invented names: person k and k+1 share movie k, so the chain is one group of 40.
+    names = [f"p{k:02d}" for k in range(40)]
+    cast = [(k, 1, "role", "c", 0, names[k], 0, None) for k in range(39)] + \
+           [(k, 2, "role", "c", 0, names[k + 1], 1, None) for k in range(39)] + \
+           [(100, 1, "role", "c", 0, "loner", 0, None)]
+    c = catalog(spark, cast=cast)
+    got = {r.name: (r.component, r.component_size) for r in graph.people_components(c.movie_cast, c.crew).collect()}
+    assert got == {**{n: ("p00", 40) for n in names}, "loner": ("loner", 1)}
+    degrees = {r.name: r.degree for r in graph.actor_separation(c.movie_cast, "p00").collect()}
+    assert degrees == {n: k for k, n in enumerate(names)}
+    assert graph.actor_separation(c.movie_cast, "nobody").count() == 0
