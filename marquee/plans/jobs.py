@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
 from marquee.operators import changes as ch
@@ -101,8 +102,26 @@ def explode_crew(spark: SparkSession, source_dir: str) -> DataFrame:
     return cr.explode_crew(cr.parse_credit_text(cr.filter_valid_movie_ids(tables.read_credits(spark, source_dir))))
 
 
+def _rows_added(spark: SparkSession, counts: list[tuple[str, DataFrame]]) -> DataFrame:
+    parts = [df.select(F.lit(name).alias("table_name")) for name, df in counts]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    names = spark.createDataFrame([(n,) for n, _ in counts], "table_name string")
+    return names.join(out.groupBy("table_name").count(), "table_name", "left").select(
+        "table_name", F.coalesce("count", F.lit(0)).cast("long").alias("rows_added"))
+
+
 def load_credits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cr.credits_rows_added(cr.load_credits(tables.read_credits(spark, source_dir), Catalog.empty(spark)))
+    """Rows the credits stage of the written build added (onto an empty catalogue).
+
+    Running the build writes the three tables, the quarantines of unreadable
+    lines and oversize members, and the load report.
+    """
+    written_catalog(spark, source_dir)
+    root = catalog_root(spark, source_dir)
+    return _rows_added(spark, [(n, st.stage_table(spark, root, "credits", n))
+                               for n in ("movies", "movie_cast", "crew")])
 
 
 def genre_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,8 +156,13 @@ def append_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    start = Catalog.empty(spark).with_tables(movies=_credits_movies(spark, source_dir))
-    return ra.ratings_rows_added(ra.load_ratings(tables.read_ratings(spark, source_dir), start))
+    """Rows the ratings stage of the written build added after the credits stage."""
+    written_catalog(spark, source_dir)
+    root = catalog_root(spark, source_dir)
+    before = st.stage_table(spark, root, "credits", "movies")
+    movies = st.stage_table(spark, root, "ratings", "movies").join(before.select("id"), "id", "left_anti")
+    return _rows_added(spark, [("movies", movies), ("users", st.stage_table(spark, root, "ratings", "users")),
+                               ("ratings", st.stage_table(spark, root, "ratings", "ratings"))])
 
 
 def clean_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
