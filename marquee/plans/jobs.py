@@ -33,7 +33,6 @@ from marquee.streaming import live
 from marquee.streaming.batches import BatchTables, file_stream
 from marquee.streaming.loads import (RATINGS_TABLES, credit_batch_tables, start_credits_load, start_ratings_load,
                                      stored_catalog, table_counts)
-from marquee.plans.build import build_from_dir
 from marquee.sources import tables
 
 DEFAULT_TITLE = "The Glass Orchard"
@@ -173,16 +172,23 @@ def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
     return ti.dedup_keep_first(ti.clean_metadata(tables.read_metadata(spark, source_dir)))
 
 
+def _stage(spark: SparkSession, source_dir: str, stage: str, name: str) -> DataFrame:
+    """A table one stage of the written build committed (building it first if needed)."""
+    written_catalog(spark, source_dir)
+    return st.stage_table(spark, catalog_root(spark, source_dir), stage, name)
+
+
 def update_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = build_from_dir(spark, source_dir)
-    winners = ti.dedup_keep_first(ti.clean_metadata(b.metadata_input))
-    return ti.update_titles(b.ratings.catalog.movies, winners)
+    winners = ti.dedup_keep_first(ti.clean_metadata(tables.read_metadata(spark, source_dir)))
+    return ti.update_titles(_stage(spark, source_dir, "ratings", "movies"), winners)
 
 
 def refresh_titles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Movies after the refresh; raises when a winning title is over-long."""
-    b = build_from_dir(spark, source_dir)
-    return ti.refresh_titles(b.metadata_input, b.ratings.catalog).catalog.movies
+    """Movies after the refresh (as the build wrote them); raises when a winning title is over-long."""
+    winners = ti.dedup_keep_first(ti.clean_metadata(tables.read_metadata(spark, source_dir)))
+    if not ti.oversize_winners(winners).isEmpty():
+        raise ti.TitleTooLongError("a winning metadata title is longer than the title column allows")
+    return _stage(spark, source_dir, "titles", "movies")
 
 
 # Written catalogue and change logs.
@@ -277,19 +283,20 @@ def export_query_results(spark: SparkSession, source_dir: str) -> DataFrame:
 # Quality checks and quarantines.
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = build_from_dir(spark, source_dir)
-    return qa.check_primary_keys(qa.catalogue_keys(b.catalog, b.metadata_input))
+    return qa.check_primary_keys(qa.catalogue_keys(written_catalog(spark, source_dir),
+                                                   tables.read_metadata(spark, source_dir)))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = build_from_dir(spark, source_dir)
+    catalog = written_catalog(spark, source_dir)
     rc = tables.read_rating_changes(spark, source_dir).filter("op = 'insert'")
     return qa.check_foreign_keys([
-        ("movie_ratings", "movieId", b.ratings_input.select("movieId"), b.credits.catalog.movies.select("id")),
+        ("movie_ratings", "movieId", tables.read_ratings(spark, source_dir).select("movieId"),
+         _stage(spark, source_dir, "credits", "movies").select("id")),
         ("email_changes", "user_id", tables.read_email_changes(spark, source_dir).select("user_id"),
-         b.catalog.users.select("id")),
-        ("rating_changes", "user_id", rc.select("user_id"), b.catalog.users.select("id")),
-        ("rating_changes", "movie_id", rc.select("movie_id"), b.catalog.movies.select("id")),
+         catalog.users.select("id")),
+        ("rating_changes", "user_id", rc.select("user_id"), catalog.users.select("id")),
+        ("rating_changes", "movie_id", rc.select("movie_id"), catalog.movies.select("id")),
     ])
 
 
@@ -309,8 +316,7 @@ def credit_member_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metadata_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    b = build_from_dir(spark, source_dir)
-    return qa.metadata_rejects(b.metadata_input, b.ratings.catalog.movies)
+    return qa.metadata_rejects(tables.read_metadata(spark, source_dir), _stage(spark, source_dir, "ratings", "movies"))
 
 
 # Whole-catalogue reports.
