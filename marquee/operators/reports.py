@@ -46,7 +46,9 @@ def movie_profile(catalog: Catalog) -> DataFrame:
     """One row per movie: credit counts, sorted distinct directors, top-billed actor, ratings."""
     cast = catalog.movie_cast.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("cast_count"),
-        F.min(F.when(F.col("cast_order").isNotNull(), F.struct("cast_order", "name"))).alias("top"))
+        # Lowest non-null cast_order, then name ascending with a null name last.
+        F.min(F.when(F.col("cast_order").isNotNull(),
+                     F.struct("cast_order", F.col("name").isNull().alias("unnamed"), "name"))).alias("top"))
     crew = catalog.crew.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("crew_count"),
         F.array_sort(F.collect_set(F.when(F.col("job") == DIRECTOR, F.col("name")))).alias("directors"))

@@ -152,6 +152,8 @@ def test_movie_profile(spark, case):
         assert g[1] == title and g[2] == cast_n[mid] and g[3] == crew_n[mid]
         dirs = sorted({r[5] for r in m.crew if r[0] == mid and r[4] == "Director" and r[5] is not None})
         assert list(g[4]) == dirs
+        billed = sorted(((r[6], r[5] is None, r[5] or "") , r[5]) for r in m.cast if r[0] == mid and r[6] is not None)
+        assert g[5] == (billed[0][1] if billed else None)
 
 
 def test_people_components(spark, case):
