@@ -197,12 +197,14 @@ _PUBLISHED: dict[str, Catalog] = {}
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """A digest of the input files' paths, sizes and modification times (one row per file)."""
-    parts = []
-    for name in ("movie_credits", "movie_ratings", "movie_metadata"):
-        files = tables.read_input(spark, source_dir, name).select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
-        parts += sorted(f"{r[0]}|{r[1]}|{r[2]}" for r in files)
+    """A digest of the input files' paths, sizes and modification times.
+
+    One listing job over the three inputs; the binary-file source does not read
+    file contents unless they are selected.
+    """
+    paths = [f"{source_dir.rstrip('/')}/{name}.parquet" for name in ("movie_credits", "movie_ratings", "movie_metadata")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect()
+    parts = sorted(f"{r[0]}|{r[1]}|{r[2]}" for r in files)
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
