@@ -150,6 +150,23 @@ def duplicate_ratings(ratings: DataFrame) -> DataFrame:
         F.count_distinct("rating").alias("distinct_ratings")).filter(F.col("occurrences") > 1)
 
 
+def yearly_rating_activity(ratings: DataFrame) -> DataFrame:
+    """Per calendar year (UTC) of the rating time: rows, non-null ratings, distinct raters and movies, exact mean.
+
+    Distinct counts come from per-(year, user) and per-(year, movie) reductions,
+    so no year's rows are gathered in one place.
+    """
+    # Days since the epoch give a UTC date whatever the session time zone is.
+    dated = ratings.withColumn("year", F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))))
+    totals = dated.groupBy("year").agg(F.count(F.lit(1)).alias("num_rows"), F.count("rating").alias("num_ratings"),
+                                       F.sum(rating_tenths(F.col("rating"))).alias("s"))
+    raters = dated.groupBy("year", "user_id").agg(F.lit(1).alias("one")).groupBy("year").agg(
+        F.count(F.lit(1)).alias("raters"))
+    movies = dated.groupBy("year", "movie_id").agg(F.lit(1).alias("one")).groupBy("year").agg(
+        F.count(F.lit(1)).alias("movies"))
+    return totals.join(raters, "year").join(movies, "year").select(
+        "year", "num_rows", "num_ratings", "raters", "movies", exact_mean(F.col("s"), F.col("num_ratings")).alias("avg_rating"))
+
 # Reference SQL (DuckDB, over the delivered tables) for the tests of these reports.
 MOVIE_RATING_SUMMARY_SQL = rc.CATALOG_CTE + """
 SELECT r.movie_id, m.title, count(*) AS num_rows, count(r.rating) AS num_ratings,
@@ -206,3 +223,10 @@ def genre_rating_summary(metadata: DataFrame, catalog: Catalog) -> DataFrame:
                                             F.sum("rating_sum").alias("s"))
     return per_genre.select("genre", "movies", "num_ratings",
                             exact_mean(F.col("s"), F.col("num_ratings")).alias("avg_rating"))
+
+
+YEARLY_RATING_ACTIVITY_SQL = "WITH " + rc.RATINGS_CTE + """
+SELECT CAST(year(DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER)) AS INTEGER) AS year, count(*) AS num_rows, count(rating) AS num_ratings,
+       count(DISTINCT user_id) AS raters, count(DISTINCT movie_id) AS movies,
+       CASE WHEN count(rating) > 0 THEN CAST(sum(rating) AS DOUBLE) / count(rating) END AS avg_rating
+FROM ratings GROUP BY 1"""

@@ -123,6 +123,10 @@ def load_credits(spark: SparkSession, source_dir: str) -> DataFrame:
                                for n in ("movies", "movie_cast", "crew")])
 
 
+def yearly_rating_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.yearly_rating_activity(written_catalog(spark, source_dir).ratings)
+
+
 def genre_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return rp.genre_rating_summary(tables.read_metadata(spark, source_dir), written_catalog(spark, source_dir))
 

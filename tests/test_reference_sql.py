@@ -25,6 +25,7 @@ CASES = {
     "placeholder_titles": (jobs.placeholder_titles, reports.PLACEHOLDER_TITLES_SQL, False),
     "title_collisions": (jobs.title_collisions, reports.TITLE_COLLISIONS_SQL, False),
     "duplicate_ratings": (jobs.duplicate_ratings, reports.DUPLICATE_RATINGS_SQL, False),
+    "yearly_rating_activity": (jobs.yearly_rating_activity, reports.YEARLY_RATING_ACTIVITY_SQL, False),
     "update_user_email": (jobs.update_user_email, changes.UPDATE_USER_EMAIL_SQL, False),
     "insert_rating": (jobs.insert_rating, changes.INSERT_RATING_SQL, False),
     "delete_rating": (jobs.delete_rating, changes.DELETE_RATING_SQL, False),
