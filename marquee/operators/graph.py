@@ -60,22 +60,24 @@ def people_components(movie_cast: DataFrame, crew: DataFrame, max_rounds: int =
 
 
 def actor_separation(movie_cast: DataFrame, actor_name: str, max_rounds: int = 10000) -> DataFrame:
-    """Per cast name reachable from ``actor_name``: the least number of shared-cast links."""
+    """Per cast name reachable from ``actor_name``: the least number of shared-cast links.
+
+    Breadth-first search, one round per degree: the frontier's movies not yet
+    expanded give the names reached next.  Each round checkpoints the newly
+    reached names, the expanded movies and the visited names.
+    """
     m = _checkpoint(memberships(movie_cast))
-    frontier = m.filter(F.col("name") == actor_name).select("name").distinct().withColumn("degree", F.lit(0))
-    frontier = _checkpoint(frontier)
-    visited = frontier
+    visited = _checkpoint(m.filter(F.col("name") == actor_name).select("name").distinct()
+                          .withColumn("degree", F.lit(0)))
+    frontier = visited.select("name")
     seen_movies = m.select("movie_id").where(F.lit(False))
     for degree in range(1, max_rounds + 1):
-        movies = m.join(frontier.select("name"), "name").select("movie_id").distinct() \
-            .join(seen_movies, "movie_id", "left_anti")
-        movies = _checkpoint(movies)
-        reached = m.join(movies, "movie_id").select("name").distinct() \
-            .join(visited.select("name"), "name", "left_anti").withColumn("degree", F.lit(degree))
-        reached = _checkpoint(reached)
+        movies = m.join(frontier, "name").select("movie_id").distinct().join(seen_movies, "movie_id", "left_anti")
+        reached = _checkpoint(m.join(movies, "movie_id").select("name").distinct()
+                              .join(visited.select("name"), "name", "left_anti"))
         if reached.isEmpty():
             break
-        visited = _checkpoint(visited.unionByName(reached))
         seen_movies = _checkpoint(seen_movies.unionByName(movies))
+        visited = _checkpoint(visited.unionByName(reached.withColumn("degree", F.lit(degree))))
         frontier = reached
     return visited.select("name", F.col("degree").cast("int").alias("degree"))
