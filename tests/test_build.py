@@ -110,3 +110,15 @@ def test_parameterized_sql_binds_named_and_positional(spark, source):
     assert named == positional == catalog.ratings.filter("user_id = 1").count() > 0
     with pytest.raises(Exception):
         q.parameterized_sql(spark, catalog, "SELECT nope FROM ratings", None).collect()
+
+
+def test_unloadable_rating_commits_nothing(spark, source):
+    root = tempfile.mkdtemp(prefix="marquee-build-")
+    credits, ratings, metadata = inputs(spark, source)
+    # One made-up row with an overflowing rating among the real ones.
+    bad = ratings.unionByName(spark.createDataFrame([(1, 1, 9.95, 1)], ratings.schema))
+    with pytest.raises(Exception):
+        store.build_catalog(spark, credits, bad, metadata, root)
+    assert store.committed_attempt(spark, root, "credits") is not None
+    assert store.committed_attempt(spark, root, "ratings") is None
+    assert store.committed_attempt(spark, root, "published") is None
