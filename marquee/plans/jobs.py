@@ -419,7 +419,9 @@ def stream_load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     base = Catalog.empty(spark).with_tables(movies=_credits_movies(spark, source_dir))
     stream = _input_stream(spark, source_dir, "movie_ratings").select("userId", "movieId", "rating", "timestamp")
     start_ratings_load(spark, stream, base, root).awaitTermination()
-    stored = stored_catalog(base, BatchTables(spark, f"{root}/tables", RATINGS_TABLES))
+    added = BatchTables(spark, f"{root}/tables", RATINGS_TABLES)
+    added.compact_if_scattered()
+    stored = stored_catalog(base, added)
     return table_counts(stored, ["movies", "users", "ratings"])
 
 
@@ -428,7 +430,9 @@ def stream_load_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     base = Catalog.empty(spark)
     stream = _input_stream(spark, source_dir, "movie_credits").select("id", "cast", "crew")
     start_credits_load(spark, stream, base, root).awaitTermination()
-    stored = stored_catalog(base, credit_batch_tables(spark, root))
+    added = credit_batch_tables(spark, root)
+    added.compact_if_scattered()
+    stored = stored_catalog(base, added)
     return table_counts(stored, ["movies", "movie_cast", "crew"])
 
 
