@@ -179,17 +179,6 @@ def load_credits(credits: DataFrame, catalog: Catalog, parsed_text: DataFrame |
     return CreditsLoad(credits, catalog, parsed_text)
 
 
-def credits_rows_added(load: CreditsLoad) -> DataFrame:
-    """(table_name, rows_added) for the three tables a credits load appends to."""
-    parts = [load.new_movies.select(F.lit("movies").alias("table_name")),
-             load.cast_rows.select(F.lit("movie_cast").alias("table_name")),
-             load.crew_rows.select(F.lit("crew").alias("table_name"))]
-    counted = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("table_name").count()
-    names = load.new_movies.sparkSession.createDataFrame([("movies",), ("movie_cast",), ("crew",)], "table_name string")
-    return names.join(counted, "table_name", "left").select(
-        "table_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows_added"))
-
-
 # Reference SQL (DuckDB, over the delivered tables) for the tests of these operators.
 FILTER_VALID_MOVIE_IDS_SQL = "WITH " + rc.VALID_CREDIT_LINES_CTE + """
 SELECT movie_id, "cast", crew FROM valid_credit_lines"""

@@ -98,17 +98,6 @@ def load_ratings(raw: DataFrame, catalog: Catalog) -> RatingsLoad:
                        missing, new_users, new_ratings)
 
 
-def ratings_rows_added(load: RatingsLoad) -> DataFrame:
-    spark = load.new_ratings.sparkSession
-    counts = (load.missing_movies.select(F.lit("movies").alias("table_name"))
-              .unionByName(load.new_users.select(F.lit("users").alias("table_name")))
-              .unionByName(load.new_ratings.select(F.lit("ratings").alias("table_name")))
-              .groupBy("table_name").count())
-    names = spark.createDataFrame([("movies",), ("users",), ("ratings",)], "table_name string")
-    return names.join(counts, "table_name", "left").select(
-        "table_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows_added"))
-
-
 # Reference SQL (DuckDB, over the delivered tables) for the tests of these operators.
 FIND_MISSING_MOVIES_SQL = "WITH " + rc.CREDIT_MOVIES_CTE + """
 SELECT DISTINCT CAST(movieId AS INTEGER) AS movie_id FROM movie_ratings

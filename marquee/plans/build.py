@@ -52,7 +52,3 @@ def build_from_dir(spark: SparkSession, source_dir: str) -> Build:
     """Plan the build over ``<source_dir>/movie_{credits,ratings,metadata}.parquet``."""
     return build_from_frames(spark, tables.read_credits(spark, source_dir), tables.read_ratings(spark, source_dir),
                              tables.read_metadata(spark, source_dir))
-
-
-def catalog_from_dir(spark: SparkSession, source_dir: str) -> Catalog:
-    return build_from_dir(spark, source_dir).catalog
