@@ -5,13 +5,13 @@ Each stage takes (spark, docs, source_dir) and works on all rows that the stage
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import bpe, contamination, credentials, jobs, near_duplicates, quality
+from marquee.session import fresh_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to the documents in source_dir. Each run writes to a new folder under spark.checkpoint.dir."""
-    folder = f"{spark.sparkContext.getCheckpointDir() or spark.conf.get('spark.checkpoint.dir')}/corpus-{uuid.uuid4()}"
+    folder = fresh_path(spark, "corpus")
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, source_dir).write.parquet(f"{folder}/{name}")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, contamination, credentials, language, near_duplicates, quality
+from marquee.llm import bpe, contamination, credentials, language, near_duplicates, nearest, pages, passages, quality
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -24,6 +25,27 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def remove_repeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that stand earlier in the corpus."""
+    return passages.remove_repeated_words(_table(spark, source_dir, "documents"), window=20).drop("text")
+
+
+def remove_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier documents."""
+    return passages.remove_repeated_bytes(_table(spark, source_dir, "documents"), window=50).drop("kept")
+
+
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def extract_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.extract_text(_table(spark, source_dir, "pages"))
+
+
 def encode_and_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token counts and digests of every document's token ids and decoded text."""
     return bpe.token_digests(_table(spark, source_dir, "documents"), tokenizer_path())
@@ -55,7 +77,7 @@ def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     return contamination.find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
 
 
-def quality_weights(spark: SparkSession, source_dir: str) -> "quality.np.ndarray":
+def quality_weights(spark: SparkSession, source_dir: str) -> np.ndarray:
     """Quality model learned from four fifths of the labels."""
     labels = _table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label")).where(~_held_out(5, 0))
     return quality.train(_table(spark, source_dir, "documents"), labels)
