@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.checkpoints import save
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node that each linked node reaches: node, component.
@@ -13,13 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours of a node, then the smaller ones, at the smallest; both steps keep the components and never add links.
     The rounds end when nothing changes. Each round is checkpointed, so a lost executor costs one round.
     """
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).dropna().where("u != v").distinct().checkpoint()
+    edges = save(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).dropna().where("u != v").distinct())
     before = None
     while (now := edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != before:
         before = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         edges = _point_at_smallest(both).where("u > m").select("u", F.col("m").alias("v")).distinct()
-        edges = _point_at_smallest(edges, keep_own=True).where("u != m").select("u", F.col("m").alias("v")).distinct().checkpoint()
+        edges = save(_point_at_smallest(edges, keep_own=True).where("u != m").select("u", F.col("m").alias("v")).distinct())
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.checkpoints import save
+
 #: Signature rows that every executor may hold at once; a larger benchmark is joined by shuffling instead.
 BROADCAST_ROWS = 500_000
 
@@ -41,7 +43,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     item_id are judged as one text. Other columns are not looked at.
     """
     found = benchmark.select("item_id", F.explode(shingle_hashes(F.col("text"), shingle_words)).alias("shingle"))
-    items = found.dropna().groupBy("item_id").agg(F.collect_set("shingle").alias("shingles")).withColumn("n_item", F.size("shingles")).checkpoint()
+    items = save(found.dropna().groupBy("item_id").agg(F.collect_set("shingle").alias("shingles")).withColumn("n_item", F.size("shingles")))
     size = items.agg(F.sum("n_item")).first()[0] or 0
 
     def small(frame: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
 
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     shingles = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), shingle_words)).alias("shingle"))
-    candidates = shingles.join(small(_signatures(items, percent)), "shingle").select("doc_id", "item_id").distinct().checkpoint()
+    candidates = save(shingles.join(small(_signatures(items, percent)), "shingle").select("doc_id", "item_id").distinct())
     # Only documents with a candidate are read again, and all shingles of their candidate items are counted.
     again = texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     shingles = again.select("doc_id", F.explode(F.array_distinct(shingle_hashes(F.col("text"), shingle_words))).alias("shingle"))

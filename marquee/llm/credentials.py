@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.checkpoints import save
+
 #: Characters that may lie between the parts of one credential.
 SCOPE = 200
 
@@ -74,7 +76,7 @@ def find_credentials(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     patterns = zip(_KINDS, (_ASSIGN, _ACCESS, _HEX, _KEY, _ENDPOINT), (_LEAST_VALUE, 0, 0, 0, 0))
-    found = docs.select("doc_id", F.xxhash64(text).alias("text_key"), *[_spans(text, p, n).alias(k) for k, p, n in patterns]).checkpoint()
+    found = save(docs.select("doc_id", F.xxhash64(text).alias("text_key"), *[_spans(text, p, n).alias(k) for k, p, n in patterns]))
 
     def listed(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), F.lit(_KINDS.index(kind)).alias("kind"), s["end"].alias("end")))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.checkpoints import save
 from marquee.llm.components import connected_components
 from marquee.llm.words import find_words, hash_spans, inside, mix, shingles, slices, text_bytes
 
@@ -198,24 +199,24 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     """
     similarity = percent / 100
     schema = "doc_id long, n_shingles long, key_a long, key_b long, signature binary"
-    signed = docs.select("doc_id", "text").mapInArrow(_sign(shingle_words), schema).checkpoint()
+    signed = save(docs.select("doc_id", "text").mapInArrow(_sign(shingle_words), schema))
     filled = signed.where("n_shingles > 0")
-    classes = filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")).checkpoint()
-    bands = classes.select("node", "signature").mapInArrow(_bands, "node long, band long").checkpoint()
-    pairs = _survivors(_candidates(bands), classes, similarity).checkpoint()
+    classes = save(filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
+    bands = save(classes.select("node", "signature").mapInArrow(_bands, "node long, band long"))
+    pairs = save(_survivors(_candidates(bands), classes, similarity))
 
     # Most classes join through their best candidate; only pairs between different components need a further look.
     best = _ordered(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "matches")).groupBy("a").agg(F.max_by("b", "matches").alias("b")))
-    links = _verified(best, docs, classes, shingle_words, percent).checkpoint()
+    links = save(_verified(best, docs, classes, shingle_words, percent))
     joined = connected_components(links)
     open_pairs = _labelled(_labelled(pairs, "a", joined, "label_a"), "b", joined, "label_b").where("label_a != label_b")
-    open_pairs = open_pairs.select("a", "b").join(best, ["a", "b"], "left_anti").checkpoint()
-    links = links.unionByName(_verified(open_pairs, docs, classes, shingle_words, percent)).checkpoint()
+    open_pairs = save(open_pairs.select("a", "b").join(best, ["a", "b"], "left_anti"))
+    links = save(links.unionByName(_verified(open_pairs, docs, classes, shingle_words, percent)))
     joined = connected_components(links)
     rest = _unjoined(bands, joined).join(pairs, ["a", "b"], "left_anti")
-    rest = _survivors(rest, classes, similarity).checkpoint()
+    rest = save(_survivors(rest, classes, similarity))
     if not rest.isEmpty():
-        links = links.unionByName(_verified(rest, docs, classes, shingle_words, percent)).checkpoint()
+        links = save(links.unionByName(_verified(rest, docs, classes, shingle_words, percent)))
         joined = connected_components(links)
 
     found = _labelled(classes.select("key_a", "key_b", "node"), "node", joined, "component_id")

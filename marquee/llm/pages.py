@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.checkpoints import save
+
 #: Pages that a path must occur on before its entropy counts, and the entropy (0 to 1) below which it is dropped.
 LEAST_PAGES = 10
 LEAST_ENTROPY = 0.2
@@ -110,7 +112,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks keep their page order and are joined by one space; white space within a block becomes one space. A null or
     empty page has an empty text. Pages without a valid url share one site. Other columns are not looked at.
     """
-    low = site_paths(pages).checkpoint()
+    low = save(site_paths(pages))
     by_host = low.groupBy("host").agg(F.collect_set("path").alias("site_paths"))
     rows = pages.select("page_id", "url", "html", _host().alias("host"))
     rows = rows.join(F.broadcast(by_host) if low.count() <= BROADCAST_PATHS else by_host, "host", "left")

@@ -21,9 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.checkpoints import save
 from marquee.llm.words import mix, slices
 
 _RECORD = np.dtype([("trigger", "<u4"), ("phrase", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "u1"), ("state", "u1")])
+_STEPS = ("doc", "start")
+#: Single windows are compared in so many rounds, by their hashes, so that only a share of them is on disk at a time.
+_SHARES = 2
 #: What is known of a record: nothing yet; a repeat; to be compared window by window; the same, but known elsewhere.
 _OPEN, _REPEAT, _COMPARE, _COPY = range(4)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -115,7 +119,8 @@ def _single_windows(texts: pa.Array, docs: np.ndarray, wanted: pa.ListArray, uni
     starts, owner = starts[fits], owner[fits]
     records = np.zeros(len(starts), _RECORD)
     at = borders[owner] + starts
-    records["trigger"], records["phrase"] = mix(triggers[at]) >> np.uint64(32), mix(whole[at])
+    # The whole window is hashed here; one byte of its first units is enough to back that up.
+    records["trigger"], records["phrase"] = mix(triggers[at]) >> np.uint64(56), mix(whole[at])
     records["doc"], records["start"], records["n"] = docs[owner], starts, 1
     return records
 
@@ -151,23 +156,34 @@ def _packed(records: np.ndarray, buckets: int, same_document: bool, final: bool)
     copies = records[compared[ends]]
     copies["state"] = _COPY
     records, bucket = np.concatenate([records, copies]), np.concatenate([bucket, copies["trigger"] % buckets])
-    order = np.argsort(bucket, kind="stable")
+    order = np.lexsort((records["start"], records["doc"], bucket))
     records, bucket = records[order], bucket[order]
     opens = np.flatnonzero(np.diff(bucket, prepend=-1))
-    # Column by column, as shuffled blocks are compressed.
-    blocks = [b"".join(part[name].tobytes() for name in _RECORD.names) for part in np.split(records, opens[1:])] if len(records) else []
+    blocks = [_to_bytes(part) for part in np.split(records, opens[1:])] if len(records) else []
     return pa.record_batch([pa.array(bucket[opens], pa.int32()), pa.array(blocks, pa.binary())], ["bucket", "records"])
 
 
+def _to_bytes(records: np.ndarray) -> bytes:
+    """Field by field and byte by byte, with steps for documents and places: shuffles then compress them well."""
+    parts = []
+    for name in _RECORD.names:
+        values = np.diff(records[name], prepend=records[name].dtype.type(0)) if name in _STEPS else records[name]
+        parts.append(np.ascontiguousarray(values).view(np.uint8).reshape(len(records), -1).T.tobytes())
+    return b"".join(parts)
+
+
+def _from_bytes(block: bytes) -> np.ndarray:
+    records, at = np.zeros(len(block) // _RECORD.itemsize, _RECORD), 0
+    for name in _RECORD.names:
+        size = _RECORD[name].itemsize
+        values = np.frombuffer(block, np.uint8, size * len(records), at).reshape(size, -1).T.copy().view(_RECORD[name])[:, 0]
+        records[name] = np.cumsum(values, dtype=values.dtype) if name in _STEPS else values
+        at += size * len(records)
+    return records
+
+
 def _unpacked(blocks: list[bytes]) -> np.ndarray:
-    found = []
-    for block in blocks:
-        records, at = np.zeros(len(block) // _RECORD.itemsize, _RECORD), 0
-        for name in _RECORD.names:
-            records[name] = np.frombuffer(block, _RECORD[name], len(records), at)
-            at += records[name].nbytes
-        found.append(records)
-    return np.concatenate(found) if found else np.zeros(0, _RECORD)
+    return np.concatenate([np.zeros(0, _RECORD), *map(_from_bytes, blocks)])
 
 
 def _resolve(packed: DataFrame, units: Units, final: bool) -> DataFrame:
@@ -201,19 +217,23 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
             for part in slices(batch):
                 yield _packed(_phrases(part.column("text"), part.column("doc").to_numpy(), units), buckets, units.same_document, False)
 
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                found = _single_windows(part.column("text"), part.column("doc").to_numpy(), part.column("spans"), units)
-                yield _packed(found, buckets, units.same_document, True)
+    def windows(share: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch):
+                    found = _single_windows(part.column("text"), part.column("doc").to_numpy(), part.column("spans"), units)
+                    yield _packed(found[found["phrase"] % _SHARES == share], buckets, units.same_document, True)
+
+        return pack
 
     schema = "bucket int, records binary"
-    first = _resolve(docs.select("doc", "text").mapInArrow(phrases, schema), units, False).checkpoint()
+    first = save(_resolve(docs.select("doc", "text").mapInArrow(phrases, schema), units, False))
     compare = first.where("not repeat").groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     again = docs.select("doc", "text").join(compare, "doc").select("doc", "text", "spans")
-    second = _resolve(again.mapInArrow(windows, schema), units, True)
-    spans = first.where("repeat").select("doc", "spans").unionByName(second.select("doc", "spans"))
-    return spans.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = first.where("repeat").select("doc", "spans")
+    for share in range(_SHARES):
+        spans = spans.unionByName(save(_resolve(again.mapInArrow(windows(share), schema), units, True).select("doc", "spans")))
+    return save(spans.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def covered(spans: pa.ListArray, borders: np.ndarray, window: int) -> np.ndarray:
