@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marquee.schemas import TEXT_LIMIT
 
-# A plain decimal number: optional minus, digits, optional dot and digits.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+# The whole text is a plain decimal number: optional minus, digits, optional dot and digits.
+PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 PLACEHOLDER_PREFIX = "Title for movie "
 

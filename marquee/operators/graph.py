@@ -8,6 +8,8 @@ recomputes one round, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def people_components(movie_cast: DataFrame, crew: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def people_components(movie_cast: DataFrame, crew: DataFrame) -> DataFrame:
     """Per name: component (smallest name of its connected group) and component_size.
 
     Minimum-label propagation over the bipartite name-movie graph: every round
@@ -40,7 +42,7 @@ def people_components(movie_cast: DataFrame, crew: DataFrame, max_rounds: int =
     """
     m = _checkpoint(memberships(movie_cast, crew))
     labels = _checkpoint(m.select("name").distinct().withColumn("label", F.col("name")))
-    for _ in range(max_rounds):
+    while True:
         movie_label = m.join(labels, "name").groupBy("movie_id").agg(F.min("label").alias("label"))
         spread = m.join(movie_label, "movie_id").groupBy("name").agg(F.min("label").alias("label"))
         hop = spread.select(F.col("name").alias("label"), F.col("label").alias("label_of_label"))
@@ -53,13 +55,11 @@ def people_components(movie_cast: DataFrame, crew: DataFrame, max_rounds: int =
         labels = new_labels
         if done:
             break
-    else:
-        raise RuntimeError("people_components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("name", F.col("label").alias("component"), "component_size")
 
 
-def actor_separation(movie_cast: DataFrame, actor_name: str, max_rounds: int = 10000) -> DataFrame:
+def actor_separation(movie_cast: DataFrame, actor_name: str) -> DataFrame:
     """Per cast name reachable from ``actor_name``: the least number of shared-cast links.
 
     Breadth-first search, one round per degree: the frontier's movies not yet
@@ -71,7 +71,7 @@ def actor_separation(movie_cast: DataFrame, actor_name: str, max_rounds: int = 1
                           .withColumn("degree", F.lit(0)))
     frontier = visited.select("name")
     seen_movies = m.select("movie_id").where(F.lit(False))
-    for degree in range(1, max_rounds + 1):
+    for degree in count(1):
         movies = m.join(frontier, "name").select("movie_id").distinct().join(seen_movies, "movie_id", "left_anti")
         reached = _checkpoint(m.join(movies, "movie_id").select("name").distinct()
                               .join(visited.select("name"), "name", "left_anti"))

@@ -49,7 +49,20 @@ def approx_median_rating(ratings: DataFrame) -> DataFrame:
 
 
 def approx_most_active_users(raw: DataFrame, k: int = 10) -> DataFrame:
-    """The estimated k heaviest raters and their estimated row counts."""
+    """The estimated k heaviest raters and their estimated row counts.
+
+    A sketch of fixed size may drop users when very many are equally active.
+    Such users are interchangeable within its error, so missing places go to
+    the smallest other ids, with their exact counts.
+    """
     top = raw.agg(F.expr(f"approx_top_k(userId, {int(k)}, {TOP_K_TRACKED})").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
+    found = top.select(F.explode("top").alias("t")).select(
         F.col("t.item").cast("long").alias("user_id"), F.col("t.count").cast("double").alias("est_count"))
+    rows = found.collect()  # k rows at most
+    missing = int(k) - len(rows)
+    if not missing:
+        return found
+    known = raw.filter(F.col("userId").isNotNull() & ~F.col("userId").isin([r["user_id"] for r in rows]))
+    others = known.groupBy(F.col("userId").cast("long").alias("user_id")).agg(
+        F.count(F.lit(1)).cast("double").alias("est_count"))
+    return found.unionByName(others.orderBy("user_id").limit(missing))

@@ -213,12 +213,13 @@ def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
 
 
 def catalog_root(spark: SparkSession, source_dir: str) -> str:
-    """Where the catalogue built from these inputs lives in the session's working folder.
+    """Where this application keeps the catalogue built from these inputs.
 
-    The folder is named by the inputs' fingerprint, so changed inputs get a new
-    build while a rerun over the same inputs resumes or reuses the earlier one.
+    Each application builds its own, as files may change without a new size or
+    date, and so may the rules of a load. Within it, changed files get a new build.
     """
-    return f"{work_dir(spark)}/catalog-{input_fingerprint(spark, source_dir)}"
+    application = spark.sparkContext.applicationId
+    return f"{work_dir(spark)}/catalog-{application}-{input_fingerprint(spark, source_dir)}"
 
 
 def written_catalog(spark: SparkSession, source_dir: str) -> Catalog:
@@ -235,6 +236,11 @@ def written_catalog(spark: SparkSession, source_dir: str) -> Catalog:
     return _PUBLISHED[root]
 
 
+def credits_catalog(spark: SparkSession, source_dir: str) -> Catalog:
+    """The tables of the credits load alone; the ratings and metadata are not read."""
+    return st.build_credits(spark, tables.read_credits(spark, source_dir), catalog_root(spark, source_dir))
+
+
 def build_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     root = catalog_root(spark, source_dir)
     return st.build_catalog(spark, tables.read_credits(spark, source_dir), tables.read_ratings(spark, source_dir),
@@ -348,11 +354,11 @@ def movie_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def crew_job_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.crew_job_counts(written_catalog(spark, source_dir).crew)
+    return rp.crew_job_counts(credits_catalog(spark, source_dir).crew)
 
 
 def filmography_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = written_catalog(spark, source_dir)
+    c = credits_catalog(spark, source_dir)
     return rp.filmography_counts(c.movie_cast, c.crew)
 
 
@@ -391,12 +397,12 @@ def approx_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def people_components(spark: SparkSession, source_dir: str) -> DataFrame:
-    c = written_catalog(spark, source_dir)
+    c = credits_catalog(spark, source_dir)
     return gr.people_components(c.movie_cast, c.crew)
 
 
 def actor_separation(spark: SparkSession, source_dir: str, actor_name: str = DEFAULT_PERSON) -> DataFrame:
-    return gr.actor_separation(written_catalog(spark, source_dir).movie_cast, actor_name)
+    return gr.actor_separation(credits_catalog(spark, source_dir).movie_cast, actor_name)
 
 
 def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -420,7 +426,6 @@ def stream_load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = _input_stream(spark, source_dir, "movie_ratings").select("userId", "movieId", "rating", "timestamp")
     start_ratings_load(spark, stream, base, root).awaitTermination()
     added = BatchTables(spark, f"{root}/tables", RATINGS_TABLES)
-    added.compact_if_scattered()
     stored = stored_catalog(base, added)
     return table_counts(stored, ["movies", "users", "ratings"])
 
@@ -431,7 +436,6 @@ def stream_load_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = _input_stream(spark, source_dir, "movie_credits").select("id", "cast", "crew")
     start_credits_load(spark, stream, base, root).awaitTermination()
     added = credit_batch_tables(spark, root)
-    added.compact_if_scattered()
     stored = stored_catalog(base, added)
     return table_counts(stored, ["movies", "movie_cast", "crew"])
 

@@ -80,36 +80,48 @@ def write_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> N
     df.write.mode("errorifexists").parquet(path)
 
 
-def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, metadata: DataFrame,
-                  root: str) -> DataFrame:
-    """Build and write the five tables under ``root``; returns (table_name, row_count).
-
-    Loads run in the order credits, ratings, titles, each all or nothing.  The
-    parse of the credit cells is written once and reused by every later step.
-    Quarantined members and lines and the load report are written beside the
-    tables.
-    """
+def _parsed_credits(spark: SparkSession, credits: DataFrame, root: str) -> DataFrame:
+    """The parsed credit cells, written once and reused by every later step."""
     def parse(folder):
         parsed = cr.parse_credit_text(cr.valid_lines(credits))
         parsed.write.mode("errorifexists").parquet(f"{folder}/parsed")
 
-    parsed_at = run_stage(spark, root, "parse", parse)
-    parsed_text = spark.read.parquet(f"{parsed_at}/parsed")
-    build = build_from_frames(spark, credits, ratings, metadata, parsed_text=parsed_text)
+    return spark.read.parquet(f"{run_stage(spark, root, 'parse', parse)}/parsed")
+
 
-    def credits_stage(folder):
-        c = build.credits
+def _credits_stage(spark: SparkSession, root: str, load) -> tuple[str, Catalog]:
+    """Write the credits load's tables, and read them back."""
+    def write(folder):
+        c = load()
         write_table(c.catalog.movies, f"{folder}/movies")
         write_table(c.catalog.movie_cast, f"{folder}/movie_cast", ["movie_id"])
         write_table(c.catalog.crew, f"{folder}/crew", ["movie_id"])
         write_table(c.member_rejects, f"{folder}/member_rejects")
         write_table(c.parse_rejects, f"{folder}/parse_rejects")
 
-    credits_at = run_stage(spark, root, "credits", credits_stage)
-    after_credits = Catalog.empty(spark).with_tables(
-        movies=spark.read.parquet(f"{credits_at}/movies"),
-        movie_cast=spark.read.parquet(f"{credits_at}/movie_cast"),
-        crew=spark.read.parquet(f"{credits_at}/crew"))
+    at = run_stage(spark, root, "credits", write)
+    return at, Catalog.empty(spark).with_tables(
+        movies=spark.read.parquet(f"{at}/movies"), movie_cast=spark.read.parquet(f"{at}/movie_cast"),
+        crew=spark.read.parquet(f"{at}/crew"))
+
+
+def build_credits(spark: SparkSession, credits: DataFrame, root: str) -> Catalog:
+    """Write only the credits load under ``root`` (a later full build goes on from there) and return its tables."""
+    parsed = _parsed_credits(spark, credits, root)
+    return _credits_stage(spark, root, lambda: cr.load_credits(credits, Catalog.empty(spark), parsed))[1]
+
+
+def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, metadata: DataFrame,
+                  root: str) -> DataFrame:
+    """Build and write the five tables under ``root``; returns (table_name, row_count).
+
+    Loads run in the order credits, ratings, titles, each all or nothing.
+    Quarantined members and lines and the load report are written beside the
+    tables.
+    """
+    parsed_text = _parsed_credits(spark, credits, root)
+    build = build_from_frames(spark, credits, ratings, metadata, parsed_text=parsed_text)
+    credits_at, after_credits = _credits_stage(spark, root, lambda: build.credits)
 
     def ratings_stage(folder):
         r = load_ratings(ratings, after_credits)

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
-_QUOTED = r'"(?:[^"]|"")*"'
+# Possessive, so that a very long cell needs no stack.
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def _csv_reader(spark: SparkSession, multi_line: bool):
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
             .option("multiLine", multi_line).option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("columnNameOfCorruptRecord", CORRUPT))
+            .option("columnNameOfCorruptRecord", CORRUPT).option("columnPruning", False))
 
 
 def header_names(spark: SparkSession, path: str, multi_line: bool = False) -> list[str]:
@@ -61,12 +61,17 @@ class CsvScan:
     rows: DataFrame
     skipped: DataFrame
 
+    def skipped_count(self) -> int:
+        """Number of over-long lines that the scan left out."""
+        return self.skipped.count()
+
 
 def scan_credits_csv(spark: SparkSession, path: str) -> CsvScan:
     """Tolerant credits scan: id, cast, crew as text; over-long lines skipped (and returned)."""
     df = _scan(spark, path, {}, multi_line=False)
-    ok = df.filter(F.col("_fields") <= 3)
-    skipped = df.filter(F.col("_fields") > 3).select(F.col(CORRUPT).alias("line"))
+    width = len(df.columns) - 2  # the header's fields, without the two helper columns
+    ok = df.filter(F.col("_fields") <= width)
+    skipped = df.filter(F.col("_fields") > width).select(F.col(CORRUPT).alias("line"))
     return CsvScan(ok.select(*[_empty_as_null(c) if c in df.columns else F.lit(None).cast("string").alias(c)
                                for c in ("id", "cast", "crew")]), skipped)
 
@@ -102,5 +107,5 @@ def scan_metadata_csv(spark: SparkSession, path: str) -> DataFrame:
     files = df.groupBy("_file").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     files = files.withColumn("_offset", F.sum("_n").over(Window.orderBy("_file").rowsBetween(
         Window.unboundedPreceding, -1))).fillna(0, ["_offset"])
-    joined = df.join(F.broadcast(files), "_file")
+    joined = df.join(files, "_file")
     return joined.select((F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias("position"), "id", "title")

@@ -1,5 +1,6 @@
 """The written catalogue: laws of one build, and resuming after a stop part-way."""
 
+import os
 import tempfile
 from collections import Counter
 
@@ -74,20 +75,19 @@ def test_restart_after_a_stop_ends_like_one_run(spark, source, monkeypatch):
 
 def test_export_writes_the_six_answers(spark, source):
     import csv as pycsv
-    import glob
 
     from marquee.plans.export import export_query_results, fixed_answers
     root = tempfile.mkdtemp(prefix="marquee-build-")
     store.build_catalog(spark, *inputs(spark, source), root)
     catalog = store.published_catalog(spark, root)
     out = tempfile.mkdtemp(prefix="marquee-export-")
+    export_query_results(spark, catalog.with_tables(crew=catalog.crew.limit(0)), out)
     counts = dict(spark_rows(export_query_results(spark, catalog, out)))
+    assert sorted(f for f in os.listdir(out) if not f.startswith(".")) == sorted(counts)
     answers = fixed_answers(catalog)
     assert set(counts) == set(answers)
     for name, df in answers.items():
-        files = glob.glob(f"{out}/run-*/{name}/part-*.csv")
-        assert len(files) == 1
-        with open(files[0], newline="", encoding="utf-8") as f:
+        with open(f"{out}/{name}", newline="", encoding="utf-8") as f:
             rows = list(pycsv.reader(f))
         assert rows[0] == df.columns
         want = [[("" if v is None else str(v)) for v in r] for r in df.collect()]
