@@ -29,6 +29,8 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
+#: What a page itself marks as its content is never judged by its entropy, as sites also repeat whole articles.
+_CONTENT = re.compile(r"/(?:article|main)(?=[./]|$)")
 _SITE_TAGS = {"head", "nav", "footer", "aside", "form", "dialog", "menu"}
 _SITE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|site-?header|masthead|cookies?|"
@@ -88,7 +90,7 @@ def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             merged: dict[str, list[str]] = {}
             for path, words, site in _blocks(page or ""):
-                if not site:
+                if not site and not _CONTENT.search(path):
                     merged.setdefault(path, []).append(words)
             rows += [(host, path, " ".join(words)[:200] + str(sum(map(len, words)))) for path, words in merged.items()]
         yield pa.record_batch([pa.array([r[k] for r in rows], pa.string()) for k in range(3)], ["host", "path", "content"])
