@@ -60,7 +60,20 @@ def _training_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for part in slices(batch):
             found, borders = _features(part.column("text"))
-            yield pa.record_batch([part.column("label"), pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(found))], ["label", "features"])
+            lists = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(found))
+            yield pa.record_batch([part.column("doc_id"), part.column("label"), lists], ["doc_id", "label", "features"])
+
+
+def _fit_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit on all rows of one task, and return the weights as one value."""
+    features, labels = [], []
+    for batch in batches:
+        lists = batch.column("features")
+        borders, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        features += [values[a:b] for a, b in zip(borders, borders[1:])]
+        labels += batch.column("label").to_pylist()
+    if features:
+        yield pa.record_batch([pa.array([fit(features, np.array(labels)).tobytes()], pa.binary())], ["weights"])
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> np.ndarray:
@@ -73,12 +86,11 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
     share = max_rows / max(1, known.count())
     # The last rows beyond the bound are cut by id hash; the share keeps the sort small.
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < min(1.0, 1.1 * share) * 1_000_000).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("label", "text").mapInArrow(_training_features, "label int, features array<int>").toArrow()
-    lists = rows["features"].combine_chunks()
-    if not len(lists):
-        return np.zeros(BUCKETS, np.float32)
-    borders, values = lists.offsets.to_numpy(), lists.values.to_numpy()
-    return fit([values[a:b] for a, b in zip(borders, borders[1:])], rows["label"].to_numpy())
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", "text")
+    rows = rows.mapInArrow(_training_features, "doc_id long, label int, features array<int>")
+    # The sample is bounded, so one task can learn from it; only the weights reach the driver.
+    found = rows.repartition(1).sortWithinPartitions("doc_id").mapInArrow(_fit_all, "weights binary").first()
+    return np.frombuffer(found[0], np.float32) if found else np.zeros(BUCKETS, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
