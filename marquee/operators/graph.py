@@ -25,6 +25,19 @@ def memberships(*credit_tables: DataFrame) -> DataFrame:
     return rows.filter(F.col("name").isNotNull() & F.col("movie_id").isNotNull()).distinct()
 
 
+def repeat_collaborators(movie_cast: DataFrame, crew: DataFrame) -> DataFrame:
+    """Pairs of names that share two or more movies: person_a, person_b, movies, movie_ids.
+
+    Only names with several movies are paired, which leaves out most members of large casts.
+    """
+    rows = memberships(movie_cast, crew)
+    busy = rows.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name")
+    rows = rows.join(busy, "name")
+    pairs = rows.select("movie_id", F.col("name").alias("person_a")).join(rows.select("movie_id", F.col("name").alias("person_b")), "movie_id")
+    shared = pairs.where("person_a < person_b").groupBy("person_a", "person_b").agg(F.array_sort(F.collect_list("movie_id")).alias("movie_ids"))
+    return shared.where(F.size("movie_ids") > 1).select("person_a", "person_b", F.size("movie_ids").cast("long").alias("movies"), "movie_ids")
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)

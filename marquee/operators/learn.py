@@ -1,71 +1,142 @@
-"""Learning from stored ratings: a rating predictor.
-
-The model is a regularised baseline (global mean plus per-movie and per-user
-offsets, each an aggregate) with Spark ML's alternating least squares fitted to
-what the baseline leaves unexplained.  Everything trains and predicts as
-distributed jobs.  Each rater's most recent (user, movie) pair is held out of
-training and predicted, so comparing with the held-out ratings measures the
-predictor honestly.
+"""Learning from stored ratings: predictions for given pairs, and movies to recommend.
+
+The model is the mean rating, damped offsets per movie and per user, and factors that Spark ML's alternating least
+squares fits to what these leave unexplained. Users and movies without ratings get the offsets and factors of nobody:
+zero. Ids must fit 32 bits, as the factor model asks for.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import work_dir
+
 # Shrinkage of the movie and user offsets toward zero (in pseudo-ratings).
-MOVIE_DAMPING = 200.0
-USER_DAMPING = 100.0
+MOVIE_DAMPING = 2.0
+USER_DAMPING = 2.0
+RANK = 8
+REGULARISATION = 0.05
+# Default start of the ratings to predict: 2016-01-01.
+CUT = 1451606400
+_USERS, _MOVIES = 1024, 4096
+
+
+@dataclass(frozen=True)
+class RatingModel:
+    """The mean rating, and one vector per user and per movie; a prediction is the mean plus their inner product."""
+
+    mean: float
+    users: DataFrame
+    movies: DataFrame
+
+
+def _offsets(rows: DataFrame, key: str, left_over: Column, damping: float) -> DataFrame:
+    return rows.groupBy(key).agg((F.sum(left_over) / (F.count("*") + damping)).alias(f"{key}_offset"))
+
+
+def fit(ratings: DataFrame, max_iter: int = 10, reg: float = REGULARISATION, seed: int = 7) -> RatingModel:
+    """Learn from the non-null ratings; a pair rated several times counts once, with its mean rating."""
+    spark = ratings.sparkSession
+    work_dir(spark)
+    known = ratings.where("rating is not null").groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating")).checkpoint()
+    mean = known.agg(F.avg("rating")).first()[0]
+    if mean is None:
+        nobody = "{} long, {}_vector array<double>"
+        return RatingModel(2.75, *(spark.createDataFrame([], nobody.format(k, k[:-3])) for k in ("user_id", "movie_id")))
+    movies = _offsets(known, "movie_id", F.col("rating") - mean, MOVIE_DAMPING)
+    rest = known.join(movies, "movie_id")
+    users = _offsets(rest, "user_id", F.col("rating") - mean - F.col("movie_id_offset"), USER_DAMPING)
+    rest = rest.join(users, "user_id").withColumn("rest", F.col("rating") - mean - F.col("movie_id_offset") - F.col("user_id_offset"))
+    rest = rest.select("user_id", "movie_id", F.col("rest").cast("float")).checkpoint()
+    blocks = max(10, spark.sparkContext.defaultParallelism)
+    model = ALS(rank=RANK, maxIter=max_iter, regParam=reg, numUserBlocks=blocks, numItemBlocks=blocks, userCol="user_id", itemCol="movie_id", ratingCol="rest", seed=seed).fit(rest)
 
+    def vectors(offsets: DataFrame, key: str, factors: DataFrame, first: list[Column]) -> DataFrame:
+        found = offsets.join(factors.select(F.col("id").cast("long").alias(key), "features"), key, "left")
+        features = F.coalesce(F.transform("features", lambda x: x.cast("double")), F.array_repeat(F.lit(0.0), RANK))
+        return found.select(key, F.concat(F.array(*first), features).alias(f"{key[:-3]}_vector"))
 
-def held_out_pairs(ratings: DataFrame) -> DataFrame:
-    """Per user with at least two rated movies, the pair of their latest rating."""
-    rated = ratings.filter(F.col("rating").isNotNull())
-    per_user = rated.groupBy("user_id").agg(
-        F.max(F.struct("timestamp", "movie_id")).alias("last"),
-        F.count_distinct("movie_id").alias("movies"))
-    return per_user.filter(F.col("movies") >= 2).select("user_id", F.col("last.movie_id").alias("movie_id"))
+    return RatingModel(
+        mean,
+        vectors(users, "user_id", model.userFactors, [F.lit(1.0), F.col("user_id_offset")]).checkpoint(),
+        vectors(movies, "movie_id", model.itemFactors, [F.col("movie_id_offset"), F.lit(1.0)]).checkpoint(),
+    )
 
 
-def fit_offsets(train: DataFrame, mean: float) -> tuple[DataFrame, DataFrame]:
-    """(movie_id, movie_offset) and (user_id, user_offset), damped toward zero."""
-    movie = train.groupBy("movie_id").agg(
-        (F.sum(F.col("rating") - mean) / (F.count(F.lit(1)) + MOVIE_DAMPING)).alias("movie_offset"))
-    with_movie = train.join(movie, "movie_id")
-    user = with_movie.groupBy("user_id").agg(
-        (F.sum(F.col("rating") - mean - F.col("movie_offset")) / (F.count(F.lit(1)) + USER_DAMPING))
-        .alias("user_offset"))
-    return movie, user
+def _with_unknown(frame: DataFrame, model: RatingModel, key: str) -> DataFrame:
+    """Add each user's or movie's vector; an unknown one has no tendency, and no taste."""
+    vectors, column = (model.users, "user_vector") if key == "user_id" else (model.movies, "movie_vector")
+    neutral = [1.0, 0.0] if key == "user_id" else [0.0, 1.0]
+    unknown = F.array(*map(F.lit, neutral + [0.0] * RANK))
+    return frame.join(vectors, key, "left").withColumn(column, F.coalesce(column, unknown))
 
 
-def predict_ratings(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.3,
-                    seed: int = 7) -> DataFrame:
-    """Predicted ratings for each user's held-out movie: user_id, movie_id, rating, prediction.
+def predict_ratings(ratings: DataFrame, cut: int = CUT, pairs: DataFrame | None = None) -> DataFrame:
+    """Predicted rating of each (user, movie) pair, from 0.5 to 5: user_id, movie_id, prediction.
 
-    ``rating`` is the mean of the held-out pair's real ratings, for scoring.
+    Only ratings before cut are learned from. By default the pairs are those first rated at or after cut.
     """
-    rated = ratings.filter(F.col("rating").isNotNull()).select(
-        "user_id", "movie_id", F.col("rating").cast("double").alias("rating"))
-    held = held_out_pairs(ratings)
-    train = rated.join(held, ["user_id", "movie_id"], "left_anti")
-    test = rated.join(held, ["user_id", "movie_id"]).groupBy("user_id", "movie_id").agg(
-        F.avg("rating").alias("rating"))
-    mean = train.agg(F.avg("rating")).first()[0]
-    movie, user = fit_offsets(train, mean)
-
-    def baseline(df):
-        return (df.join(movie, "movie_id", "left").join(user, "user_id", "left")
-                .withColumn("base", F.lit(mean) + F.coalesce("movie_offset", F.lit(0.0))
-                            + F.coalesce("user_offset", F.lit(0.0))))
-
-    residual = baseline(train).select("user_id", "movie_id",
-                                      (F.col("rating") - F.col("base")).cast("float").alias("residual"))
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_id", itemCol="movie_id",
-              ratingCol="residual", coldStartStrategy="nan", seed=seed)
-    model = als.fit(residual)
-    scored = model.transform(baseline(test))
-    correction = F.when(F.isnan("prediction") | F.col("prediction").isNull(), F.lit(0.0)) \
-        .otherwise(F.col("prediction"))
-    return scored.select("user_id", "movie_id", F.col("rating").cast("double").alias("rating"),
-                         (F.col("base") + correction).cast("double").alias("prediction"))
+    known = ratings.where(F.col("timestamp") < cut)
+    keys = ["user_id", "movie_id"]
+    if pairs is None:
+        pairs = ratings.where(F.col("timestamp") >= cut).join(known, keys, "left_anti")
+    model = fit(known)
+    found = _with_unknown(_with_unknown(pairs.select(keys).distinct(), model, "user_id"), model, "movie_id")
+    products = F.zip_with("user_vector", "movie_vector", lambda u, m: u * m)
+    prediction = F.lit(model.mean) + F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
+    return found.select(*keys, F.greatest(F.lit(0.5), F.least(F.lit(5.0), prediction)).alias("prediction"))
+
+
+def recommend_movies(ratings: DataFrame, count: int = 10) -> DataFrame:
+    """The movies each user would like best among those without a row of theirs: user_id, rank, movie_id, prediction.
+
+    Blocks of users meet blocks of movies, and each such pair of blocks returns its best movies per user. So a task's
+    memory does not grow with the number of users or movies.
+    """
+    model = fit(ratings)
+    users = _with_unknown(ratings.groupBy("user_id").agg(F.collect_set("movie_id").alias("rated")), model, "user_id")
+    movies = _with_unknown(ratings.select("movie_id").distinct(), model, "movie_id")
+
+    def pack(key: str, vector: str, size: int):
+        def packed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                for start in range(0, len(frame), size):
+                    part = frame.iloc[start : start + size]
+                    row = {"ids": [part[key].to_numpy().tobytes()], "vectors": [np.stack(part[vector]).tobytes()]}
+                    if "rated" in part:
+                        row |= {"n_rated": [part["rated"].map(len).to_numpy().tobytes()], "rated": [np.concatenate(part["rated"].to_list()).astype(np.int64).tobytes()]}
+                    yield pd.DataFrame(row)
+
+        return packed
+
+    asked = users.mapInPandas(pack("user_id", "user_vector", _USERS), "ids binary, vectors binary, n_rated binary, rated binary")
+    offered = movies.mapInPandas(pack("movie_id", "movie_vector", _MOVIES), "ids binary, vectors binary").toDF("movie_ids", "movie_vectors")
+    mean = model.mean
+
+    def best(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for row in frame.itertuples():
+                user_ids, movie_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.movie_ids, np.int64)
+                order = np.argsort(movie_ids)
+                movie_ids = movie_ids[order]
+                scores = mean + np.frombuffer(row.vectors).reshape(len(user_ids), -1) @ np.frombuffer(row.movie_vectors).reshape(len(movie_ids), -1)[order].T
+                rated = np.frombuffer(row.rated, np.int64)
+                at = np.minimum(np.searchsorted(movie_ids, rated), len(movie_ids) - 1)
+                here = movie_ids[at] == rated
+                scores[np.repeat(np.arange(len(user_ids)), np.frombuffer(row.n_rated, np.int64))[here], at[here]] = -np.inf
+                # Equal predictions keep the order of the ids.
+                top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+                found = np.take_along_axis(scores, top, axis=1)
+                open_ones = np.isfinite(found)
+                yield pd.DataFrame({"user_id": np.broadcast_to(user_ids[:, None], top.shape)[open_ones], "movie_id": movie_ids[top][open_ones], "prediction": found[open_ones]})
+
+    found = asked.crossJoin(offered).mapInPandas(best, "user_id long, movie_id long, prediction double")
+    order = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("user_id", "rank", "movie_id", "prediction")

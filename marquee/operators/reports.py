@@ -65,6 +65,20 @@ def movie_profile(catalog: Catalog) -> DataFrame:
         exact_mean(F.col("rating_sum"), F.col("num_ratings")).alias("avg_rating"))
 
 
+def person_rating_summary(catalog: Catalog) -> DataFrame:
+    """Per name and role (actor or director): distinct movies, their non-null ratings and the exact mean of these.
+
+    Ratings are summed per movie first, so a much rated movie costs one row per person and not one per rating.
+    """
+    actors = catalog.movie_cast.select("name", F.lit("actor").alias("role"), "movie_id")
+    directors = catalog.crew.where(F.col("job") == DIRECTOR).select("name", F.lit("director").alias("role"), "movie_id")
+    people = actors.unionByName(directors).where("name is not null").distinct()
+    rated = people.join(rating_totals_by_movie(catalog.ratings), "movie_id", "left")
+    totals = rated.groupBy("name", "role").agg(F.count(F.lit(1)).alias("movies"), F.coalesce(F.sum("num_ratings"), F.lit(0)).alias("num_ratings"),
+                                               F.sum("rating_sum").alias("s"))
+    return totals.select("name", "role", "movies", "num_ratings", exact_mean(F.col("s"), F.col("num_ratings")).alias("avg_rating"))
+
+
 def crew_job_counts(crew: DataFrame) -> DataFrame:
     """Per (department, job): credits, distinct people and distinct movies."""
     return crew.groupBy("department", "job").agg(

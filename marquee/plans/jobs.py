@@ -25,6 +25,7 @@ from marquee.operators import reports as rp
 from marquee.operators import sketches as sk
 from marquee.operators import titles as ti
 from marquee.plans import changes as pc
+from marquee.plans import deliveries as dl
 from marquee.plans import export as ex
 from marquee.plans import store as st
 from marquee.session import work_dir
@@ -405,8 +406,30 @@ def actor_separation(spark: SparkSession, source_dir: str, actor_name: str = DEF
     return gr.actor_separation(credits_catalog(spark, source_dir).movie_cast, actor_name)
 
 
-def predict_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ml.predict_ratings(written_catalog(spark, source_dir).ratings)
+def predict_ratings(spark: SparkSession, source_dir: str, cut: int = ml.CUT, pairs: DataFrame | None = None) -> DataFrame:
+    """Predicted ratings of the viewer panel for movies that its members had not rated by then."""
+    return ml.predict_ratings(tables.read_panel(spark, source_dir), cut, pairs)
+
+
+def recommend_movies(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
+    """The movies that each panel member would like best among those not rated yet."""
+    return ml.recommend_movies(tables.read_panel(spark, source_dir), count)
+
+
+def person_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rp.person_rating_summary(written_catalog(spark, source_dir))
+
+
+def repeat_collaborators(spark: SparkSession, source_dir: str) -> DataFrame:
+    c = credits_catalog(spark, source_dir)
+    return gr.repeat_collaborators(c.movie_cast, c.crew)
+
+
+def publish_catalog_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users and their ratings after both change logs, read from the version of the catalogue that holds them."""
+    written_catalog(spark, source_dir)
+    return dl.user_ratings(dl.publish_changes(spark, catalog_root(spark, source_dir), tables.read_email_changes(spark, source_dir),
+                                              tables.read_rating_changes(spark, source_dir)))
 
 
 # Streams over the delivered files (each run processes what has landed, then stops).

@@ -163,8 +163,7 @@ def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, m
     def publish(folder):
         # The catalogue is a manifest naming each table's stage folder: nothing
         # is copied, so publishing costs the same at any size.
-        spark.createDataFrame(sorted(locations.items()), MANIFEST).coalesce(1) \
-            .write.mode("errorifexists").json(f"{folder}/manifest")
+        write_manifest(spark, folder, locations)
 
     run_stage(spark, root, "published", publish)
     written = published_catalog(spark, root)
@@ -178,13 +177,35 @@ def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, m
 MANIFEST = "table string, path string"
 
 
+def write_manifest(spark: SparkSession, folder: str, locations: dict[str, str]) -> None:
+    """Name the folder of each table."""
+    spark.createDataFrame(sorted(locations.items()), MANIFEST).coalesce(1) \
+        .write.mode("errorifexists").json(f"{folder}/manifest")
+
+
+def read_manifest(spark: SparkSession, folder: str) -> dict[str, str]:
+    return {r["table"]: r["path"] for r in spark.read.schema(MANIFEST).json(f"{folder}/manifest").collect()}
+
+
+def read_manifest_tables(spark: SparkSession, folder: str) -> Catalog:
+    paths = read_manifest(spark, folder)
+    return Catalog(**{name: spark.read.schema(schemas.TABLES[name]).parquet(paths[name]) for name in TABLE_NAMES})
+
+
+def published_locations(spark: SparkSession, root: str) -> dict[str, str]:
+    """The folder of each table that a finished :func:`build_catalog` published under ``root``."""
+    at = committed_attempt(spark, root, "published")
+    if at is None:
+        raise FileNotFoundError(f"no finished catalogue under {root}")
+    return read_manifest(spark, at)
+
+
 def published_catalog(spark: SparkSession, root: str) -> Catalog:
     """The catalogue a finished :func:`build_catalog` published under ``root``."""
     at = committed_attempt(spark, root, "published")
     if at is None:
         raise FileNotFoundError(f"no finished catalogue under {root}")
-    paths = {r["table"]: r["path"] for r in spark.read.schema(MANIFEST).json(f"{at}/manifest").collect()}
-    return Catalog(**{name: spark.read.schema(schemas.TABLES[name]).parquet(paths[name]) for name in TABLE_NAMES})
+    return read_manifest_tables(spark, at)
 
 
 def published_report(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = ("movie_credits", "movie_ratings", "movie_metadata", "email_changes", "rating_changes")
 
@@ -30,3 +31,9 @@ def read_email_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_rating_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "rating_changes")
+
+
+def read_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The viewer panel's ratings, under the catalogue's column names."""
+    return read_input(spark, source_dir, "panel_ratings").select(
+        F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating", "timestamp")

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from marquee.operators import learn
 from marquee.plans import jobs
 from tests.brute import stored_rating
 
@@ -71,14 +72,28 @@ def test_most_active_users_estimate(spark, folder):
             assert u in got
 
 
-def test_predictions_stay_close_to_the_training_mean(spark, data_root):
-    """Held-out accuracy: the invented ratings carry little user or movie signal, so the
-    predictor must at least match predicting the overall mean, within a small margin."""
+def test_predictions_beat_the_mean_rating(spark, data_root):
+    """On movies that members rated only later; the error must be at most 0.8 times that of the mean known rating."""
     folder = f"{data_root}/sf0.01"
-    pred = jobs.predict_ratings(spark, folder).collect()
-    assert len(pred) > 100 and all(p.prediction == p.prediction for p in pred)
-    values = [float(v) for r in raw(folder) if (v := stored_rating(r["rating"])) is not None]
+    rows = pq.read_table(f"{folder}/panel_ratings.parquet").to_pylist()
+    early = [r for r in rows if r["timestamp"] < learn.CUT]
+    known = {(r["userId"], r["movieId"]) for r in early}
+    values = [r["rating"] for r in early if r["rating"] is not None]
     mean = sum(values) / len(values)
-    model = (sum((p.prediction - p.rating) ** 2 for p in pred) / len(pred)) ** 0.5
-    baseline = (sum((mean - p.rating) ** 2 for p in pred) / len(pred)) ** 0.5
-    assert model <= baseline * 1.02
+    found = {(p.user_id, p.movie_id): p.prediction for p in jobs.predict_ratings(spark, folder).collect()}
+    later = [r for r in rows if r["timestamp"] >= learn.CUT and (r["userId"], r["movieId"]) not in known]
+    assert set(found) == {(r["userId"], r["movieId"]) for r in later}
+    assert all(0.5 <= p <= 5 for p in found.values())
+    scored = [(r["rating"], found[r["userId"], r["movieId"]]) for r in later if r["rating"] is not None]
+    assert sum((r - p) ** 2 for r, p in scored) <= 0.8**2 * sum((r - mean) ** 2 for r, _ in scored)
+
+
+def test_recommendations_leave_out_movies_with_a_row(spark):
+    """Made-up ratings: user 3 has only a null rating, and user 1 has one open movie left."""
+    rows = [(1, 1, 5.0, 1), (1, 2, 4.0, 1), (2, 1, 1.0, 1), (2, 3, 2.0, 1), (3, 2, None, 1)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, timestamp long")
+    found = learn.recommend_movies(ratings, count=2).orderBy("user_id", "rank").collect()
+    assert [(r.user_id, r["rank"]) for r in found] == [(1, 1), (2, 1), (3, 1), (3, 2)]
+    assert [r.movie_id for r in found[:2]] == [3, 2] and {r.movie_id for r in found[2:]} == {1, 3}
+    assert found[2].prediction >= found[3].prediction
+    assert learn.recommend_movies(ratings.where("rating is null")).count() == 0
