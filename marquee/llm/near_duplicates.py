@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.checkpoints import save
@@ -25,6 +25,8 @@ MISS_PROBABILITY = 1e-5
 SMALL_BUCKET = 16
 _CENTRES = 4
 _BATCH = 24
+#: Signature values are kept to their low byte: equal values stay equal, and few others become so.
+_VALUE = np.uint8
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -61,12 +63,12 @@ def _sign(size: int):
             for part in slices(batch):
                 values, borders = shingle_sets(part.column("text"), size)
                 full = np.flatnonzero(np.diff(borders))
-                signature = np.zeros((part.num_rows, BANDS * ROWS), np.uint32)
+                signature = np.zeros((part.num_rows, BANDS * ROWS), _VALUE)
                 key = np.zeros((2, part.num_rows), np.uint64)
                 if len(full):
                     at, mixed = borders[full], mix(values)
                     for k, factor in enumerate(_FACTORS):
-                        signature[full, k] = np.minimum.reduceat((mixed * factor) >> np.uint64(32), at)
+                        signature[full, k] = (np.minimum.reduceat((mixed * factor) >> np.uint64(32), at) & np.uint64(255)).astype(_VALUE)
                     key[0, full], key[1, full] = np.add.reduceat(mixed, at), np.add.reduceat(mix(mixed), at)  # equal sets only
                 yield pa.record_batch(
                     [part.column("doc_id"), pa.array(np.diff(borders)), *(pa.array(x.view(np.int64)) for x in key), pa.array([x.tobytes() for x in signature], pa.binary())],
@@ -78,7 +80,7 @@ def _sign(size: int):
 
 def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(-1, BANDS, ROWS).astype(np.uint64)
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), _VALUE).reshape(-1, BANDS, ROWS).astype(np.uint64)
         bands = np.zeros(values.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(ROWS):
             bands = mix(bands ^ values[:, :, k])
@@ -108,7 +110,7 @@ def _still_possible(similarity: float):
 
     def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for c in ("sign_a", "sign_b"))
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), _VALUE).reshape(-1, BANDS * ROWS) for c in ("sign_a", "sign_b"))
             live, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             for n, least in bounds.items():
                 matches[live] += (left[live, n - _BATCH : n] == right[live, n - _BATCH : n]).sum(axis=1)
@@ -145,13 +147,17 @@ def _sets(size: int):
     return sets
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(needed, "node")
+def _shingle_sets(nodes: DataFrame, docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """Whole shingle sets of the given classes: node, shingles."""
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(nodes.select("node").distinct(), "node")
     sets = texts.mapInArrow(_sets(size), "node long, key_a long, shingles array<long>")
     # An id may come with several texts; only the one that stands for the class counts.
-    sets = sets.join(classes.select("node", "key_a"), ["node", "key_a"], "left_semi").dropDuplicates(["node", "key_a"])
+    return sets.join(classes.select("node", "key_a"), ["node", "key_a"], "left_semi").dropDuplicates(["node", "key_a"]).drop("key_a")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+    sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, classes, size)
 
     def side(c: str) -> DataFrame:
         return sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}"))
@@ -180,14 +186,40 @@ def _labelled(frame: DataFrame, column: str, components: DataFrame, label: str)
     return found.withColumn(label, F.coalesce(label, column))
 
 
-def _unjoined(bands: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs in large buckets that no link has joined yet: members outside the main component against the others."""
-    labelled = _labelled(bands, "node", components, "label")
-    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("n"))
-    buckets = sizes.groupBy("band").agg(F.sum("n").alias("members"), F.count("*").alias("labels"), F.max_by("label", "n").alias("main"))
-    open_ones = labelled.join(buckets.where((F.col("members") > SMALL_BUCKET) & (F.col("labels") > 1)).select("band", "main"), "band")
-    outside = open_ones.where("label != main").select("band", F.col("node").alias("a"), F.col("label").alias("label_a"))
-    return _ordered(outside.join(open_ones.select("band", F.col("node").alias("b"), "label"), "band").where("label_a != label"))
+def _unjoined(bands: DataFrame, components: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs in large buckets that no link has joined yet and that can still be similar enough.
+
+    Members of a bucket are measured against one central text instead of each other. Two sets can only share what both
+    share with the centre, and what they share outside it. So a pair of similar sets either has a common shingle
+    outside the centre, or its second set is small enough for the part of the centre that the first one holds. Both
+    are looked up by key, and all other pairs are ruled out without being formed.
+    """
+    labelled = _labelled(bands, "node", components, "label").join(classes.select("node", "copies"), "node")
+    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("n"), F.max(F.struct("copies", "node")).alias("top"))
+    buckets = sizes.groupBy("band").agg(F.sum("n").alias("members"), F.count("*").alias("labels"), F.max(F.struct("n", "label")).alias("main"), F.max("top").alias("top"))
+    buckets = buckets.where((F.col("members") > SMALL_BUCKET) & (F.col("labels") > 1))
+    members = labelled.join(buckets.select("band", "main", F.col("top.node").alias("centre")), "band")
+    members = save(members.groupBy("centre", "node", "label").agg(F.max(F.col("label") != F.col("main.label")).alias("outside")))
+    sets = save(_shingle_sets(members.select("node").unionByName(members.select(F.col("centre").alias("node"))), docs, classes, size))
+    measured = members.join(sets, "node").join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("central")), "centre")
+    own = F.array_except("shingles", "central")
+    measured = save(measured.select("centre", "node", "label", "outside", F.size("shingles").alias("n"), own.alias("own")).withColumn("held", F.col("n") - F.size("own")))
+
+    def side(c: str, *more: Column) -> DataFrame:
+        return measured.select("centre", F.col("node").alias(c), F.col("label").alias(f"label_{c}"), F.col("n").alias(f"n_{c}"), F.col("held").alias(f"held_{c}"), "outside", *more)
+
+    # Similar sets share at least this part of the sum of their sizes.
+    part = percent / (100 + percent)
+    least = part * (F.col("n_a") + F.col("n_b")) - 1e-6
+    held = F.least("held_a", "held_b")
+    left = side("a", F.explode("own").alias("shingle")).where("outside").drop("outside")
+    right = side("b", F.explode("own").alias("shingle")).drop("outside")
+    shared = left.join(right, ["centre", "shingle"]).where("label_a != label_b").groupBy("centre", "a", "b", "n_a", "n_b", "held_a", "held_b").count()
+    shared = shared.where(held + F.col("count") >= least)
+    smallest, largest = F.ceil(F.col("n_a") * percent / 100 - 1e-6), F.floor(F.col("held_a") / part - F.col("n_a") + 1e-6)
+    left = side("a").where("outside").drop("outside").where(smallest <= largest).withColumn("n_b", F.explode(F.sequence(smallest, largest)))
+    fitting = left.join(side("b").drop("outside"), ["centre", "n_b"]).where((F.col("label_a") != F.col("label_b")) & (held >= least))
+    return _ordered(shared.select("a", "b").unionByName(fitting.select("a", "b")))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -201,7 +233,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     schema = "doc_id long, n_shingles long, key_a long, key_b long, signature binary"
     signed = save(docs.select("doc_id", "text").mapInArrow(_sign(shingle_words), schema))
     filled = signed.where("n_shingles > 0")
-    classes = save(filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")))
+    classes = save(filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.count("*").alias("copies")))
     bands = save(classes.select("node", "signature").mapInArrow(_bands, "node long, band long"))
     pairs = save(_survivors(_candidates(bands), classes, similarity))
 
@@ -213,7 +245,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     open_pairs = save(open_pairs.select("a", "b").join(best, ["a", "b"], "left_anti"))
     links = save(links.unionByName(_verified(open_pairs, docs, classes, shingle_words, percent)))
     joined = connected_components(links)
-    rest = _unjoined(bands, joined).join(pairs, ["a", "b"], "left_anti")
+    rest = _unjoined(bands, joined, docs, classes, shingle_words, percent).join(pairs, ["a", "b"], "left_anti")
     rest = save(_survivors(rest, classes, similarity))
     if not rest.isEmpty():
         links = save(links.unionByName(_verified(rest, docs, classes, shingle_words, percent)))

@@ -177,3 +177,25 @@ def test_empty_tables(docs, spark):
     assert near_duplicates.near_duplicates(none).count() == 0
     assert credentials.find_credentials(none).count() == 0
     assert language.learn(none.withColumn("lang", F.lit("x"))).languages == []
+
+
+def test_large_group_of_near_copies_is_linked_like_by_brute_force(spark):
+    """Invented words: copies of one text with some words replaced or the end cut off, many of them just too different."""
+    draw = random.Random(5)
+    source = [f"w{k}" for k in range(100)]
+    texts = []
+    for k in range(150):
+        words = source[: draw.choice((100, 100, 92, 84))]
+        for at in draw.sample(range(len(words)), draw.choice((0, 1, 3, 5, 6))):
+            words[at] = f"x{draw.randrange(40)}"
+        texts.append(words)
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in texts]
+    smallest = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and smallest[a] != smallest[b]:
+                low, high = sorted((smallest[a], smallest[b]))
+                smallest = [low if s == high else s for s in smallest]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, percent=85, shingle_words=3)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(smallest))
