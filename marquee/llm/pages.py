@@ -6,6 +6,7 @@ has a low entropy and belongs to the site, not to the page; so do elements whose
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterable, Iterator
@@ -84,7 +85,7 @@ def _host() -> Column:
 
 
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and path that is not marked already: host, path and all its text."""
+    """One row per page and path that is not marked already: host, path and a digest of all its text."""
     for batch in batches:
         rows: list[tuple[str, str, str]] = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
@@ -92,7 +93,7 @@ def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for path, words, site in _blocks(page or ""):
                 if not site and not _CONTENT.search(path):
                     merged.setdefault(path, []).append(words)
-            rows += [(host, path, " ".join(words)[:200] + str(sum(map(len, words)))) for path, words in merged.items()]
+            rows += [(host, path, hashlib.md5(" ".join(words).encode("utf-8", "replace")).hexdigest()) for path, words in merged.items()]
         yield pa.record_batch([pa.array([r[k] for r in rows], pa.string()) for k in range(3)], ["host", "path", "content"])
 
 
