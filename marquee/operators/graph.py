@@ -57,8 +57,10 @@ def people_components(movie_cast: DataFrame, crew: DataFrame) -> DataFrame:
     labels = _checkpoint(m.select("name").distinct().withColumn("label", F.col("name")))
     while True:
         movie_label = m.join(labels, "name").groupBy("movie_id").agg(F.min("label").alias("label"))
-        spread = m.join(movie_label, "movie_id").groupBy("name").agg(F.min("label").alias("label"))
-        hop = spread.select(F.col("name").alias("label"), F.col("label").alias("label_of_label"))
+        spread = _checkpoint(m.join(movie_label, "movie_id").groupBy("name").agg(F.min("label").alias("label")))
+        # Only names in use as labels are looked up: the more names share one, the fewer there are.
+        hop = spread.select(F.col("name").alias("label"), F.col("label").alias("label_of_label")) \
+            .join(spread.select("label").distinct(), "label")
         new_labels = spread.join(hop, "label", "left").select(
             "name", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"))
         new_labels = _checkpoint(new_labels)

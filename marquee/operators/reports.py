@@ -157,11 +157,14 @@ def placeholder_titles(catalog: Catalog) -> DataFrame:
 
 
 def duplicate_ratings(ratings: DataFrame) -> DataFrame:
-    """Pairs rated more than once: occurrences, distinct whole rows, distinct non-null ratings."""
+    """Pairs rated more than once: occurrences, distinct whole rows, distinct non-null ratings.
+
+    A rating has few possible values, so a pair's set of them stays small.
+    """
     rows = ratings.groupBy("user_id", "movie_id", "rating", "timestamp").agg(F.count(F.lit(1)).alias("n"))
     return rows.groupBy("user_id", "movie_id").agg(
         F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_distinct("rating").alias("distinct_ratings")).filter(F.col("occurrences") > 1)
+        F.size(F.collect_set("rating")).cast("long").alias("distinct_ratings")).filter(F.col("occurrences") > 1)
 
 
 def yearly_rating_activity(ratings: DataFrame) -> DataFrame:
@@ -172,13 +175,14 @@ def yearly_rating_activity(ratings: DataFrame) -> DataFrame:
     """
     # Days since the epoch give a UTC date whatever the session time zone is.
     dated = ratings.withColumn("year", F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))))
-    totals = dated.groupBy("year").agg(F.count(F.lit(1)).alias("num_rows"), F.count("rating").alias("num_ratings"),
-                                       F.sum(rating_tenths(F.col("rating"))).alias("s"))
-    raters = dated.groupBy("year", "user_id").agg(F.lit(1).alias("one")).groupBy("year").agg(
-        F.count(F.lit(1)).alias("raters"))
+    per_user = dated.groupBy("year", "user_id").agg(
+        F.count(F.lit(1)).alias("num_rows"), F.count("rating").alias("num_ratings"),
+        F.sum(rating_tenths(F.col("rating"))).alias("s"))
+    totals = per_user.groupBy("year").agg(F.sum("num_rows").alias("num_rows"), F.sum("num_ratings").alias("num_ratings"),
+                                          F.sum("s").alias("s"), F.count(F.lit(1)).alias("raters"))
     movies = dated.groupBy("year", "movie_id").agg(F.lit(1).alias("one")).groupBy("year").agg(
         F.count(F.lit(1)).alias("movies"))
-    return totals.join(raters, "year").join(movies, "year").select(
+    return totals.join(movies, "year").select(
         "year", "num_rows", "num_ratings", "raters", "movies", exact_mean(F.col("s"), F.col("num_ratings")).alias("avg_rating"))
 
 # Reference SQL (DuckDB, over the delivered tables) for the tests of these reports.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.catalog import TABLE_NAMES, Catalog
 from marquee.operators import credits as cr
-from marquee.operators.ratings import load_ratings
+from marquee.operators import ratings as ra
 from marquee.operators.titles import TitleTooLongError, refresh_titles
 from marquee.plans.build import build_from_frames
 from marquee.plans.report import load_report
@@ -124,12 +124,15 @@ def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, m
     credits_at, after_credits = _credits_stage(spark, root, lambda: build.credits)
 
     def ratings_stage(folder):
-        r = load_ratings(ratings, after_credits)
-        # The ratings are written first: the guard on the raw rows fails this
-        # write on an unloadable row before any other table of the stage exists.
-        write_table(r.catalog.ratings, f"{folder}/ratings", ["user_id", "movie_id"])
-        write_table(r.catalog.movies, f"{folder}/movies")
-        write_table(r.catalog.users, f"{folder}/users", ["id"])
+        # The delivered rows are read once. The guard fails this write on an
+        # unloadable row before any other table of the stage exists.
+        write_table(ra.as_catalog_ratings(ra.guard_ratings(ratings)), f"{folder}/ratings", ["user_id", "movie_id"])
+        # Movies and users need only the two id columns of the written table.
+        ids = spark.read.parquet(f"{folder}/ratings").select(
+            F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"))
+        missing = ra.find_missing_movies(ids, after_credits.movies)
+        write_table(ra.backfill_missing_movies(after_credits.movies, missing), f"{folder}/movies")
+        write_table(ra.insert_new_users(after_credits.users, ra.derive_users(ids)), f"{folder}/users", ["id"])
 
     ratings_at = run_stage(spark, root, "ratings", ratings_stage)
     after_ratings = after_credits.with_tables(
