@@ -28,6 +28,8 @@ _RECORD = np.dtype([("trigger", "<u4"), ("phrase", "<u8"), ("doc", "<i8"), ("sta
 _STEPS = ("doc", "start")
 #: Single windows are compared in so many rounds, by their hashes, so that only a share of them is on disk at a time.
 _SHARES = 2
+#: Text behind the records that one bucket gathers. More text means more buckets, not larger ones.
+_BUCKET_BYTES = 8_000_000
 #: What is known of a record: nothing yet; a repeat; to be compared window by window; the same, but known elsewhere.
 _OPEN, _REPEAT, _COMPARE, _COPY = range(4)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -209,8 +211,8 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
 
     docs has doc (long, never null) and text. Each document has at most one row in the result.
     """
-    spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + size // _BUCKET_BYTES
 
     def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
