@@ -1,7 +1,8 @@
 """Main text of web pages, found with a style tree of each site.
 
-The pages of a host are merged into one tree of element paths. A path whose content hardly differs from page to page
-has a low entropy and belongs to the site, not to the page; so do elements whose tag or class names say so.
+The pages of a host are merged into one tree of element paths. Where the content of a path hardly differs from page to
+page, its entropy is low, and what the pages repeat there belongs to the site; so do elements whose tag or class names
+say so.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 
 from marquee.llm.checkpoints import save
 
-#: Pages that a path must occur on before its entropy counts, and the entropy (0 to 1) below which it is dropped.
+#: Pages that a path must occur on before its entropy counts, and the entropy (0 to 1) below which its repeats are dropped.
 LEAST_PAGES = 10
 LEAST_ENTROPY = 0.2
-BROADCAST_PATHS = 200_000
+BROADCAST_CONTENTS = 200_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|button|title)\b.*?(?:</\1\s*>|\Z)"
@@ -84,29 +85,46 @@ def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
 
 
+def _digest(*parts: str) -> int:
+    """A 64-bit key of some texts."""
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _merged(page: str) -> dict[str, str]:
+    """All text of each path that is not marked already."""
+    merged: dict[str, list[str]] = {}
+    for path, words, site in _blocks(page):
+        if not site:
+            merged.setdefault(path, []).append(words)
+    return {path: " ".join(words) for path, words in merged.items()}
+
+
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and path that is not marked already: host, path and a digest of all its text."""
+    """One row per page and path that is not marked already: host, and keys of the path, its text there and the page."""
     for batch in batches:
-        rows: list[tuple[str, str, str]] = []
+        rows: list[tuple[str, int, int, int]] = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            merged: dict[str, list[str]] = {}
-            for path, words, site in _blocks(page or ""):
-                if not site and not _CONTENT.search(path):
-                    merged.setdefault(path, []).append(words)
-            rows += [(host, path, hashlib.md5(" ".join(words).encode("utf-8", "replace")).hexdigest()) for path, words in merged.items()]
-        yield pa.record_batch([pa.array([r[k] for r in rows], pa.string()) for k in range(3)], ["host", "path", "content"])
+            merged = _merged(page or "")
+            whole = _digest(*merged, *merged.values())
+            rows += [(host, _digest(path), _digest(path, words), whole) for path, words in merged.items() if not _CONTENT.search(path)]
+        columns = [pa.array([r[k] for r in rows], pa.int64() if k else pa.string()) for k in range(4)]
+        yield pa.record_batch(columns, ["host", "path", "content", "page"])
 
 
-def site_paths(pages: DataFrame) -> DataFrame:
-    """Paths whose content is nearly the same on all pages of a host: host, path.
+def site_contents(pages: DataFrame) -> DataFrame:
+    """Contents that a host repeats in a path where its pages hardly differ: host, content.
 
     The entropy of a path's contents is divided by the logarithm of its pages: 0 if all are equal, 1 if all differ.
+    Pages with the same text count once, so copies of an article do not make it a part of the site. What only few
+    pages have in such a path is their own.
     """
-    found = pages.select(_host().alias("host"), "html").mapInArrow(_contents, "host string, path string, content string")
-    counts = found.groupBy("host", "path", F.xxhash64("content").alias("content")).agg(F.count("*").alias("n"))
+    found = pages.select(_host().alias("host"), "html").mapInArrow(_contents, "host string, path long, content long, page long")
+    counts = save(found.distinct().groupBy("host", "path", "content").agg(F.count("*").alias("n")))
     totals = counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("inner"))
     entropy = (F.log("pages") - F.col("inner") / F.col("pages")) / F.log("pages")
-    return totals.where((F.col("pages") >= LEAST_PAGES) & (entropy < LEAST_ENTROPY)).select("host", "path")
+    low = totals.where((F.col("pages") >= LEAST_PAGES) & (entropy < LEAST_ENTROPY)).select("host", "path", "pages")
+    repeated = counts.where("n > 1").join(low, ["host", "path"])
+    return repeated.where(1 - F.log("n") / F.log("pages") < LEAST_ENTROPY).select("host", "content")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -115,17 +133,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks keep their page order and are joined by one space; white space within a block becomes one space. A null or
     empty page has an empty text. Pages without a valid url share one site. Other columns are not looked at.
     """
-    low = save(site_paths(pages))
-    by_host = low.groupBy("host").agg(F.collect_set("path").alias("site_paths"))
+    low = save(site_contents(pages))
+    by_host = low.groupBy("host").agg(F.collect_set("content").alias("site_contents"))
     rows = pages.select("page_id", "url", "html", _host().alias("host"))
-    rows = rows.join(F.broadcast(by_host) if low.count() <= BROADCAST_PATHS else by_host, "host", "left")
+    rows = rows.join(F.broadcast(by_host) if low.count() <= BROADCAST_CONTENTS else by_host, "host", "left")
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, dropped in zip(batch.column("html").to_pylist(), batch.column("site_paths").to_pylist()):
+            for page, dropped in zip(batch.column("html").to_pylist(), batch.column("site_contents").to_pylist()):
                 dropped = set(dropped or ())
-                texts.append(" ".join(words for path, words, site in _blocks(page or "") if not site and path not in dropped))
+                paths = {path for path, words in _merged(page or "").items() if _digest(path, words) in dropped} if dropped else ()
+                texts.append(" ".join(words for path, words, site in _blocks(page or "") if not site and path not in paths))
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    return rows.select("page_id", "url", "html", "site_paths").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    return rows.select("page_id", "url", "html", "site_contents").mapInArrow(extract, "page_id long, url string, text string, n_chars long")

@@ -171,6 +171,24 @@ def test_page_text(spark):
     assert found == {k: f"A & b One two three n {k}" for k in range(30)} | {30: "", 31: ""}
 
 
+def extracted(spark, htmls):
+    """Texts of invented pages of one host."""
+    rows = [(k, f"http://a.example/{k}", page) for k, page in enumerate(htmls)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_pages_keep_their_text_where_a_site_repeats_an_article(spark):
+    texts = ["Copy of one article"] * 85 + [f"Own text {k}" for k in range(15)]
+    assert extracted(spark, [f"<body><div>{t}</div></body>" for t in texts]) == texts
+    assert extracted(spark, ["<body><div>Copy</div></body>"] * 12) == ["Copy"] * 12
+
+
+def test_only_repeated_contents_of_a_path_are_dropped(spark):
+    htmls = [f"<body><div class=x>{'Same notice' if k else 'Own words'}</div><p>Text {k}</p></body>" for k in range(60)]
+    assert extracted(spark, htmls) == ["Own words Text 0"] + [f"Text {k}" for k in range(1, 60)]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert passages.remove_repeated_bytes(none).count() == 0
