@@ -11,6 +11,7 @@ import hashlib
 import html
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,25 +34,51 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn",
 _VOID = {"area", "base", "br", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
 #: What a page itself marks as its content is never judged by its entropy, as sites also repeat whole articles.
 _CONTENT = re.compile(r"/(?:article|main)(?=[./]|$)")
-_SITE_TAGS = {"head", "nav", "footer", "aside", "form", "dialog", "menu"}
+_CONTENT_TAGS = {"article", "main"}
+_SITE_TAGS = {"head", "nav", "footer", "aside", "dialog", "menu"}
+#: Tags that, like a class word, can also stand around the whole page.
+_WEAK_SITE_TAGS = {"form", "header"}
+#: Class names such as has-sidebar or comments-open tell the state of an element and not what it is.
+_STATES = re.compile(r"(?<![^\s])(?:(?:has|no|with|without|show|hide|sticky)-[^\s]+|[^\s]+-(?:open|closed|enabled|disabled))(?![^\s])", re.I)
 _SITE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav|navbar|navigation|breadcrumbs?|footer|site-?header|masthead|cookies?|"
     r"consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus|contentinfo|complementary)(?=$|[\s_-])",
     re.I,
 )
+_OPEN, _WEAK, _SITE = range(3)
 
 
-def _blocks(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Path, text and own mark of each block of text, in page order; the mark says that the block belongs to the site."""
-    stack: list[tuple[str, str, bool]] = []  # tag, path, site
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    path: str
+    parent: int
+    #: Whether its tag or names say that it belongs to the site: no, perhaps, or surely.
+    mark: int
+    chars: int = 0
+
+
+def _mark(tag: str, names: str, path: str) -> int:
+    if tag in _SITE_TAGS:
+        return _SITE
+    # An article may have a header of its own, with its title. Its class names often are the topics it is filed under.
+    if tag in _WEAK_SITE_TAGS and not (tag == "header" and "/article" in path):
+        return _WEAK
+    return _WEAK if names and tag not in _CONTENT_TAGS and _SITE_WORDS.search(_STATES.sub(" ", names)) else _OPEN
+
+
+def _parse(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
+    """The elements of a page, parents first, and its blocks of text in page order, each with its element's place."""
+    elements, blocks = [_Element("", "", 0, _OPEN)], []
+    stack = [0]
     text: list[str] = []
-    here = ("", "", False)
 
-    def flush() -> Iterator[tuple[str, str, bool]]:
+    def flush() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if words:
-            yield here[1], words, here[2]
+            blocks.append((stack[-1], words))
+            elements[stack[-1]].chars += len(words)
 
     for token in _TOKEN.finditer(page):
         raw, closes, tag, attributes, chars = token.groups()
@@ -62,22 +89,51 @@ def _blocks(page: str) -> Iterator[tuple[str, str, bool]]:
         elif tag == "br":
             text.append(" ")
         else:
-            yield from flush()
+            flush()
             if closes:
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k][0] == tag:
+                for k in range(len(stack) - 1, 0, -1):
+                    if elements[stack[k]].tag == tag:
                         del stack[k:]
                         break
             elif tag not in _VOID:
-                if stack and stack[-1][0] in ("p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and (tag == stack[-1][0] or stack[-1][0][0] in "ph"):
+                last = elements[stack[-1]].tag
+                if last in ("p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and (tag == last or last[0] in "ph"):
                     stack.pop()
                 names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)) if attributes else ""
-                path, site = (stack[-1][1], stack[-1][2]) if stack else ("", False)
-                # An article may have a header of its own, with its title.
-                site = site or tag in _SITE_TAGS or (tag == "header" and "/article" not in path) or bool(names and _SITE_WORDS.search(names))
-                stack.append((tag, f"{path}/{tag}{'.' + names if names else ''}", site))
-            here = stack[-1] if stack else ("", "", False)
-    yield from flush()
+                above = elements[stack[-1]].path
+                elements.append(_Element(tag, f"{above}/{tag}{'.' + names if names else ''}", stack[-1], _mark(tag, names, above)))
+                stack.append(len(elements) - 1)
+    flush()
+    return elements, blocks
+
+
+def _blocks(page: str) -> list[tuple[str, str]]:
+    """Path and text of each block that no mark gives to the site, in page order.
+
+    A weak mark does not count on an element that holds the page's longest article or, on a page without one, its main
+    element or most of its text.
+    """
+    elements, blocks = _parse(page)
+    site = [False] * len(elements)
+    for k, element in enumerate(elements):
+        site[k] = site[element.parent] or element.mark == _SITE
+        if site[k]:
+            element.chars = 0
+    for element in reversed(elements[1:]):
+        elements[element.parent].chars += element.chars
+    for tag in ("article", "main"):
+        core = max((k for k, e in enumerate(elements) if e.tag == tag and e.chars), key=lambda k: elements[k].chars, default=0)
+        if core:
+            break
+    around = {0}
+    while core:
+        around.add(core)
+        core = elements[core].parent
+    if len(around) == 1:
+        around |= {k for k, e in enumerate(elements) if 2 * e.chars > elements[0].chars}
+    for k, element in enumerate(elements):
+        site[k] = site[k] or site[element.parent] or (element.mark == _WEAK and k not in around)
+    return [(elements[k].path, words) for k, words in blocks if not site[k]]
 
 
 def _host() -> Column:
@@ -90,12 +146,11 @@ def _digest(*parts: str) -> int:
     return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _merged(page: str) -> dict[str, str]:
-    """All text of each path that is not marked already."""
+def _merged(blocks: list[tuple[str, str]]) -> dict[str, str]:
+    """All text of each path."""
     merged: dict[str, list[str]] = {}
-    for path, words, site in _blocks(page):
-        if not site:
-            merged.setdefault(path, []).append(words)
+    for path, words in blocks:
+        merged.setdefault(path, []).append(words)
     return {path: " ".join(words) for path, words in merged.items()}
 
 
@@ -104,7 +159,7 @@ def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: list[tuple[str, int, int, int]] = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            merged = _merged(page or "")
+            merged = _merged(_blocks(page or ""))
             whole = _digest(*merged, *merged.values())
             rows += [(host, _digest(path), _digest(path, words), whole) for path, words in merged.items() if not _CONTENT.search(path)]
         columns = [pa.array([r[k] for r in rows], pa.int64() if k else pa.string()) for k in range(4)]
@@ -143,8 +198,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, dropped in zip(batch.column("html").to_pylist(), batch.column("site_contents").to_pylist()):
                 dropped = set(dropped or ())
-                paths = {path for path, words in _merged(page or "").items() if _digest(path, words) in dropped} if dropped else ()
-                texts.append(" ".join(words for path, words, site in _blocks(page or "") if not site and path not in paths))
+                blocks = _blocks(page or "")
+                paths = {path for path, words in _merged(blocks).items() if _digest(path, words) in dropped} if dropped else ()
+                texts.append(" ".join(words for path, words in blocks if path not in paths))
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     return rows.select("page_id", "url", "html", "site_contents").mapInArrow(extract, "page_id long, url string, text string, n_chars long")

@@ -189,6 +189,16 @@ def test_only_repeated_contents_of_a_path_are_dropped(spark):
     assert extracted(spark, htmls) == ["Own words Text 0"] + [f"Text {k}" for k in range(1, 60)]
 
 
+def test_page_names_around_the_main_text_do_not_drop_it(spark):
+    htmls = [
+        "<body class='has-sidebar comments-open'><div class=sidebar>S</div><article class='post tag-social'>One</article></body>",
+        "<body class='page sidebar'><form><div class='notice'>N</div><main><p>Two</main></form></body>",
+        "<div class='menu layout'><div>Three words here</div><div class=menu>M</div></div>",
+        "<body><article>The longer text</article><div class=comments><article>Short</article></div></body>",
+    ]
+    assert extracted(spark, htmls) == ["One", "Two", "Three words here", "The longer text"]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert passages.remove_repeated_bytes(none).count() == 0
