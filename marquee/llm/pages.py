@@ -1,8 +1,9 @@
 """Main text of web pages, found with a style tree of each site.
 
-The pages of a host are merged into one tree of element paths. Where the content of a path hardly differs from page to
-page, its entropy is low, and what the pages repeat there belongs to the site; so do elements whose tag or class names
-say so.
+The pages of a host are merged into one tree of elements. Text that hardly differs from page to page has a low importance
+there and belongs to the site, not to the page. An element is noise if it and all elements below it have a low importance,
+so the text that goes is that of the leaves, and how the elements above them vary in layout never changes it. Tags and
+class names settle what differs on every page and still belongs to the site, such as adverts.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,9 +21,11 @@ from pyspark.sql import functions as F
 
 from marquee.llm.checkpoints import save
 
-#: Pages that a path must occur on before its entropy counts, and the entropy (0 to 1) below which its repeats are dropped.
-LEAST_PAGES = 10
-LEAST_ENTROPY = 0.2
+#: Importance (0 to 1) below which text belongs to the site.
+LEAST_IMPORTANCE = 0.2
+#: Pages' worth of doubt that a text is the site's, elsewhere and within an article or main element. Repeats on few pages
+#: can be chance: with these, 4 and 10 equal pages are enough.
+_DOUBT, _CONTENT_DOUBT = 0.6, 2.0
 BROADCAST_CONTENTS = 200_000
 
 _TOKEN = re.compile(
@@ -30,11 +34,15 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NUMBER = re.compile(r"\d+")
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
-#: What a page itself marks as its content is never judged by its entropy, as sites also repeat whole articles.
-_CONTENT = re.compile(r"/(?:article|main)(?=[./]|$)")
+_CONTENT = re.compile(r"/(?:article|main)(?:[./\[]|$)")
+#: The heading of an article is its title, even if many articles share it.
+_TITLE = re.compile(r"/(?:article|main)[./\[](?:.*/)?h1(?:\.|$)")
 _CONTENT_TAGS = {"article", "main"}
+#: Elements that come in runs of any length. All of a run are one place in the tree; other elements are told apart by order.
+_ITEMS = {"p", "li", "dt", "dd", "tr", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "article"}
 _SITE_TAGS = {"head", "nav", "footer", "aside", "dialog", "menu"}
 #: Tags that, like a class word, can also stand around the whole page.
 _WEAK_SITE_TAGS = {"form", "header"}
@@ -56,6 +64,8 @@ class _Element:
     #: Whether its tag or names say that it belongs to the site: no, perhaps, or surely.
     mark: int
     chars: int = 0
+    #: How many elements of each kind it holds so far.
+    inner: Counter[str] = field(default_factory=Counter)
 
 
 def _mark(tag: str, names: str, path: str) -> int:
@@ -100,8 +110,13 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
                 if last in ("p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and (tag == last or last[0] in "ph"):
                     stack.pop()
                 names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)) if attributes else ""
-                above = elements[stack[-1]].path
-                elements.append(_Element(tag, f"{above}/{tag}{'.' + names if names else ''}", stack[-1], _mark(tag, names, above)))
+                above = elements[stack[-1]]
+                # Numbers in names mostly count pages or posts.
+                step = f"{tag}.{_NUMBER.sub('0', names)}" if names else tag
+                if tag not in _ITEMS:
+                    above.inner[step] += 1
+                    step = f"{step}[{above.inner[step]}]"
+                elements.append(_Element(tag, f"{above.path}/{step}", stack[-1], _mark(tag, names, above.path)))
                 stack.append(len(elements) - 1)
     flush()
     return elements, blocks
@@ -155,31 +170,36 @@ def _merged(blocks: list[tuple[str, str]]) -> dict[str, str]:
 
 
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and path that is not marked already: host, and keys of the path, its text there and the page."""
+    """One row per page and path with text: host, keys of the path, its text there and the page, and the path's doubt."""
     for batch in batches:
-        rows: list[tuple[str, int, int, int]] = []
+        rows: list[tuple[str, int, int, int, float]] = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             merged = _merged(_blocks(page or ""))
             whole = _digest(*merged, *merged.values())
-            rows += [(host, _digest(path), _digest(path, words), whole) for path, words in merged.items() if not _CONTENT.search(path)]
-        columns = [pa.array([r[k] for r in rows], pa.int64() if k else pa.string()) for k in range(4)]
-        yield pa.record_batch(columns, ["host", "path", "content", "page"])
+            rows += [(host, _digest(path), _digest(path, words), whole, _CONTENT_DOUBT if _CONTENT.search(path) else _DOUBT) for path, words in merged.items() if not _TITLE.search(path)]
+        types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
+        yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], ["host", "path", "content", "page", "doubt"])
 
 
 def site_contents(pages: DataFrame) -> DataFrame:
-    """Contents that a host repeats in a path where its pages hardly differ: host, content.
+    """Contents of low importance in the merged tree of each host: host, content.
 
-    The entropy of a path's contents is divided by the logarithm of its pages: 0 if all are equal, 1 if all differ.
-    Pages with the same text count once, so copies of an article do not make it a part of the site. What only few
-    pages have in such a path is their own.
+    The importance of a path is the entropy of its contents, divided by the logarithm of its pages: 0 if all are equal,
+    1 if all differ. That of a single content follows from its share of the pages in the same way, and both must be
+    low: what only few pages have in a path of the site is their own. Pages with the same text count once, so copies
+    of an article do not make it a part of the site.
     """
-    found = pages.select(_host().alias("host"), "html").mapInArrow(_contents, "host string, path long, content long, page long")
-    counts = save(found.distinct().groupBy("host", "path", "content").agg(F.count("*").alias("n")))
-    totals = counts.groupBy("host", "path").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("inner"))
-    entropy = (F.log("pages") - F.col("inner") / F.col("pages")) / F.log("pages")
-    low = totals.where((F.col("pages") >= LEAST_PAGES) & (entropy < LEAST_ENTROPY)).select("host", "path", "pages")
-    repeated = counts.where("n > 1").join(low, ["host", "path"])
-    return repeated.where(1 - F.log("n") / F.log("pages") < LEAST_ENTROPY).select("host", "content")
+    found = pages.select(_host().alias("host"), "html").mapInArrow(_contents, "host string, path long, content long, page long, doubt double")
+    counts = save(found.distinct().groupBy("host", "path", "doubt", "content").agg(F.count("*").alias("n")))
+    totals = counts.groupBy("host", "path", "doubt").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("inner"))
+
+    def low(importance: Column) -> Column:
+        seen = F.col("pages") - 1
+        return (F.col("doubt") + seen * importance) / (F.col("doubt") + seen) < LEAST_IMPORTANCE
+
+    paths = totals.where("pages > 1").where(low(1 - F.col("inner") / F.col("pages") / F.log("pages"))).drop("inner")
+    repeated = counts.where("n > 1").join(paths, ["host", "path", "doubt"])
+    return repeated.where(low(1 - F.log("n") / F.log("pages"))).select("host", "content")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

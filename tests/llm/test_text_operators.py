@@ -199,6 +199,13 @@ def test_page_names_around_the_main_text_do_not_drop_it(spark):
     assert extracted(spark, htmls) == ["One", "Two", "Three words here", "The longer text"]
 
 
+def test_page_notices_inside_articles_and_on_small_sites_are_dropped(spark):
+    article = "<body><article><p>Text {0}</p><div class=box>All rights reserved</div></article></body>"
+    assert extracted(spark, [article.format(k) for k in range(20)]) == [f"Text {k}" for k in range(20)]
+    plain = "<body><div>Our shop</div><div>Text {0}</div><div>Call us</div></body>"
+    assert extracted(spark, [plain.format(k) for k in range(4)]) == [f"Text {k}" for k in range(4)]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert passages.remove_repeated_bytes(none).count() == 0
