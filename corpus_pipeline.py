@@ -11,26 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import bpe, contamination, credentials, jobs, near_duplicates, quality
+from marquee.llm.checkpoints import save
 from marquee.session import fresh_path
 
 
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of docs but for those that find returns by doc_id. Each row is judged by itself.
+
+    Where ids are missing or repeated, find gets the rows under numbers of their own, in the order of the ids.
+    """
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.join(find(docs).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    numbered = save(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    found = find(numbered.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row")).distinct()
+    return numbered.join(found, "_row", "left_anti").select(*docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = quality.score_quality(docs, jobs.quality_weights(spark, source_dir))
-    rejected = scores.where(F.col("score") < quality.THRESHOLD).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    weights = jobs.quality_weights(spark, source_dir)
+    return _without(docs, lambda rows: quality.score_quality(rows, weights).where(F.col("score") < quality.THRESHOLD))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. A row without an id stays."""
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates; one without an id comes last."""
+    return _without(docs, lambda rows: near_duplicates.near_duplicates(rows).where(~F.col("kept")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that hold benchmark items."""
-    leaks = contamination.find_contamination(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    return _without(docs, lambda rows: contamination.find_contamination(rows, benchmark))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -105,7 +105,9 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     Overlapping finds become one mark. Rows without finds, and all other columns, stay as they are.
     """
-    found = find_credentials(docs).select("doc_id", "text_key", F.filter("spans", lambda s: s["kind"] != "endpoint").alias("spans"))
+    # A key of id and text also tells rows without an id apart.
+    key = F.xxhash64("doc_id", "text")
+    found = find_credentials(docs.select(key.alias("doc_id"), "text")).select("doc_id", "text_key", F.filter("spans", lambda s: s["kind"] != "endpoint").alias("spans"))
     found = found.where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
     found = found.select(F.col("doc_id").alias("_found_id"), F.col("text_key").alias("_found_key"), F.col("spans").alias("_found_spans"))
     text = F.col("text")
@@ -118,5 +120,5 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(s["end"], state["at"]).alias("at"), out.alias("out"))
 
     cleaned = F.aggregate("_found_spans", start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(F.col("_found_id")) & (F.xxhash64(text) == F.col("_found_key")), "left")
+    joined = docs.join(found, (key == F.col("_found_id")) & (F.xxhash64(text) == F.col("_found_key")), "left")
     return joined.withColumn("text", F.when(F.col("_found_spans").isNotNull(), cleaned).otherwise(text)).select(*docs.columns)

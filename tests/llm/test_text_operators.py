@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marquee.llm import bpe, contamination, credentials, language, near_duplicates, nearest, pages, passages, quality
 
 RANDOM = random.Random(11)
@@ -206,6 +207,20 @@ def test_page_notices_inside_articles_and_on_small_sites_are_dropped(spark):
     assert extracted(spark, [plain.format(k) for k in range(4)]) == [f"Text {k}" for k in range(4)]
 
 
+def test_pipeline_judges_rows_without_an_id_or_with_a_repeated_one(spark, tmp_path):
+    item, copied, own = prose(30), prose(60), prose(60)
+    secret = f"AKIA{'Q' * 16} {'aB3' * 12}"  # invented
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"{prose(40)} {item}"), (None, own), (5, copied), (5, copied), (5, f"{item} {prose(40)}"), (5, secret), (None, secret), (7, copied)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.drop_benchmark_texts(spark, docs, str(tmp_path))
+    assert sorted(map(str, clean.collect())) == sorted(map(str, docs.where(~F.col("text").contains(item)).collect()))
+    single = corpus_pipeline.keep_one_of_each(spark, clean, str(tmp_path))
+    assert {tuple(r) for r in single.collect()} == {(None, own), (5, copied), (5, secret)} and single.count() == 3
+    masked = corpus_pipeline.mask_secrets(spark, docs, str(tmp_path)).where("text like '%[secret]%'")
+    assert {tuple(r) for r in masked.collect()} == {(5, "[secret] [secret]"), (None, "[secret] [secret]")}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert passages.remove_repeated_bytes(none).count() == 0
