@@ -33,7 +33,6 @@ _BUCKET_BYTES = 8_000_000
 #: What is known of a record: nothing yet; a repeat; to be compared window by window; the same, but known elsewhere.
 _OPEN, _REPEAT, _COMPARE, _COPY = range(4)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_LAST = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -254,8 +253,15 @@ def covered(spans: pa.ListArray, borders: np.ndarray, window: int) -> np.ndarray
 def with_repeats(docs: DataFrame, units: Units) -> DataFrame:
     """Every row's doc_id and text, with the spans of its repeated windows (an empty list if it has none).
 
-    Rows without an id count as one last document. Rows that repeat an id are taken for the same document.
+    Rows with equal id and text are one document. Rows without an id come last. Where ids are missing or repeated,
+    documents are numbered in the order of their ids, so that each text has its own spans.
     """
-    keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_LAST)).alias("doc"))
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    keyed = docs.select("doc_id", "text", F.col("doc_id").alias("doc"))
+    if rows != ids:
+        keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+        ordered = keyed.select("doc_id", "key").distinct().orderBy(F.col("doc_id").asc_nulls_last(), "key")
+        numbers = save(ordered.select("key", F.monotonically_increasing_id().alias("doc")))
+        keyed = keyed.join(numbers, "key").drop("key")
     none = F.array().cast("array<long>")
     return keyed.join(repeated_windows(keyed, units), "doc", "left").select("doc_id", "text", F.coalesce("spans", none).alias("spans"))

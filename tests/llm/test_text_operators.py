@@ -221,6 +221,15 @@ def test_pipeline_judges_rows_without_an_id_or_with_a_repeated_one(spark, tmp_pa
     assert {tuple(r) for r in masked.collect()} == {(5, "[secret] [secret]"), (None, "[secret] [secret]")}
 
 
+def test_repeats_of_one_text_are_not_cut_from_others_without_an_id_of_their_own(spark):
+    passage = prose(60)
+    rows = [(1, passage), *[(k, t) for k in (None, 5) for t in (f"{passage} end", prose(61))]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for found in (passages.remove_repeated_words(docs), passages.remove_repeated_bytes(docs)):
+        left = {r["kept_sha256"] for r in found.where("n_removed = 0").collect()}
+        assert left == {sha(rows[k][1].encode()) for k in (0, 2, 4)}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert passages.remove_repeated_bytes(none).count() == 0
