@@ -230,6 +230,14 @@ def test_repeats_of_one_text_are_not_cut_from_others_without_an_id_of_their_own(
         assert left == {sha(rows[k][1].encode()) for k in (0, 2, 4)}
 
 
+def test_short_and_unspaced_benchmark_items_are_found(spark):
+    items = [(1, "Who wrote it?"), (2, "水は何度で沸騰しますか"), (3, "...")]
+    rows = [(1, f"{prose(50)} who wrote it {prose(9)}"), (2, "問題、水は何度で沸騰しますか。答え"), (3, "who wrote"), (4, "it wrote who"), (5, "wrote it"), (6, "who wrote it")]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contamination.find_contamination(docs, benchmark).collect()}
+    assert found == {(1, 1), (2, 2), (6, 1)}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert passages.remove_repeated_bytes(none).count() == 0
