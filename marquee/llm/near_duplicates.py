@@ -18,7 +18,10 @@ from marquee.llm.checkpoints import save
 from marquee.llm.components import connected_components
 from marquee.llm.words import find_words, hash_spans, inside, mix, shingles, slices, text_bytes
 
-BANDS, ROWS = 20, 6
+#: Values in a signature.
+VALUES = 120
+#: Chance that a pair that is just similar enough shares no band.
+BAND_MISS_PROBABILITY = 1e-4
 #: Chance of dropping a pair that is similar enough, at each batch of signature values.
 MISS_PROBABILITY = 1e-5
 #: In buckets up to this size all members are compared; in larger ones, members meet a few centres first.
@@ -27,7 +30,7 @@ _CENTRES = 4
 _BATCH = 24
 #: Signature values are kept to their low byte: equal values stay equal, and few others become so.
 _VALUE = np.uint8
-_FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+_FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +66,7 @@ def _sign(size: int):
             for part in slices(batch):
                 values, borders = shingle_sets(part.column("text"), size)
                 full = np.flatnonzero(np.diff(borders))
-                signature = np.zeros((part.num_rows, BANDS * ROWS), _VALUE)
+                signature = np.zeros((part.num_rows, VALUES), _VALUE)
                 key = np.zeros((2, part.num_rows), np.uint64)
                 if len(full):
                     at, mixed = borders[full], mix(values)
@@ -78,14 +81,25 @@ def _sign(size: int):
     return sign
 
 
-def _bands(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), _VALUE).reshape(-1, BANDS, ROWS).astype(np.uint64)
-        bands = np.zeros(values.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
-        for k in range(ROWS):
-            bands = mix(bands ^ values[:, :, k])
-        node = np.repeat(batch.column("node").to_numpy(), BANDS)
-        yield pa.record_batch([pa.array(node), pa.array(bands.ravel().view(np.int64))], ["node", "band"])
+def band_rows(similarity: float) -> int:
+    """The most values a band may have, so that few enough pairs of this similarity share none."""
+    fitting = (n for n in range(VALUES, 1, -1) if VALUES % n == 0 and (1 - similarity**n) ** (VALUES // n) <= BAND_MISS_PROBABILITY)
+    return next(fitting, 1)
+
+
+def _bands(rows: int):
+    count = VALUES // rows
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), _VALUE).reshape(-1, count, rows).astype(np.uint64)
+            bands = np.zeros(values.shape[:2], np.uint64) + np.arange(count, dtype=np.uint64)
+            for k in range(rows):
+                bands = mix(bands ^ values[:, :, k])
+            node = np.repeat(batch.column("node").to_numpy(), count)
+            yield pa.record_batch([pa.array(node), pa.array(bands.ravel().view(np.int64))], ["node", "band"])
+
+    return cut
 
 
 def least_matches(similarity: float, miss: float = MISS_PROBABILITY) -> dict[int, int]:
@@ -95,7 +109,7 @@ def least_matches(similarity: float, miss: float = MISS_PROBABILITY) -> dict[int
     """
     grid = (np.arange(20_000) + 0.5) / 20_000
     bounds = {}
-    for n in range(_BATCH, BANDS * ROWS + 1, _BATCH):
+    for n in range(_BATCH, VALUES + 1, _BATCH):
         for m in range(n + 1):
             log = m * np.log(grid) + (n - m) * np.log1p(-grid)
             density = np.exp(log - log.max())
@@ -110,7 +124,7 @@ def _still_possible(similarity: float):
 
     def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), _VALUE).reshape(-1, BANDS * ROWS) for c in ("sign_a", "sign_b"))
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), _VALUE).reshape(-1, VALUES) for c in ("sign_a", "sign_b"))
             live, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             for n, least in bounds.items():
                 matches[live] += (left[live, n - _BATCH : n] == right[live, n - _BATCH : n]).sum(axis=1)
@@ -234,7 +248,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     signed = save(docs.select("doc_id", "text").mapInArrow(_sign(shingle_words), schema))
     filled = signed.where("n_shingles > 0")
     classes = save(filled.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.count("*").alias("copies")))
-    bands = save(classes.select("node", "signature").mapInArrow(_bands, "node long, band long"))
+    bands = save(classes.select("node", "signature").mapInArrow(_bands(band_rows(similarity)), "node long, band long"))
     pairs = save(_survivors(_candidates(bands), classes, similarity))
 
     # Most classes join through their best candidate; only pairs between different components need a further look.

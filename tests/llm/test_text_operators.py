@@ -238,6 +238,17 @@ def test_short_and_unspaced_benchmark_items_are_found(spark):
     assert found == {(1, 1), (2, 2), (6, 1)}
 
 
+def test_pairs_at_the_threshold_become_candidates(spark):
+    """Invented words: each second text is the first 40 of the 50 shingles of the one before."""
+    rows = []
+    for k in range(4000):
+        words = [f"w{k}x{i}" for i in range(54)]
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:44]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("kept").count() == 4000
+    assert [near_duplicates.band_rows(s) for s in (0.8, 0.85)] == [5, 6]
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     assert passages.remove_repeated_bytes(none).count() == 0
