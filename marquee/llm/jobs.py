@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import bpe, contamination, credentials, language, near_duplicates, nearest, pages, passages, quality
+from marquee.llm import bpe, contamination, credentials, fill_in_middle, language, near_duplicates, nearest, pages, passages, quality, similar_vectors, vector_codes
+from marquee.llm.checkpoints import save
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -87,3 +89,25 @@ def classify_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document; 1 is predicted from the model's threshold on."""
     scored = quality.score_quality(_table(spark, source_dir, "documents"), quality_weights(spark, source_dir))
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def rearrange_for_infilling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every document was cut for infilling, with digests of the new text and of the old one rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(_table(spark, source_dir, "documents"))
+    restored = fill_in_middle.original_text(F.col("text"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 16-byte code of every vector, with its error and that of all vectors with the same label."""
+    codes, books = vector_codes.compress(_table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label"))
+    codes = save(codes)
+    labels = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    found = codes.join(labels, F.col("label").eqNullSafe(F.col("same")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def group_similar_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95, whatever their labels."""
+    return similar_vectors.similar_vectors(_table(spark, source_dir, "embeddings"), cosine=0.95)
