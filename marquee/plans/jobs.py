@@ -18,10 +18,13 @@ from marquee.operators import changes as ch
 from marquee.operators import credits as cr
 from marquee.operators import graph as gr
 from marquee.operators import learn as ml
+from marquee.operators import names as nm
 from marquee.operators import quality as qa
 from marquee.operators import queries as q
 from marquee.operators import ratings as ra
 from marquee.operators import reports as rp
+from marquee.operators import search as se
+from marquee.operators import similar as si
 from marquee.operators import sketches as sk
 from marquee.operators import titles as ti
 from marquee.plans import changes as pc
@@ -38,6 +41,7 @@ from marquee.sources import tables
 
 DEFAULT_TITLE = "The Glass Orchard"
 DEFAULT_PERSON = "Wren Halloway"
+DEFAULT_SEARCHES = ("The Glass Orchard", "secret island letter", "winter wolf")
 
 
 # Fixed queries over the built catalogue.
@@ -425,6 +429,26 @@ def repeat_collaborators(spark: SparkSession, source_dir: str) -> DataFrame:
     return gr.repeat_collaborators(c.movie_cast, c.crew)
 
 
+def similar_movies(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
+    """Each rated movie's nearest neighbours among the movies that the same users rated."""
+    ids = [F.col(raw).try_cast("int").alias(name) for raw, name in (("userId", "user_id"), ("movieId", "movie_id"))]
+    return si.nearest_neighbours(si.learn_movie_vectors(tables.read_ratings(spark, source_dir).select(*ids)), count)
+
+
+def similar_person_names(spark: SparkSession, source_dir: str, max_edits: int = 2) -> DataFrame:
+    c = credits_catalog(spark, source_dir)
+    return nm.similar_person_names(c.movie_cast, c.crew, max_edits)
+
+
+def search_movies(spark: SparkSession, source_dir: str, searches: tuple[str, ...] = DEFAULT_SEARCHES, count: int = 10) -> DataFrame:
+    """Best matches of free-text searches. The first search of an application writes the index, the others read it."""
+    def write(folder: str) -> None:
+        se.write_search_index(se.movie_texts(tables.read_metadata(spark, source_dir)), folder)
+
+    at = st.run_stage(spark, catalog_root(spark, source_dir), "search", write)
+    return se.search_movies(se.SearchIndex.read(spark, at), list(searches), count)
+
+
 def publish_catalog_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users and their ratings after both change logs, read from the version of the catalogue that holds them."""
     written_catalog(spark, source_dir)
