@@ -32,6 +32,7 @@ from marquee.plans import deliveries as dl
 from marquee.plans import export as ex
 from marquee.plans import store as st
 from marquee.session import work_dir
+from marquee.streaming import activity as ac
 from marquee.streaming import changes as sc
 from marquee.streaming import live
 from marquee.streaming.batches import BatchTables, file_stream
@@ -501,6 +502,20 @@ def stream_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     return live.top_users_answer(spark, root)
 
 
+def rating_bursts(spark: SparkSession, source_dir: str, min_ratings: int = 10, factor: float = 3) -> DataFrame:
+    """Months in which a movie suddenly got far more ratings than before, watched over a stream."""
+    root = _stream_root(spark, source_dir, f"rating_bursts_{min_ratings}_{factor}")
+    ac.start_rating_bursts(_input_stream(spark, source_dir, "movie_ratings"), root, min_ratings, factor).awaitTermination()
+    return ac.bursts_answer(spark, root)
+
+
+def viewing_sessions(spark: SparkSession, source_dir: str, gap: int = 1800) -> DataFrame:
+    """Each user's ratings grouped into sittings, over a stream."""
+    root = _stream_root(spark, source_dir, f"viewing_sessions_{gap}")
+    ac.start_viewing_sessions(_input_stream(spark, source_dir, "movie_ratings"), root, gap).awaitTermination()
+    return ac.sessions_answer(spark, root)
+
+
 def stream_update_user_email(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _stream_root(spark, source_dir, "update_user_email")
     users = written_catalog(spark, source_dir).users

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marquee.operators import changes, credits, quality, queries, ratings, reports, search, titles
+from marquee.operators import activity, changes, credits, quality, queries, ratings, reports, search, titles
 from marquee.plans import jobs
 from tests.compare import duckdb_rows, same_bag, spark_rows
 
@@ -25,6 +25,8 @@ CASES = {
     "placeholder_titles": (jobs.placeholder_titles, reports.PLACEHOLDER_TITLES_SQL, False),
     "title_collisions": (jobs.title_collisions, reports.TITLE_COLLISIONS_SQL, False),
     "duplicate_ratings": (jobs.duplicate_ratings, reports.DUPLICATE_RATINGS_SQL, False),
+    "rating_bursts": (jobs.rating_bursts, activity.RATING_BURSTS_SQL, False),
+    "viewing_sessions": (jobs.viewing_sessions, activity.VIEWING_SESSIONS_SQL, False),
     "search_movies": (jobs.search_movies, search.SEARCH_MOVIES_SQL, True),
     "yearly_rating_activity": (jobs.yearly_rating_activity, reports.YEARLY_RATING_ACTIVITY_SQL, False),
     "update_user_email": (jobs.update_user_email, changes.UPDATE_USER_EMAIL_SQL, False),
