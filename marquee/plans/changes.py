@@ -1,10 +1,8 @@
 """Applying change logs to a written catalogue, as new table versions.
 
-A change job reads the current version of a table, applies the changes not yet
-applied, writes the new version and its quarantine (rejected changes with their
-reason) into a fresh folder, and commits a record holding the last applied
-change_id.  A restart reads that record and applies only later changes, so no
-change is applied twice.
+A version is worked out from the delivered table and every change received so far, in change_id order, and it keeps
+those changes and the rejected ones (with their reason) beside the table. So a change that arrives late still takes its
+place, a repeated one has no effect, and the same changes can be applied again to a newer delivery.
 """
 
 from __future__ import annotations
@@ -18,39 +16,46 @@ from marquee.plans.store import commit, commits, new_attempt, write_table
 
 
 def current_version(spark: SparkSession, root: str, stage: str) -> tuple[str | None, int | None]:
-    """(attempt folder, last applied change_id) of the newest committed version."""
+    """(attempt folder, version number) of the newest committed version."""
     c = commits(spark, root, stage)
     if c is None:
         return None, None
-    rows = c.orderBy(F.desc_nulls_last("last_change_id")).take(1)
-    return (rows[0]["attempt"], rows[0]["last_change_id"]) if rows else (None, None)
+    rows = c.orderBy(F.desc_nulls_last("version")).take(1)
+    return (rows[0]["attempt"], rows[0]["version"]) if rows else (None, None)
 
 
-def _pending(changes: DataFrame, last: int | None) -> DataFrame:
-    return changes if last is None else changes.filter(F.col("change_id") > F.lit(last))
+def received_changes(spark: SparkSession, root: str, stage: str) -> DataFrame | None:
+    """All changes behind the newest version, or None if there are none yet."""
+    attempt, _ = current_version(spark, root, stage)
+    return spark.read.parquet(f"{attempt}/changes") if attempt else None
 
 
 def _apply(spark: SparkSession, root: str, stage: str, table: str, base: DataFrame, changes: DataFrame,
            step) -> DataFrame:
-    """Apply ``step(current, pending) -> (new table, rejects)`` and commit the new version."""
-    attempt, last = current_version(spark, root, stage)
-    current = spark.read.parquet(f"{attempt}/{table}") if attempt else base
-    pending = _pending(changes, last)
-    top = pending.agg(F.max("change_id")).first()[0]
-    if top is None:
-        return current
-    new_table, rejects = step(current, pending)
+    """Apply ``step(delivered table, all changes) -> (new table, rejects)`` and commit the new version."""
+    attempt, version = current_version(spark, root, stage)
+    changes = ch.once_per_change(changes)
+    if attempt:
+        before = spark.read.parquet(f"{attempt}/changes")
+        new = changes.join(before.select("change_id"), "change_id", "left_anti").select(*before.columns)
+        if new.isEmpty():
+            return spark.read.parquet(f"{attempt}/{table}")
+        changes = before.unionByName(new)
+    elif changes.isEmpty():
+        return base
     folder = new_attempt(root, stage)
+    write_table(changes, f"{folder}/changes")
+    new_table, rejects = step(base, spark.read.parquet(f"{folder}/changes"))
     write_table(new_table, f"{folder}/{table}")
     write_table(rejects, f"{folder}/rejects")
-    commit(spark, root, stage, folder, int(top))
+    commit(spark, root, stage, folder, (version or 0) + 1)
     return spark.read.parquet(f"{folder}/{table}")
 
 
 def apply_email_changes(spark: SparkSession, root: str, catalog: Catalog, changes: DataFrame) -> DataFrame:
     """Write the users table after the e-mail change log; returns the new users table."""
-    def step(users, pending):
-        u = ch.update_user_email(users, pending)
+    def step(users, received):
+        u = ch.update_user_email(users, received)
         return u.users, u.rejects
     return _apply(spark, root, "users_email", "users", catalog.users, changes, step)
 
@@ -63,7 +68,7 @@ def apply_rating_change_log(spark: SparkSession, root: str, catalog: Catalog, ch
     """
     stage = "ratings_" + "_".join(sorted(ops))
 
-    def step(ratings, pending):
-        r = ch.apply_rating_changes(catalog.with_tables(ratings=ratings), pending.filter(F.col("op").isin(*ops)))
+    def step(ratings, received):
+        r = ch.apply_rating_changes(catalog.with_tables(ratings=ratings), received.filter(F.col("op").isin(*ops)))
         return r.ratings, r.rejects
     return _apply(spark, root, stage, "ratings", catalog.ratings, changes, step)

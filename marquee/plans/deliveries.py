@@ -18,6 +18,10 @@ from marquee.plans import store as st
 from marquee.sources import csv
 
 _VERSIONS = "versions"
+# The entry of a version that names the build it goes back to.
+_DELIVERY = "delivery"
+# The table that each change log alters.
+_CHANGED = {"users_email": "users", "ratings_delete_insert": "ratings"}
 
 
 def current_catalog(spark: SparkSession, root: str) -> Catalog:
@@ -63,23 +67,44 @@ def movie_counts(catalog: Catalog) -> DataFrame:
     return found
 
 
-def publish_changes(spark: SparkSession, root: str, email_changes: DataFrame, rating_changes: DataFrame) -> Catalog:
-    """Apply both change logs to the catalogue built under root and publish them as one version.
-
-    Changes that were applied before are left out, so publishing the same logs again changes nothing.
-    """
-    base = st.published_catalog(spark, root)
-    pc.apply_email_changes(spark, root, base, email_changes)
-    pc.apply_rating_change_log(spark, root, base, rating_changes)
-    locations = st.published_locations(spark, root)
-    for stage, table in (("users_email", "users"), ("ratings_delete_insert", "ratings")):
-        at, _ = pc.current_version(spark, root, stage)
+def _delivery(spark: SparkSession, root: str) -> str:
+    """The folder of the build behind the current version: that of the newest delivery."""
+    at, _ = pc.current_version(spark, root, _VERSIONS)
+    return st.read_manifest(spark, at).get(_DELIVERY, root) if at else root
+
+
+def _publish_with_changes(spark: SparkSession, root: str, delivery: str, email_changes: DataFrame | None, rating_changes: DataFrame | None) -> Catalog:
+    """Apply changes to a delivery's build, and publish its tables as the current version."""
+    base = st.published_catalog(spark, delivery)
+    if email_changes is not None:
+        pc.apply_email_changes(spark, delivery, base, email_changes)
+    if rating_changes is not None:
+        pc.apply_rating_change_log(spark, delivery, base, rating_changes)
+    locations = st.published_locations(spark, delivery) | {_DELIVERY: delivery}
+    for stage, table in _CHANGED.items():
+        at, _ = pc.current_version(spark, delivery, stage)
         if at:
             locations[table] = f"{at}/{table}"
     publish_version(spark, root, locations)
     return current_catalog(spark, root)
 
 
+def publish_changes(spark: SparkSession, root: str, email_changes: DataFrame, rating_changes: DataFrame) -> Catalog:
+    """Apply both change logs to the current delivery of the catalogue under root, and publish them as one version.
+
+    Changes that were applied before are left out, so publishing the same logs again changes nothing. One that arrives
+    late takes its place in the order of change_id.
+    """
+    return _publish_with_changes(spark, root, _delivery(spark, root), email_changes, rating_changes)
+
+
+def rejected_changes(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The changes of users and of ratings that the current version rejects, with their reasons."""
+    delivery = _delivery(spark, root)
+    versions = {table: pc.current_version(spark, delivery, stage)[0] for stage, table in _CHANGED.items()}
+    return {table: spark.read.parquet(f"{at}/rejects") for table, at in versions.items() if at}
+
+
 def user_ratings(catalog: Catalog) -> DataFrame:
     """Every user with the number and the mean of their ratings: id, name, email, ratings_count, avg_rating."""
     totals = catalog.ratings.groupBy(F.col("user_id").alias("id")).agg(
@@ -91,14 +116,14 @@ def user_ratings(catalog: Catalog) -> DataFrame:
 def sync_delivery(spark: SparkSession, root: str, credits: DataFrame, ratings: DataFrame, metadata: DataFrame) -> DataFrame:
     """Bring the catalogue under root up to a newer full delivery: table_name, rows_kept, rows_added, rows_removed.
 
-    The delivery is built beside the current version and then takes its place. Rows are compared over all columns and
+    The delivery is built beside the current version and then takes its place, with all changes that were published so
+    far. Those that were rejected for lack of a user or movie are judged anew. Rows are compared over all columns and
     counted with their repeats.
     """
     before = current_catalog(spark, root)
-    newer = f"{root}/deliveries/{uuid.uuid4().hex}"
+    older, newer = _delivery(spark, root), f"{root}/deliveries/{uuid.uuid4().hex}"
     st.build_catalog(spark, credits, ratings, metadata, newer)
-    publish_version(spark, root, st.published_locations(spark, newer))
-    after = current_catalog(spark, root)
+    after = _publish_with_changes(spark, root, newer, *(pc.received_changes(spark, older, stage) for stage in _CHANGED))
     compared = [_compare(before.table(name), after.table(name), name) for name in TABLE_NAMES]
     found = compared[0]
     for one in compared[1:]:

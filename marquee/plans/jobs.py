@@ -52,7 +52,7 @@ def top_rated_movies(spark: SparkSession, source_dir: str, min_ratings: int = 10
 
 
 def most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return q.most_active_users(written_catalog(spark, source_dir))
+    return q.most_active_users(ratings_catalog(spark, source_dir))
 
 
 def cast_of_movie(spark: SparkSession, source_dir: str, movie_title: str = DEFAULT_TITLE) -> DataFrame:
@@ -72,7 +72,7 @@ def movies_directed_by(spark: SparkSession, source_dir: str, actor_name: str = D
 
 
 def specific_rating(spark: SparkSession, source_dir: str, user_id: int = 1, movie_id: int = 1) -> DataFrame:
-    return q.specific_rating(written_catalog(spark, source_dir), user_id, movie_id)
+    return q.specific_rating(ratings_catalog(spark, source_dir), user_id, movie_id)
 
 
 def parameterized_sql(spark: SparkSession, source_dir: str,
@@ -120,17 +120,15 @@ def _rows_added(spark: SparkSession, counts: list[tuple[str, DataFrame]]) -> Dat
 def load_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows the credits stage of the written build added (onto an empty catalogue).
 
-    Running the build writes the three tables, the quarantines of unreadable
-    lines and oversize members, and the load report.
+    The load writes the three tables and the quarantines of unreadable lines
+    and oversize members. It reads neither ratings nor metadata.
     """
-    written_catalog(spark, source_dir)
-    root = catalog_root(spark, source_dir)
-    return _rows_added(spark, [(n, st.stage_table(spark, root, "credits", n))
-                               for n in ("movies", "movie_cast", "crew")])
+    added = credits_catalog(spark, source_dir)
+    return _rows_added(spark, [(n, added.table(n)) for n in ("movies", "movie_cast", "crew")])
 
 
 def yearly_rating_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.yearly_rating_activity(written_catalog(spark, source_dir).ratings)
+    return rp.yearly_rating_activity(ratings_catalog(spark, source_dir).ratings)
 
 
 def genre_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,8 +168,8 @@ def load_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     root = catalog_root(spark, source_dir)
     before = st.stage_table(spark, root, "credits", "movies")
     movies = st.stage_table(spark, root, "ratings", "movies").join(before.select("id"), "id", "left_anti")
-    return _rows_added(spark, [("movies", movies), ("users", st.stage_table(spark, root, "ratings", "users")),
-                               ("ratings", st.stage_table(spark, root, "ratings", "ratings"))])
+    return _rows_added(spark, [("movies", movies), ("users", st.stage_table(spark, root, "raters", "users")),
+                               ("ratings", st.stage_table(spark, root, "raters", "ratings"))])
 
 
 def clean_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -209,10 +207,10 @@ _PUBLISHED: dict[str, Catalog] = {}
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """A digest of the input files' paths, sizes and modification times.
 
-    One listing job over the three inputs; the binary-file source does not read
-    file contents unless they are selected.
+    One listing job over those of the three inputs that are there; the binary-file
+    source does not read file contents unless they are selected.
     """
-    paths = [f"{source_dir.rstrip('/')}/{name}.parquet" for name in ("movie_credits", "movie_ratings", "movie_metadata")]
+    paths = f"{source_dir.rstrip('/')}/movie_{{credits,ratings,metadata}}.parquet"
     files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect()
     parts = sorted(f"{r[0]}|{r[1]}|{r[2]}" for r in files)
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
@@ -247,6 +245,11 @@ def credits_catalog(spark: SparkSession, source_dir: str) -> Catalog:
     return st.build_credits(spark, tables.read_credits(spark, source_dir), catalog_root(spark, source_dir))
 
 
+def ratings_catalog(spark: SparkSession, source_dir: str) -> Catalog:
+    """The ratings and users alone; the credits and metadata are not read."""
+    return st.build_raters(spark, tables.read_ratings(spark, source_dir), catalog_root(spark, source_dir))
+
+
 def build_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     root = catalog_root(spark, source_dir)
     return st.build_catalog(spark, tables.read_credits(spark, source_dir), tables.read_ratings(spark, source_dir),
@@ -260,21 +263,21 @@ def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def update_user_email(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users whose e-mail the change log sets, with the new value (the users table is rewritten)."""
-    catalog = written_catalog(spark, source_dir)
+    catalog = ratings_catalog(spark, source_dir)
     changes = tables.read_email_changes(spark, source_dir)
     pc.apply_email_changes(spark, catalog_root(spark, source_dir), catalog, changes)
     return ch.update_user_email(catalog.users, changes).applied
 
 
 def user_by_id(spark: SparkSession, source_dir: str, user_id: int = 1) -> DataFrame:
-    catalog = written_catalog(spark, source_dir)
+    catalog = ratings_catalog(spark, source_dir)
     users = pc.apply_email_changes(spark, catalog_root(spark, source_dir), catalog,
                                    tables.read_email_changes(spark, source_dir))
     return q.user_by_id(catalog.with_tables(users=users), user_id)
 
 
 def delete_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    catalog = written_catalog(spark, source_dir)
+    catalog = ratings_catalog(spark, source_dir)
     return pc.apply_rating_change_log(spark, catalog_root(spark, source_dir), catalog,
                                       tables.read_rating_changes(spark, source_dir), ops=("delete",))
 
@@ -340,7 +343,7 @@ def metadata_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
 # Whole-catalogue reports.
 
 def duplicate_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.duplicate_ratings(written_catalog(spark, source_dir).ratings)
+    return rp.duplicate_ratings(ratings_catalog(spark, source_dir).ratings)
 
 
 def title_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -352,7 +355,7 @@ def movie_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def user_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.user_activity(written_catalog(spark, source_dir).ratings)
+    return rp.user_activity(ratings_catalog(spark, source_dir).ratings)
 
 
 def movie_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -373,7 +376,7 @@ def actor_directors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cast_of_all_movies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rp.cast_of_all_movies(written_catalog(spark, source_dir).movie_cast)
+    return rp.cast_of_all_movies(credits_catalog(spark, source_dir).movie_cast)
 
 
 def directors_of_all_movies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,7 +398,7 @@ def approx_distinct_raters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_median_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sk.approx_median_rating(written_catalog(spark, source_dir).ratings)
+    return sk.approx_median_rating(ratings_catalog(spark, source_dir).ratings)
 
 
 def approx_most_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -518,7 +521,7 @@ def viewing_sessions(spark: SparkSession, source_dir: str, gap: int = 1800) -> D
 
 def stream_update_user_email(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _stream_root(spark, source_dir, "update_user_email")
-    users = written_catalog(spark, source_dir).users
+    users = ratings_catalog(spark, source_dir).users
     sc.start_email_changes(spark, _input_stream(spark, source_dir, "email_changes"), users, root).awaitTermination()
     return sc.current_users(spark, users, root)[1]
 

@@ -1,6 +1,6 @@
 """Writing the catalogue: staged, all-or-nothing loads that a restart can resume.
 
-Each stage (parse, credits, ratings, titles, report) writes its tables into a
+Each stage (parse, credits, raters, ratings, titles, report) writes its tables into a
 fresh attempt folder and then writes a small commit record naming that folder.
 A restart reads the commit records, skips finished stages and redoes the
 rest, so a run stopped part-way ends with the tables of one full run and no
@@ -27,11 +27,11 @@ from marquee.plans.report import load_report
 COMMIT = "commit-"
 
 
-COMMIT_SCHEMA = "attempt string, stage string, last_change_id bigint"
+COMMIT_SCHEMA = "attempt string, stage string, version bigint"
 
 
 def commits(spark: SparkSession, root: str, stage: str) -> DataFrame | None:
-    """The commit records of a stage (attempt, stage, last_change_id), or None if there are none."""
+    """The commit records of a stage (attempt, stage, version), or None if there are none."""
     try:
         df = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/{stage}/{COMMIT}*")
         df.schema  # resolves the path now
@@ -47,13 +47,13 @@ def committed_attempt(spark: SparkSession, root: str, stage: str) -> str | None:
     return rows[0]["attempt"] if rows else None
 
 
-def commit(spark: SparkSession, root: str, stage: str, attempt: str, last_change_id: int | None = None) -> None:
+def commit(spark: SparkSession, root: str, stage: str, attempt: str, version: int | None = None) -> None:
     """Record that ``attempt`` holds the finished output of ``stage``.
 
     The record is the last thing written; its folder only appears once Spark
     has committed the write job, so a stop before that leaves no record.
     """
-    spark.createDataFrame([(attempt, stage, last_change_id)], COMMIT_SCHEMA).coalesce(1) \
+    spark.createDataFrame([(attempt, stage, version)], COMMIT_SCHEMA).coalesce(1) \
         .write.mode("errorifexists").json(f"{root}/{stage}/{COMMIT}{uuid.uuid4().hex}")
 
 
@@ -111,6 +111,25 @@ def build_credits(spark: SparkSession, credits: DataFrame, root: str) -> Catalog
     return _credits_stage(spark, root, lambda: cr.load_credits(credits, Catalog.empty(spark), parsed))[1]
 
 
+def _raters_stage(spark: SparkSession, root: str, ratings: DataFrame) -> tuple[str, Catalog]:
+    """Write the ratings and their users, which need no other table, and read them back."""
+    def write(folder):
+        # The delivered rows are read once. The guard fails this write on an
+        # unloadable row before the other table exists.
+        write_table(ra.as_catalog_ratings(ra.guard_ratings(ratings)), f"{folder}/ratings", ["user_id", "movie_id"])
+        ids = spark.read.parquet(f"{folder}/ratings").select(F.col("user_id").alias("userId"))
+        write_table(ra.insert_new_users(Catalog.empty(spark).users, ra.derive_users(ids)), f"{folder}/users", ["id"])
+
+    at = run_stage(spark, root, "raters", write)
+    return at, Catalog.empty(spark).with_tables(
+        users=spark.read.parquet(f"{at}/users"), ratings=spark.read.parquet(f"{at}/ratings"))
+
+
+def build_raters(spark: SparkSession, ratings: DataFrame, root: str) -> Catalog:
+    """Write only the ratings and users under ``root`` (a later full build goes on from there) and return them."""
+    return _raters_stage(spark, root, ratings)[1]
+
+
 def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, metadata: DataFrame,
                   root: str) -> DataFrame:
     """Build and write the five tables under ``root``; returns (table_name, row_count).
@@ -122,23 +141,16 @@ def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, m
     parsed_text = _parsed_credits(spark, credits, root)
     build = build_from_frames(spark, credits, ratings, metadata, parsed_text=parsed_text)
     credits_at, after_credits = _credits_stage(spark, root, lambda: build.credits)
+    rated_at, rated = _raters_stage(spark, root, ratings)
 
     def ratings_stage(folder):
-        # The delivered rows are read once. The guard fails this write on an
-        # unloadable row before any other table of the stage exists.
-        write_table(ra.as_catalog_ratings(ra.guard_ratings(ratings)), f"{folder}/ratings", ["user_id", "movie_id"])
-        # Movies and users need only the two id columns of the written table.
-        ids = spark.read.parquet(f"{folder}/ratings").select(
-            F.col("user_id").alias("userId"), F.col("movie_id").alias("movieId"))
-        missing = ra.find_missing_movies(ids, after_credits.movies)
+        # Only the movie ids of the written table are needed.
+        missing = ra.find_missing_movies(rated.ratings.select(F.col("movie_id").alias("movieId")), after_credits.movies)
         write_table(ra.backfill_missing_movies(after_credits.movies, missing), f"{folder}/movies")
-        write_table(ra.insert_new_users(after_credits.users, ra.derive_users(ids)), f"{folder}/users", ["id"])
 
     ratings_at = run_stage(spark, root, "ratings", ratings_stage)
     after_ratings = after_credits.with_tables(
-        movies=spark.read.parquet(f"{ratings_at}/movies"),
-        users=spark.read.parquet(f"{ratings_at}/users"),
-        ratings=spark.read.parquet(f"{ratings_at}/ratings"))
+        movies=spark.read.parquet(f"{ratings_at}/movies"), users=rated.users, ratings=rated.ratings)
 
     def titles_stage(folder):
         try:
@@ -161,7 +173,7 @@ def build_catalog(spark: SparkSession, credits: DataFrame, ratings: DataFrame, m
     run_stage(spark, root, "report", report_stage)
 
     locations = {"movies": f"{titles_at}/movies", "movie_cast": f"{credits_at}/movie_cast",
-                 "crew": f"{credits_at}/crew", "users": f"{ratings_at}/users", "ratings": f"{ratings_at}/ratings"}
+                 "crew": f"{credits_at}/crew", "users": f"{rated_at}/users", "ratings": f"{rated_at}/ratings"}
 
     def publish(folder):
         # The catalogue is a manifest naming each table's stage folder: nothing
