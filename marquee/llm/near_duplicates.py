@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.checkpoints import save
@@ -28,6 +28,9 @@ MISS_PROBABILITY = 1e-5
 SMALL_BUCKET = 16
 _CENTRES = 4
 _BATCH = 24
+#: Shingles on either side of one comparison of two blocks, and texts whose sets are looked at together.
+_BLOCK_SHINGLES = 2_000_000
+_TOGETHER = 64
 #: Signature values are kept to their low byte: equal values stay equal, and few others become so.
 _VALUE = np.uint8
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -119,17 +122,26 @@ def least_matches(similarity: float, miss: float = MISS_PROBABILITY) -> dict[int
     return bounds
 
 
+def _still_alive(left: np.ndarray, right: np.ndarray, bounds: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows whose two signatures stay within the bounds at every batch of values, and how many values they share."""
+    live, matches = np.arange(len(right)), np.zeros(len(right), np.int64)
+    for n, least in bounds.items():
+        matches[live] += (left[live, n - _BATCH : n] == right[live, n - _BATCH : n]).sum(axis=1)
+        live = live[matches[live] >= least]
+    return live, matches[live]
+
+
+def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), _VALUE).reshape(-1, VALUES)
+
+
 def _still_possible(similarity: float):
     bounds = least_matches(similarity)
 
     def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), _VALUE).reshape(-1, VALUES) for c in ("sign_a", "sign_b"))
-            live, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for n, least in bounds.items():
-                matches[live] += (left[live, n - _BATCH : n] == right[live, n - _BATCH : n]).sum(axis=1)
-                live = live[matches[live] >= least]
-            yield pa.record_batch([batch.column("a").take(pa.array(live)), batch.column("b").take(pa.array(live)), pa.array(matches[live])], ["a", "b", "matches"])
+            live, matches = _still_alive(_signatures(batch.column("sign_a")), _signatures(batch.column("sign_b")), bounds)
+            yield pa.record_batch([batch.column("a").take(pa.array(live)), batch.column("b").take(pa.array(live)), pa.array(matches)], ["a", "b", "matches"])
 
     return prune
 
@@ -200,40 +212,67 @@ def _labelled(frame: DataFrame, column: str, components: DataFrame, label: str)
     return found.withColumn(label, F.coalesce(label, column))
 
 
-def _unjoined(bands: DataFrame, components: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Pairs in large buckets that no link has joined yet and that can still be similar enough.
+def _links_between_labels(percent: int):
+    """Links of the outside members of a group with members under other labels, by signatures and then whole sets.
 
-    Members of a bucket are measured against one central text instead of each other. Two sets can only share what both
-    share with the centre, and what they share outside it. So a pair of similar sets either has a common shingle
-    outside the centre, or its second set is small enough for the part of the centre that the first one holds. Both
-    are looked up by key, and all other pairs are ruled out without being formed.
+    Labels that a link has joined are one from then on, so there are never more links than labels.
+    """
+    bounds = least_matches(percent / 100)
+
+    def find(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        nodes, labels, asks = (table.column(c).to_numpy() for c in ("node", "label", "asks"))
+        signatures, lists = _signatures(table.column("signature")), table.column("shingles").chunk(0)
+        values, borders = lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        sizes, labels, held = np.diff(borders), np.unique(labels, return_inverse=True)[1], np.flatnonzero(~asks)
+        links = []
+        for row in np.flatnonzero(asks):
+            n = sizes[row]
+            others = held[(labels[held] != labels[row]) & (100 * np.minimum(sizes[held], n) >= percent * np.maximum(sizes[held], n))]
+            live, matches = _still_alive(np.broadcast_to(signatures[row], (len(others), VALUES)), signatures[others], bounds)
+            others, own = others[live[np.argsort(-matches, kind="stable")]], np.sort(values[borders[row] : borders[row + 1]])
+            while len(others):
+                some, others = others[:_TOGETHER], others[_TOGETHER:]
+                theirs = np.concatenate([values[borders[k] : borders[k + 1]] for k in some])
+                at = np.minimum(np.searchsorted(own, theirs), n - 1)
+                both = np.add.reduceat((own[at] == theirs).astype(np.int64), np.cumsum(sizes[some]) - sizes[some])
+                for other in some[100 * both >= percent * (n + sizes[some] - both)]:
+                    if labels[other] != labels[row]:
+                        links.append((nodes[row], nodes[other]))
+                        labels[labels == labels[other]] = labels[row]
+                others = others[labels[others] != labels[row]]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return find
+
+
+def _remaining_links(bands: DataFrame, components: DataFrame, docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links in large buckets between texts that no link has joined yet.
+
+    Buckets with one central text form a group. In a group, most members share a label by now; only those outside it are
+    compared with all others. Both sides come in blocks of limited size, and each pair of blocks is one task's work.
     """
     labelled = _labelled(bands, "node", components, "label").join(classes.select("node", "copies"), "node")
     sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("n"), F.max(F.struct("copies", "node")).alias("top"))
     buckets = sizes.groupBy("band").agg(F.sum("n").alias("members"), F.count("*").alias("labels"), F.max(F.struct("n", "label")).alias("main"), F.max("top").alias("top"))
     buckets = buckets.where((F.col("members") > SMALL_BUCKET) & (F.col("labels") > 1))
     members = labelled.join(buckets.select("band", "main", F.col("top.node").alias("centre")), "band")
-    members = save(members.groupBy("centre", "node", "label").agg(F.max(F.col("label") != F.col("main.label")).alias("outside")))
-    sets = save(_shingle_sets(members.select("node").unionByName(members.select(F.col("centre").alias("node"))), docs, classes, size))
-    measured = members.join(sets, "node").join(sets.select(F.col("node").alias("centre"), F.col("shingles").alias("central")), "centre")
-    own = F.array_except("shingles", "central")
-    measured = save(measured.select("centre", "node", "label", "outside", F.size("shingles").alias("n"), own.alias("own")).withColumn("held", F.col("n") - F.size("own")))
-
-    def side(c: str, *more: Column) -> DataFrame:
-        return measured.select("centre", F.col("node").alias(c), F.col("label").alias(f"label_{c}"), F.col("n").alias(f"n_{c}"), F.col("held").alias(f"held_{c}"), "outside", *more)
-
-    # Similar sets share at least this part of the sum of their sizes.
-    part = percent / (100 + percent)
-    least = part * (F.col("n_a") + F.col("n_b")) - 1e-6
-    held = F.least("held_a", "held_b")
-    left = side("a", F.explode("own").alias("shingle")).where("outside").drop("outside")
-    right = side("b", F.explode("own").alias("shingle")).drop("outside")
-    shared = left.join(right, ["centre", "shingle"]).where("label_a != label_b").groupBy("centre", "a", "b", "n_a", "n_b", "held_a", "held_b").count()
-    shared = shared.where(held + F.col("count") >= least)
-    smallest, largest = F.ceil(F.col("n_a") * percent / 100 - 1e-6), F.floor(F.col("held_a") / part - F.col("n_a") + 1e-6)
-    left = side("a").where("outside").drop("outside").where(smallest <= largest).withColumn("n_b", F.explode(F.sequence(smallest, largest)))
-    fitting = left.join(side("b").drop("outside"), ["centre", "n_b"]).where((F.col("label_a") != F.col("label_b")) & (held >= least))
-    return _ordered(shared.select("a", "b").unionByName(fitting.select("a", "b")))
+    members = members.groupBy("centre", "node", "label").agg(F.max(F.col("label") != F.col("main.label")).alias("outside"))
+    members = save(members.join(classes.select("node", "n_shingles"), "node"))
+    blocks = members.groupBy("centre").agg(*((1 + F.floor(F.sum(n) / _BLOCK_SHINGLES)).alias(c) for c, n in (("held", F.col("n_shingles")), ("asked", F.when(F.col("outside"), F.col("n_shingles")).otherwise(0)))))
+    place = F.xxhash64("node")
+    members = members.join(blocks, "centre")
+
+    def dealt(asks: bool) -> DataFrame:
+        own, other = ("asked", "held") if asks else ("held", "asked")
+        rows = members.where("outside") if asks else members
+        rows = rows.withColumn(own, F.pmod(place, F.col(own))).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return rows.select("centre", "held", "asked", "node", "label", F.lit(asks).alias("asks"))
+
+    texts = _shingle_sets(members, docs, classes, size).join(classes.select("node", "signature"), "node")
+    rows = dealt(True).unionByName(dealt(False)).join(save(texts), "node")
+    return rows.groupBy("centre", "held", "asked").applyInArrow(_links_between_labels(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> DataFrame:
@@ -259,11 +298,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     open_pairs = save(open_pairs.select("a", "b").join(best, ["a", "b"], "left_anti"))
     links = save(links.unionByName(_verified(open_pairs, docs, classes, shingle_words, percent)))
     joined = connected_components(links)
-    rest = _unjoined(bands, joined, docs, classes, shingle_words, percent).join(pairs, ["a", "b"], "left_anti")
-    rest = save(_survivors(rest, classes, similarity))
+    rest = save(_remaining_links(bands, joined, docs, classes, shingle_words, percent))
     if not rest.isEmpty():
-        links = save(links.unionByName(_verified(rest, docs, classes, shingle_words, percent)))
-        joined = connected_components(links)
+        joined = connected_components(links.unionByName(rest))
 
     found = _labelled(classes.select("key_a", "key_b", "node"), "node", joined, "component_id")
     rows = signed.drop("signature").join(found.drop("node"), ["key_a", "key_b"], "left")
