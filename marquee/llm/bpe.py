@@ -38,6 +38,10 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+#: A word with the space before it: its tokens, their numbers as text, and the bytes they stand for.
+Unit = tuple[tuple[int, ...], str, bytes]
+
+
 class BytePairCodec:
     """Encodes and decodes with the vocabulary and merges of a tokenizer file (its JSON text)."""
 
@@ -61,9 +65,9 @@ class BytePairCodec:
         self._merged = np.array([ids[a + b] for a, b in merges], np.int64)
         self._first = np.array([ids.get(bytes([b]), 0) for b in range(256)], np.int64)
         self._split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self._units: dict[str, tuple[int, ...]] = {}  # words that follow a space, without it
-        self._firsts: dict[str, tuple[int, ...]] = {}
         self._digits = {i: str(i) for i in self.bytes_of}
+        self._units: dict[str, Unit] = {}  # words that follow a space, without it
+        self._firsts: dict[str, Unit] = {}
 
     def _merge(self, words: list[bytes]) -> list[list[int]]:
         """Apply the merges to many words at once: in each round, every word does its leftmost merge of lowest rank."""
@@ -116,12 +120,21 @@ class BytePairCodec:
                 start += len(self.bytes_of[token])
         yield from self._merge([data[start:]])[0]
 
-    def _learn(self, units: list[str]) -> dict[str, tuple[int, ...]]:
-        """Tokens of each unit; the merges of all their short words run together."""
-        split = {u: [w.encode() for w in _WORDS.findall(u)] for u in units}
+    def _unit(self, tokens: list[int]) -> Unit:
+        # Tuples of plain values cost the garbage collector nothing, however many are cached.
+        return tuple(tokens), ",".join([self._digits[t] for t in tokens]), b"".join([self.bytes_of[t] for t in tokens])
+
+    def _learn(self, units: list[str]) -> dict[str, Unit]:
+        """What is known of each unit; the merges of all their short words run together."""
+        # Letters after at most one space are always one word.
+        split = {u: [u.encode()] if u.removeprefix(" ").isalpha() else [w.encode() for w in _WORDS.findall(u)] for u in units}
         short = list({w for words in split.values() for w in words if len(w) <= self.lookahead})
         known = dict(zip(short, self._merge(short)))
-        return {u: tuple(chain.from_iterable(known[w] if w in known else self.word(w) for w in words)) for u, words in split.items()}
+        found = {}
+        for unit, words in split.items():
+            parts = [known[w] if w in known else list(self.word(w)) for w in words]
+            found[unit] = self._unit(parts[0] if len(parts) == 1 else list(chain.from_iterable(parts)))
+        return found
 
     def prepare(self, texts: Iterable[str]) -> None:
         """Learn the new words of a group of texts together, which is much faster than one by one."""
@@ -137,7 +150,7 @@ class BytePairCodec:
         self._units.update((u[1:], found[u]) for u in new)
         self._firsts = {u: found[u] for u in firsts}
 
-    def _plain(self, text: str) -> list[int]:
+    def _plain(self, text: str) -> list[Unit]:
         first, *rest = text.split(" ")
         try:
             units = list(map(self._units.__getitem__, rest))
@@ -146,13 +159,13 @@ class BytePairCodec:
             new = [" " + u for u in set(rest).difference(self._units)]
             found = self._learn(new)
             units = [self._units.get(u) or found[" " + u] for u in rest]
-        return list(chain(self._firsts.get(first) or self._learn([first])[first], chain.from_iterable(units)))
+        return [self._firsts.get(first) or self._learn([first])[first], *units] if first else units
 
-    def encode_blocks(self, text: str) -> Iterator[list[int]]:
-        """Token ids of a text, block by block. A special token's own text gives its id."""
+    def unit_blocks(self, text: str) -> Iterator[list[Unit]]:
+        """The encoded units of a text, block by block. A special token's own text gives its id."""
         for k, part in enumerate(self._split.split(text) if self._split else [text]):
             if k % 2:
-                yield [self.special[part]]
+                yield [self._unit([self.special[part]])]
                 continue
             start = 0
             while len(part) - start > _BLOCK and (cut := _UNIT.search(part, start + _BLOCK)):
@@ -163,33 +176,36 @@ class BytePairCodec:
 
     def encode(self, text: str) -> list[int]:
         """All token ids of a text."""
-        return list(chain.from_iterable(self.encode_blocks(text)))
-
-    def decode_blocks(self, blocks: Iterable[list[int]]) -> Iterator[str]:
-        """Text of a stream of token blocks. The only state is an unfinished character; broken bytes become U+FFFD."""
-        state = codecs.getincrementaldecoder("utf-8")("replace")
-        for block in blocks:
-            yield state.decode(b"".join(map(self.bytes_of.__getitem__, block)))
-        yield state.decode(b"", final=True)
+        return list(chain.from_iterable(unit[0] for block in self.unit_blocks(text) for unit in block))
 
     def decode(self, tokens: list[int]) -> str:
         """The text of a list of tokens."""
-        return "".join(self.decode_blocks([tokens]))
+        return "".join(decoded([b"".join(map(self.bytes_of.__getitem__, tokens))]))
 
     def digest(self, text: str) -> tuple[int, str, str]:
         """Token count, SHA-256 of the comma-joined ids and SHA-256 of the text decoded from those ids."""
-        ids, decoded, count = hashlib.sha256(), hashlib.sha256(), 0
+        ids, found, count = hashlib.sha256(), hashlib.sha256(), 0
 
-        def hashed() -> Iterator[list[int]]:
+        def hashed() -> Iterator[bytes]:
             nonlocal count
-            for block in filter(None, self.encode_blocks(text)):
-                ids.update(("," * bool(count) + ",".join(map(self._digits.__getitem__, block))).encode())
-                count += len(block)
-                yield block
-
-        for piece in self.decode_blocks(hashed()):
-            decoded.update(piece.encode())
-        return count, ids.hexdigest(), decoded.hexdigest()
+            for block in filter(None, self.unit_blocks(text)):
+                _, written, data = zip(*block)
+                written = ",".join(written)
+                ids.update(("," * bool(count) + written).encode())
+                count += written.count(",") + 1
+                yield b"".join(data)
+
+        for piece in decoded(hashed()):
+            found.update(piece.encode())
+        return count, ids.hexdigest(), found.hexdigest()
+
+
+def decoded(pieces: Iterable[bytes]) -> Iterator[str]:
+    """Text of a stream of token bytes. The only state is an unfinished character; broken bytes become U+FFFD."""
+    state = codecs.getincrementaldecoder("utf-8")("replace")
+    for piece in pieces:
+        yield state.decode(piece)
+    yield state.decode(b"", final=True)
 
 
 def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
