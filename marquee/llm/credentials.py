@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,39 @@ _ENDPOINT = r"(?:https?|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]+(?::[
 _LEAST_VALUE = 6
 _KINDS = ("assign", "access", "hex", "key", "endpoint")
 _SPANS = "array<struct<start: int, end: int>>"
+#: Finds that are added up at a time.
+_GROUP = 128
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What use makes of a value that is worked out once."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _walk(items: Column, output: str, group: Callable[[Column, Column], tuple[Column, Callable[[Column, Column, Column], Column]]]) -> Column:
+    """Walk over items from left to right, where each step knows the position that the one before it reached.
+
+    For a run of items and the position before it, group gives a value that the run shares, and the step: it maps that
+    value, a state (at, out) and an item to the next state. An array is copied whenever it grows, so each run gathers
+    its own outputs.
+    """
+    empty = F.array().cast(output)
+
+    def add(state: Column, first: Column, items: Column) -> Column:
+        def steps(some: Column) -> Column:
+            shared, step = group(state["at"], some)
+            begin = F.struct(state["at"].alias("at"), empty.alias("out"))
+            done = lambda s: F.struct(s["at"].alias("at"), F.concat(state["out"], F.array(s["out"])).alias("out"))
+            return _with(shared, lambda value: F.aggregate(some, begin, lambda s, item: step(value, s, item), done))
+
+        return _with(F.slice(items, first, F.lit(_GROUP)), steps)
+
+    def walk(items: Column) -> Column:
+        firsts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(_GROUP))).otherwise(F.array().cast("array<int>"))
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{output}>").alias("out"))
+        return F.aggregate(firsts, begin, lambda state, first: add(state, first, items), lambda s: F.struct(s["at"].alias("at"), F.flatten(s["out"]).alias("out")))
+
+    return _with(items, walk)
 
 
 def _spans(text: Column, pattern: str, least_value: int = 0) -> Column:
@@ -31,16 +66,15 @@ def _spans(text: Column, pattern: str, least_value: int = 0) -> Column:
     gaps, matches = (F.regexp_extract_all(text, tied, F.lit(k)) for k in (1, 2))
     values = F.regexp_extract_all(text, tied, F.lit(3)) if least_value else matches
     parts = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
-    def add(state: Column, part: Column) -> Column:
+    def add(_: Column, state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
         end = begin + F.length(part["match"])
         span = F.array(F.struct(begin.alias("start"), end.alias("end")))
-        kept = F.when(F.length(part["value"]) >= least_value, F.concat(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+        kept = F.when(F.length(part["value"]) >= least_value, F.concat(state["out"], span)).otherwise(state["out"])
+        return F.struct(end.alias("at"), kept.alias("out"))
 
-    found = F.aggregate(parts, start, add, lambda state: state["spans"])
+    found = _walk(parts, _SPANS, lambda at, some: (at, add))["out"]
     return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast(_SPANS))
 
 
@@ -111,14 +145,19 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     found = found.where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
     found = found.select(F.col("doc_id").alias("_found_id"), F.col("text_key").alias("_found_key"), F.col("spans").alias("_found_spans"))
     text = F.col("text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def cut(state: Column, s: Column) -> Column:
-        fresh = s["start"] >= state["at"]
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        out = F.when(fresh, F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(s["end"], state["at"]).alias("at"), out.alias("out"))
+    def group(at: Column, spans: Column) -> tuple[Column, Callable[..., Column]]:
+        # Each group cuts from its own part of the text, as finding a position takes a walk from the start.
+        reach = F.array_max(F.transform(spans, lambda s: s["end"]))
+        part = F.substring(text, at + 1, F.greatest(reach - at, F.lit(0)))
+
+        def cut(part: Column, state: Column, s: Column) -> Column:
+            gap = F.substring(part, state["at"] - at + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+            out = F.when(s["start"] >= state["at"], F.concat(state["out"], F.array(gap, F.lit(mark)))).otherwise(state["out"])
+            return F.struct(F.greatest(s["end"], state["at"]).alias("at"), out.alias("out"))
+
+        return part, cut
 
-    cleaned = F.aggregate("_found_spans", start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    cleaned = _with(_walk(F.col("_found_spans"), "array<string>", group), lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
     joined = docs.join(found, (key == F.col("_found_id")) & (F.xxhash64(text) == F.col("_found_key")), "left")
     return joined.withColumn("text", F.when(F.col("_found_spans").isNotNull(), cleaned).otherwise(text)).select(*docs.columns)
