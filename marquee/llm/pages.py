@@ -30,16 +30,14 @@ BROADCAST_CONTENTS = 200_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|button|title)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|([^<]+|<)""",
+    # A tag without an end stops at the next one, so that no part of a page is read once per open bracket.
+    r"""|<(/?)([a-z][a-z0-9]*+)((?:"[^"]*"|'[^']*'|[^'"<>])*+)(?:>|(?=<)|\Z)|<[!?][^>]*(?:>|\Z)|([^<]+|<)""",
     re.I | re.S,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NUMBER = re.compile(r"\d+")
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "input", "link", "meta", "param", "source", "track"}
-_CONTENT = re.compile(r"/(?:article|main)(?:[./\[]|$)")
-#: The heading of an article is its title, even if many articles share it.
-_TITLE = re.compile(r"/(?:article|main)[./\[](?:.*/)?h1(?:\.|$)")
 _CONTENT_TAGS = {"article", "main"}
 #: Elements that come in runs of any length. All of a run are one place in the tree; other elements are told apart by order.
 _ITEMS = {"p", "li", "dt", "dd", "tr", "td", "th", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "article"}
@@ -53,34 +51,59 @@ _SITE_WORDS = re.compile(
     r"consent|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|disqus|contentinfo|complementary)(?=$|[\s_-])",
     re.I,
 )
+#: Words that say how an element is laid out. Within an article, a name is the site's only if it has no other words
+#: besides: "related-posts" is, "share-price" may be what the article is about.
+_LAYOUT_WORDS = re.compile(r"(?:area|bar|block|body|bottom|box|buttons?|container|content|form|icons?|inline|inner|items?|left|links?|list|outer|panel|posts?|right|section|site|slot|title|top|unit|widget|wrap|wrapper|\d+)", re.I)
+_COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:responses|discussion)(?=$|[\s_-])", re.I)
 _OPEN, _WEAK, _SITE = range(3)
 
 
 @dataclass(slots=True)
 class _Element:
     tag: str
-    path: str
+    #: Key of the way to the element in the tree.
+    path: int
     parent: int
     #: Whether its tag or names say that it belongs to the site: no, perhaps, or surely.
     mark: int
+    #: Whether it is, or lies in, an article or main element.
+    content: bool = False
     chars: int = 0
     #: How many elements of each kind it holds so far.
     inner: Counter[str] = field(default_factory=Counter)
 
 
-def _mark(tag: str, names: str, path: str) -> int:
+def _digest(*parts: str) -> int:
+    """A 64-bit key of some texts."""
+    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _names_site(names: str, in_content: bool) -> bool:
+    """Whether class names or an id give an element to the site."""
+    names = _STATES.sub(" ", names)
+    if not in_content:
+        return bool(_SITE_WORDS.search(names) or _COMMENT_WORDS.search(names))
+    for name in names.split():
+        rest = _COMMENT_WORDS.sub(" ", _SITE_WORDS.sub(" ", name))
+        if rest != name and all(map(_LAYOUT_WORDS.fullmatch, re.findall(r"[^\s_-]+", rest))):
+            return True
+    return False
+
+
+def _mark(tag: str, names: str, in_content: bool) -> int:
     if tag in _SITE_TAGS:
         return _SITE
     # An article may have a header of its own, with its title. Its class names often are the topics it is filed under.
-    if tag in _WEAK_SITE_TAGS and not (tag == "header" and "/article" in path):
+    if tag in _WEAK_SITE_TAGS and not (tag == "header" and in_content):
         return _WEAK
-    return _WEAK if names and tag not in _CONTENT_TAGS and _SITE_WORDS.search(_STATES.sub(" ", names)) else _OPEN
+    return _WEAK if names and tag not in _CONTENT_TAGS and _names_site(names, in_content) else _OPEN
 
 
 def _parse(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
     """The elements of a page, parents first, and its blocks of text in page order, each with its element's place."""
-    elements, blocks = [_Element("", "", 0, _OPEN)], []
+    elements, blocks = [_Element("", 0, 0, _OPEN)], []
     stack = [0]
+    is_open: Counter[str] = Counter()
     text: list[str] = []
 
     def flush() -> None:
@@ -101,14 +124,16 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
         else:
             flush()
             if closes:
-                for k in range(len(stack) - 1, 0, -1):
-                    if elements[stack[k]].tag == tag:
-                        del stack[k:]
+                while is_open[tag]:
+                    closed = elements[stack.pop()].tag
+                    is_open[closed] -= 1
+                    if closed == tag:
                         break
             elif tag not in _VOID:
                 last = elements[stack[-1]].tag
                 if last in ("p", "li", "dt", "dd", "h1", "h2", "h3", "h4", "h5", "h6") and (tag == last or last[0] in "ph"):
                     stack.pop()
+                    is_open[last] -= 1
                 names = " ".join(next(filter(None, m.groups()), "") for m in _NAMES.finditer(attributes)) if attributes else ""
                 above = elements[stack[-1]]
                 # Numbers in names mostly count pages or posts.
@@ -116,14 +141,16 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
                 if tag not in _ITEMS:
                     above.inner[step] += 1
                     step = f"{step}[{above.inner[step]}]"
-                elements.append(_Element(tag, f"{above.path}/{step}", stack[-1], _mark(tag, names, above.path)))
+                content = above.content or tag in _CONTENT_TAGS
+                elements.append(_Element(tag, _digest(str(above.path), step), stack[-1], _mark(tag, names, above.content), content))
                 stack.append(len(elements) - 1)
+                is_open[tag] += 1
     flush()
     return elements, blocks
 
 
-def _blocks(page: str) -> list[tuple[str, str]]:
-    """Path and text of each block that no mark gives to the site, in page order.
+def _blocks(page: str) -> list[tuple[_Element, str]]:
+    """Element and text of each block that no mark gives to the site, in page order.
 
     A weak mark does not count on an element that holds the page's longest article or, on a page without one, its main
     element or most of its text.
@@ -148,7 +175,7 @@ def _blocks(page: str) -> list[tuple[str, str]]:
         around |= {k for k, e in enumerate(elements) if 2 * e.chars > elements[0].chars}
     for k, element in enumerate(elements):
         site[k] = site[k] or site[element.parent] or (element.mark == _WEAK and k not in around)
-    return [(elements[k].path, words) for k, words in blocks if not site[k]]
+    return [(elements[k], words) for k, words in blocks if not site[k]]
 
 
 def _host() -> Column:
@@ -156,17 +183,16 @@ def _host() -> Column:
     return F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
 
 
-def _digest(*parts: str) -> int:
-    """A 64-bit key of some texts."""
-    return int.from_bytes(hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+def _merged(blocks: list[tuple[_Element, str]]) -> dict[int, tuple[_Element, str]]:
+    """An element and all text of each path."""
+    merged: dict[int, tuple[_Element, list[str]]] = {}
+    for element, words in blocks:
+        merged.setdefault(element.path, (element, []))[1].append(words)
+    return {path: (element, " ".join(words)) for path, (element, words) in merged.items()}
 
 
-def _merged(blocks: list[tuple[str, str]]) -> dict[str, str]:
-    """All text of each path."""
-    merged: dict[str, list[str]] = {}
-    for path, words in blocks:
-        merged.setdefault(path, []).append(words)
-    return {path: " ".join(words) for path, words in merged.items()}
+def _content_key(path: int, words: str) -> int:
+    return _digest(str(path), words)
 
 
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,8 +201,12 @@ def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[str, int, int, int, float]] = []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             merged = _merged(_blocks(page or ""))
-            whole = _digest(*merged, *merged.values())
-            rows += [(host, _digest(path), _digest(path, words), whole, _CONTENT_DOUBT if _CONTENT.search(path) else _DOUBT) for path, words in merged.items() if not _TITLE.search(path)]
+            keys = {path: _content_key(path, words) for path, (_, words) in merged.items()}
+            whole = _digest(*map(str, keys.values()))
+            for path, (element, _) in merged.items():
+                # The heading of an article is its title, even if many articles share it.
+                if not (element.content and element.tag == "h1"):
+                    rows.append((host, path, keys[path], whole, _CONTENT_DOUBT if element.content else _DOUBT))
         types = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
         yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], ["host", "path", "content", "page", "doubt"])
 
@@ -219,8 +249,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
             for page, dropped in zip(batch.column("html").to_pylist(), batch.column("site_contents").to_pylist()):
                 dropped = set(dropped or ())
                 blocks = _blocks(page or "")
-                paths = {path for path, words in _merged(blocks).items() if _digest(path, words) in dropped} if dropped else ()
-                texts.append(" ".join(words for path, words in blocks if path not in paths))
+                paths = {path for path, (_, words) in _merged(blocks).items() if _content_key(path, words) in dropped} if dropped else ()
+                texts.append(" ".join(words for element, words in blocks if element.path not in paths))
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     return rows.select("page_id", "url", "html", "site_contents").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
