@@ -24,6 +24,11 @@ def _with_words(text: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(words), use), 0)
 
 
+def count_words(text: Column) -> Column:
+    """Number of words of a text as this search counts them; null for a null text."""
+    return _with_words(text, F.size)
+
+
 def _runs(words: Column, size: int) -> Column:
     """Hashes of all runs of size words, or null if there are fewer words."""
     starts = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size))
@@ -57,8 +62,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, percent: int = 80,
     """Documents that hold benchmark items: doc_id, item_id, n_item, n_shared.
 
     A pair is returned if at least percent of the item's distinct word shingles occur in the document. Null and
-    blank texts hold nothing. An item with fewer words than a shingle is found where all its words stand in a row. Rows that repeat one doc_id or
-    item_id are judged as one text. Other columns are not looked at.
+    blank texts hold nothing. An item with fewer words than a shingle is found where all its words stand in a
+    row. Rows that repeat one doc_id or item_id are judged as one text. If either table is empty, nothing is found.
+    Other columns are not looked at.
     """
     found = benchmark.select("item_id", item_shingles(F.col("text"), shingle_words).alias("found"))
     found = found.select("item_id", "found.size", F.explode("found.hashes").alias("shingle")).dropna()

@@ -54,7 +54,7 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch):
             languages = part.column("lang").dictionary_encode()
             data, offsets = text_bytes(part.column("text"))
-            owner = np.repeat(languages.indices.to_numpy(), np.diff(offsets))
+            owner = np.repeat(languages.indices.to_numpy().astype(np.int64), np.diff(offsets))
             names = languages.dictionary.to_pylist()
             for kind, size, value in (("trigram", TRIGRAMS, _trigram_buckets(data)), ("script", _N_SCRIPTS, _SCRIPT[data])):
                 counts = np.bincount(owner * size + value, minlength=len(names) * size)
@@ -112,7 +112,7 @@ def label_words(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_P
     begin = first[:-1][order]
     active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")  # texts longer than t
     stays = np.zeros(scores.shape, bool)
-    source = np.zeros(len(scores), np.int8)
+    source = np.zeros(len(scores), np.int32)
     best = np.zeros((len(order), scores.shape[1]), np.float32)
     for t, n in enumerate(active):
         at, now = begin[:n] + t, best[:n]
@@ -120,7 +120,7 @@ def label_words(scores: np.ndarray, first: np.ndarray, penalty: float = SWITCH_P
         switch = now[np.arange(n), top][:, None] - penalty
         source[at], stays[at] = top, now >= switch
         best[:n] = np.maximum(now, switch) + scores[at]
-    labels = np.zeros(len(scores), np.int8)
+    labels = np.zeros(len(scores), np.int32)
     state = best.argmax(axis=1)
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
@@ -151,7 +151,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 data, offsets = text_bytes(part.column("text"))
                 starts, ends, first = find_words(data, offsets)
                 known = _has_letter(part.column("text")) & bool(model.languages)
-                labels = label_words(_word_scores(data, starts, ends, model), first) if model.languages else np.zeros(len(starts), np.int8)
+                labels = label_words(_word_scores(data, starts, ends, model), first) if model.languages else np.zeros(len(starts), np.int32)
                 owner = np.repeat(np.arange(part.num_rows), np.diff(first))
                 counts = np.bincount(owner * len(names) + labels, minlength=part.num_rows * len(names)).reshape(-1, len(names))
                 share = counts.max(axis=1) / np.maximum(1, counts.sum(axis=1))

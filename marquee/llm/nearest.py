@@ -66,7 +66,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both frames have vec_id and embedding. Components count as whole 256ths, rounded down, so scores are exact
     integers; a tie goes to the smaller vec_id, and a query never finds its own id. Vectors that are null or have a null
-    or non-finite component take no part; a shorter vector counts as filled up with zeros. Each task compares one block
+    or non-finite component take no part; a shorter or empty vector counts as filled up with zeros. Each task compares one block
     of queries with one block of vectors, so memory does not grow with either.
     """
 
@@ -77,12 +77,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     schema = "ids binary, vectors binary"
     candidates = clean(vectors)
-    width = candidates.agg(F.max(F.size("vector"))).first()[0] or 0
+    width = max(1, candidates.agg(F.max(F.size("vector"))).first()[0] or 0)
     chosen = candidates.select("vector").orderBy(F.xxhash64("vec_id")).limit(PIVOTS).collect()
     pivots = np.zeros((len(chosen), width))
     for row, found in zip(pivots, chosen):
         row[: len(found[0])] = np.floor(np.array(found[0]) * 256)
-    asked = clean(queries).select("vec_id", F.slice("vector", 1, max(1, width)).alias("vector"))
+    asked = clean(queries).select("vec_id", F.slice("vector", 1, width).alias("vector"))
     asked = asked.repartition(F.floor(F.xxhash64("vec_id") / 2**50)).mapInArrow(_blocks(QUERY_BLOCK, width), schema)
     asked = asked.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
 
