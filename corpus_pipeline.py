@@ -14,6 +14,10 @@ from marquee.llm import bpe, contamination, credentials, jobs, near_duplicates,
 from marquee.llm.checkpoints import save
 from marquee.session import fresh_path
 
+#: Words that a benchmark item must have to drop a document. Shorter ones, such as "Yes", stand in many texts by chance;
+#: contamination.find_contamination still reports them.
+LEAST_ITEM_WORDS = 5
+
 
 def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of docs but for those that find returns by doc_id. Each row is judged by itself.
@@ -23,10 +27,11 @@ def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFra
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
     if rows == ids:
         return docs.join(find(docs).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    row = "_row" + "_" * max(map(len, docs.columns))  # longer than any other name
     ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-    numbered = save(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    found = find(numbered.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row")).distinct()
-    return numbered.join(found, "_row", "left_anti").select(*docs.columns)
+    numbered = save(ordered.withColumn(row, F.monotonically_increasing_id()))
+    found = find(numbered.withColumn("doc_id", F.col(row))).select(F.col("doc_id").alias(row)).distinct()
+    return numbered.join(found, row, "left_anti").select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -41,8 +46,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that hold benchmark items."""
+    """Drop the documents that hold benchmark items of at least LEAST_ITEM_WORDS words."""
     benchmark = spark.read.parquet(f"{source_dir}/benchmark.parquet")
+    benchmark = benchmark.where(contamination.count_words(F.col("text")) >= LEAST_ITEM_WORDS)
     return _without(docs, lambda rows: contamination.find_contamination(rows, benchmark))
 
 
