@@ -210,9 +210,12 @@ def test_page_notices_inside_articles_and_on_small_sites_are_dropped(spark):
 def test_pipeline_judges_rows_without_an_id_or_with_a_repeated_one(spark, tmp_path):
     item, copied, own = prose(30), prose(60), prose(60)
     secret = f"AKIA{'Q' * 16} {'aB3' * 12}"  # invented
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # An item of one word that many documents hold drops none of them.
+    spark.createDataFrame([(1, item), (2, own.split()[0])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, f"{prose(40)} {item}"), (None, own), (5, copied), (5, copied), (5, f"{item} {prose(40)}"), (5, secret), (None, secret), (7, copied)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
+    named = docs.withColumn("_row", F.lit("kept"))
+    assert {r["_row"] for r in corpus_pipeline.drop_benchmark_texts(spark, named, str(tmp_path)).collect()} == {"kept"}
     clean = corpus_pipeline.drop_benchmark_texts(spark, docs, str(tmp_path))
     assert sorted(map(str, clean.collect())) == sorted(map(str, docs.where(~F.col("text").contains(item)).collect()))
     single = corpus_pipeline.keep_one_of_each(spark, clean, str(tmp_path))
