@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.catalog import Catalog
 from marquee.operators import changes as ch
+from marquee.operators import collaborators as co
 from marquee.operators import credits as cr
 from marquee.operators import graph as gr
 from marquee.operators import learn as ml
@@ -433,6 +434,18 @@ def repeat_collaborators(spark: SparkSession, source_dir: str) -> DataFrame:
     return gr.repeat_collaborators(c.movie_cast, c.crew)
 
 
+def influential_people(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Everyone in the credits, with their share of a random walk from person to movie to person."""
+    c = credits_catalog(spark, source_dir)
+    return co.influential_people(c.movie_cast, c.crew)
+
+
+def collaborator_cores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Everyone in the credits, with how deep they lie in the dense groups of people who share movies."""
+    c = credits_catalog(spark, source_dir)
+    return co.collaborator_cores(c.movie_cast, c.crew)
+
+
 def similar_movies(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
     """Each rated movie's nearest neighbours among the movies that the same users rated."""
     ids = [F.col(raw).try_cast("int").alias(name) for raw, name in (("userId", "user_id"), ("movieId", "movie_id"))]
