@@ -13,6 +13,8 @@ from marquee.operators import credits as cr
 from marquee.operators import queries as q
 from marquee.operators import ratings as ra
 from marquee.operators import titles as ti
+from marquee.plans.build import build_from_frames
+from marquee.plans.report import load_report
 
 
 def catalog(spark, movies=(), cast=(), crew=(), users=(), ratings=()):
@@ -43,11 +45,53 @@ def test_exact_mean(spark):
 
 
 def test_most_active_users_ties_by_id_and_twins_stay_two(spark):
-    users = [(i, "Same Name", "same@example.com") for i in range(1, 13)]
-    ratings = [(i, 1, d("3.0"), i) for i in range(1, 12)] + [(12, 1, None, 0), (12, 2, None, 1)]
-    got = q.most_active_users(catalog(spark, users=users, ratings=ratings)).collect()
-    assert len(got) == 10 and got[0].ratings_count == 2
-    assert [r.ratings_count for r in got[1:]] == [1] * 9
+    # Names run against the ids, and users 3 and 4 are twins.
+    users = [(i, f"Name {20 - max(i, 4)}", "same@example.com") for i in range(1, 13)]
+    ratings = [(i, 1, d("3.0"), -i) for i in range(11, 0, -1)] + [(12, 1, None, 0), (12, 2, None, 1)]
+    got = q.most_active_users(catalog(spark, users=users[::-1], ratings=ratings)).collect()
+    assert [(r.name, r.ratings_count) for r in got] == [("Name 8", 2)] + [(f"Name {20 - max(i, 4)}", 1) for i in range(1, 10)]
+
+
+def test_stored_users_keep_name_and_email_through_a_load(spark):
+    stored = catalog(spark, users=[(1, "Chosen Name", None), (5, None, "own@example.com")])
+    raw = spark.createDataFrame([(1, 1, 3.0, 1), (2, 1, 3.0, 2), (5, 1, 3.0, 3)], schemas.RAW_RATINGS)
+    got = {r.id: (r.name, r.email) for r in ra.load_ratings(raw, stored).catalog.users.collect()}
+    assert sorted(got) == [1, 2, 5]
+    assert got[1] == ("Chosen Name", None) and got[5] == (None, "own@example.com") and all(got[2])
+
+
+def test_user_by_id_gives_one_row_or_none(spark):
+    c = catalog(spark, users=[(1, "A", "a@example.com"), (11, "B", None)])
+    assert [tuple(r) for r in q.user_by_id(c, 11).collect()] == [(11, "B", None)]
+    assert q.user_by_id(c, 2).count() == 0
+
+
+def test_credit_lists_are_typed(spark):
+    cast = "[{'cast_id': 4, 'character': 'Cook', 'credit_id': 'c1', 'gender': 2, 'id': 9, 'name': \"O'Dell\", 'order': None, 'profile_path': '/a.jpg'}]"
+    crew = "[{'credit_id': 'd1', 'department': 'Art', 'gender': 99999999999, 'id': 9, 'job': 'Painter', 'name': 'Bo', 'nickname': 'B'}]"
+    credits = spark.createDataFrame([("3.0", cast, crew), ("4", "[]", None), ("none", cast, crew)], schemas.RAW_CREDITS)
+    got = {r.movie_id: r for r in cr.parse_credit_lists(cr.filter_valid_movie_ids(credits)).collect()}
+    assert sorted(got) == [3, 4]
+    assert [m.asDict() for m in got[3].cast] == [
+        {"cast_id": 4, "character": "Cook", "credit_id": "c1", "gender": 2, "name": "O'Dell", "order": None, "profile_path": "/a.jpg"}]
+    assert [m.asDict() for m in got[3].crew] == [
+        {"credit_id": "d1", "department": "Art", "gender": None, "job": "Painter", "name": "Bo", "profile_path": None}]
+    assert got[4].cast == [] and got[4].crew is None
+
+
+def test_load_report_counts_each_step(spark):
+    cast = "[{'name': 'A'}, {'name': 'B', 'character': '" + "r" * 256 + "'}]"
+    credits = spark.createDataFrame([("1", cast, "[{'name': 'C'}]"), ("2", "[{'cut", None), ("word", "[]", "[]")], schemas.RAW_CREDITS)
+    ratings = spark.createDataFrame([(1, 1, 3.0, 1), (1, 7, 4.0, 2), (2, 7, None, 3), (2, 7, None, 3)], schemas.RAW_RATINGS)
+    titles = [(1, "1", "One"), (2, "1", "Again"), (3, "7", "NA"), (4, "9", "Unknown"), (5, "x", "Lost")]
+    metadata = spark.createDataFrame(titles, "line_no long, id string, title string")
+    plan = build_from_frames(spark, credits, ratings, metadata)
+    parsed = cr.parse_credit_text(cr.valid_lines(credits))
+    assert {r.metric: r.value for r in load_report(spark, plan, parsed).collect()} == {
+        "credits_rows_read": 3, "credits_rows_skipped": 1, "cast_cells_unparsable": 1, "crew_cells_unparsable": 1,
+        "cast_rows_loaded": 1, "crew_rows_loaded": 1, "members_rejected": 1,
+        "ratings_rows_read": 4, "ratings_movies_distinct": 2, "ratings_movies_missing": 1, "ratings_users_distinct": 2,
+        "metadata_rows_read": 5, "metadata_rows_valid": 3, "metadata_ids_unique": 2, "titles_matched": 1}
 
 
 def test_title_match_ignores_case_and_pools(spark):
