@@ -2,10 +2,12 @@
 
 A text is a row of units (bytes or words), and a passage is a window of a fixed number of them. The unit run with the
 smallest rolling hash in a window is its trigger. Triggers depend on the content alone, so equal windows have equal
-triggers, and all neighbouring windows with one trigger form a phrase. The work then takes two steps:
+triggers, and all neighbouring windows with one trigger form a phrase. The work then takes three steps:
 
 1. Equal phrases are gathered by their trigger, and all but the earliest are repeats as a whole.
-2. Where different phrases share a trigger, their windows are compared one by one.
+2. Where different phrases share a trigger, they are cut again by triggers almost as long as a window. Few of them still
+   share one, however much text there is.
+3. The windows of those few are compared one by one.
 
 Records travel in packed blocks, a few bytes each. Each task first settles what it can among its own records, so that
 a passage found in very many documents sends a few records per task and not one per document.
@@ -26,10 +28,14 @@ from marquee.llm.words import mix, slices
 
 _RECORD = np.dtype([("trigger", "<u4"), ("phrase", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("n", "u1"), ("state", "u1")])
 _STEPS = ("doc", "start")
-#: Single windows are compared in so many rounds, by their hashes, so that only a share of them is on disk at a time.
-_SHARES = 2
 #: Text behind the records that one bucket gathers. More text means more buckets, not larger ones.
 _BUCKET_BYTES = 8_000_000
+#: Text of the documents whose results are gathered together, and text that is hashed at once.
+_PART_BYTES, _PIECE_BYTES = 64_000_000, 250_000
+#: A trigger with more phrases than this in one task is known to have several, and its phrases need not meet.
+_PHRASES = 16
+#: Windows of neighbouring records that are joined into one span.
+_JOINED = 128
 #: What is known of a record: nothing yet; a repeat; to be compared window by window; the same, but known elsewhere.
 _OPEN, _REPEAT, _COMPARE, _COPY = range(4)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -83,21 +89,37 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _phrases(texts: pa.Array, docs: np.ndarray, units: Units) -> np.ndarray:
-    """A record for each phrase: neighbouring windows with one trigger."""
+def _wanted_windows(wanted: pa.ListArray, borders: np.ndarray, window: int) -> np.ndarray:
+    """Starts of the windows of the wanted phrases, given as start * 256 + n."""
+    spans = wanted.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
+    first, sizes = spans >> 8, spans & 255
+    starts = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    owner = np.repeat(owner, sizes)
+    return (borders[owner] + starts)[starts + window <= np.diff(borders)[owner]]
+
+
+def _phrases(texts: pa.Array, docs: np.ndarray, units: Units, trigger: int, wanted: pa.ListArray | None = None) -> np.ndarray:
+    """A record for each phrase: neighbouring windows with one trigger, of all windows or the wanted ones."""
     hashes, borders = units.hashes(texts)
-    starts = _windows_inside(borders, units.window)
+    starts = _windows_inside(borders, units.window) if wanted is None else _wanted_windows(wanted, borders, units.window)
     if not len(starts):
         return np.zeros(0, _RECORD)
-    triggers = mix(run_hashes(hashes, units.trigger))
+    whole = run_hashes(hashes, units.window)
+    if trigger == units.window:
+        records = np.zeros(len(starts), _RECORD)
+        records["phrase"], records["n"] = mix(whole[starts]), 1
+        owner = np.searchsorted(borders, starts, "right") - 1
+        records["doc"], records["start"] = docs[owner], starts - borders[owner]
+        return records
+    triggers = mix(run_hashes(hashes, trigger))
     low = np.uint64((1 << int(len(triggers)).bit_length()) - 1)
     # The place breaks ties towards the left, whatever the text around.
-    chosen = _smallest(triggers & ~low | np.arange(len(triggers), dtype=np.uint64), units.window - units.trigger + 1)
+    chosen = _smallest(triggers & ~low | np.arange(len(triggers), dtype=np.uint64), units.window - trigger + 1)
     place = (chosen & low)[starts].astype(np.int64)
     opens = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
     sizes = np.diff(opens, append=len(starts))
     first, last = starts[opens], starts[opens + sizes - 1]
-    whole = run_hashes(hashes, units.window)
     # The first and the last window overlap, so together they tell the whole phrase.
     records = np.zeros(len(opens), _RECORD)
     records["trigger"] = triggers[place[opens]] >> np.uint64(32)
@@ -107,61 +129,56 @@ def _phrases(texts: pa.Array, docs: np.ndarray, units: Units) -> np.ndarray:
     return records
 
 
-def _single_windows(texts: pa.Array, docs: np.ndarray, wanted: pa.ListArray, units: Units) -> np.ndarray:
-    """A record for each window of the wanted phrases, given as start * 256 + n."""
-    hashes, borders = units.hashes(texts)
-    whole, triggers = run_hashes(hashes, units.window), run_hashes(hashes, units.trigger)
-    spans = wanted.flatten().to_numpy()
-    owner = np.repeat(np.arange(len(texts)), np.diff(wanted.offsets.to_numpy()))
-    first, sizes = spans >> 8, spans & 255
-    starts = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    owner = np.repeat(owner, sizes)
-    fits = starts + units.window <= np.diff(borders)[owner]
-    starts, owner = starts[fits], owner[fits]
-    records = np.zeros(len(starts), _RECORD)
-    at = borders[owner] + starts
-    # The whole window is hashed here; one byte of its first units is enough to back that up.
-    records["trigger"], records["phrase"] = mix(triggers[at]) >> np.uint64(56), mix(whole[at])
-    records["doc"], records["start"], records["n"] = docs[owner], starts, 1
-    return records
+def _settle(records: np.ndarray, same_document: bool, most: int | None) -> None:
+    """Mark the open records that repeat an earlier one as repeats, and those whose trigger has over most phrases, if given."""
+    if not len(records):
+        return
+    order = np.argsort(records["phrase"])
+    phrase, trigger, doc = (records[name][order] for name in ("phrase", "trigger", "doc"))
+    opens = np.flatnonzero(np.append(True, (phrase[1:] != phrase[:-1]) | (trigger[1:] != trigger[:-1])))
+    sizes = np.diff(opens, append=len(order))
+    first = np.repeat(np.minimum.reduceat(doc, opens), sizes)
+    later = doc > first
+    if same_document:
+        start = records["start"][order]
+        earliest = np.minimum.reduceat(np.where(later, np.iinfo(np.int32).max, start), opens)
+        later |= start > np.repeat(earliest, sizes)
+    state = records["state"][order]
+    if most is not None:
+        _, group, phrases = np.unique(trigger[opens], return_inverse=True, return_counts=True)
+        state[(state == _OPEN) & ~later & np.repeat(phrases[group] > most, sizes)] = _COMPARE
+    state[(state == _OPEN) & later] = _REPEAT
+    records["state"][order] = state
+
+
+def _blocks(records: np.ndarray, bucket: np.ndarray, name: str) -> pa.RecordBatch:
+    """The records of each bucket as one row."""
+    order = np.argsort(bucket.astype(np.uint16) if bucket.max(initial=0) < 1 << 16 else bucket, kind="stable")
+    # Whole records move faster than their fields.
+    records, bucket = records.view(f"V{_RECORD.itemsize}")[order].view(_RECORD), bucket[order]
+    opens = np.flatnonzero(np.diff(bucket, prepend=-1))
+    blocks = [_to_bytes(part) for part in np.split(records, opens[1:])] if len(records) else []
+    return pa.record_batch([pa.array(bucket[opens], pa.int32()), pa.array(blocks, pa.binary())], [name, "records"])
 
 
-def _settle(records: np.ndarray, same_document: bool) -> np.ndarray:
-    """Mark the records that repeat an earlier one as repeats, and those whose trigger has several phrases."""
-    records = records[np.lexsort((records["start"], records["doc"], records["phrase"], records["trigger"]))]
-    new_trigger = np.diff(records["trigger"].astype(np.int64), prepend=-1) != 0
-    new_phrase = new_trigger | np.append(True, records["phrase"][1:] != records["phrase"][:-1])[: len(records)]
-    first = np.maximum.accumulate(np.where(new_phrase, np.arange(len(records)), 0))
-    later = records["doc"] > records["doc"][first]
-    if same_document:
-        later |= (records["doc"] == records["doc"][first]) & (records["start"] > records["start"][first])
-    group = np.cumsum(new_trigger) - 1
-    several = np.bincount(group, new_phrase)[group] > 1 if len(records) else later
-    open_ones = records["state"] == _OPEN
-    records["state"][open_ones & several] = _COMPARE
-    records["state"][open_ones & later] = _REPEAT
-    return records
+def _part(docs: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(docs.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
 
 
 def _packed(records: np.ndarray, buckets: int, same_document: bool, final: bool) -> pa.RecordBatch:
     """Settle what is known in this task, and pack the rest by trigger and the settled records by document."""
-    records = _settle(records, same_document)
-    if final:
-        records["state"][records["state"] == _COMPARE] = _OPEN
-    settled = records["state"] != _OPEN
-    bucket = np.where(settled, records["doc"] % buckets, (records["trigger"] ^ (records["phrase"] * final).astype(np.uint32)) % buckets)
+    _settle(records, same_document, None if final else _PHRASES)
+    key = records["phrase"] if final else records["trigger"]
+    bucket = np.where(records["state"] == _OPEN, (key % key.dtype.type(buckets)).astype(np.int64), _part(records["doc"], buckets))
     # Two phrases of a trigger stay with it, so that other tasks learn that it has several.
     compared = np.flatnonzero(records["state"] == _COMPARE)
-    rank = np.arange(len(compared)) - np.searchsorted(records["trigger"][compared], records["trigger"][compared])
-    ends = np.flatnonzero((rank == 0) | (np.diff(records["trigger"][compared].astype(np.int64), append=-1) != 0))
-    copies = records[compared[ends]]
-    copies["state"] = _COPY
-    records, bucket = np.concatenate([records, copies]), np.concatenate([bucket, copies["trigger"] % buckets])
-    order = np.lexsort((records["start"], records["doc"], bucket))
-    records, bucket = records[order], bucket[order]
-    opens = np.flatnonzero(np.diff(bucket, prepend=-1))
-    blocks = [_to_bytes(part) for part in np.split(records, opens[1:])] if len(records) else []
-    return pa.record_batch([pa.array(bucket[opens], pa.int32()), pa.array(blocks, pa.binary())], ["bucket", "records"])
+    if len(compared):
+        compared = compared[np.lexsort((records["phrase"][compared], records["trigger"][compared]))]
+        change = np.flatnonzero(np.diff(records["trigger"][compared].astype(np.int64), prepend=-1))
+        copies = records[compared[np.concatenate([change, np.append(change[1:], len(compared)) - 1])]]
+        copies["state"] = _COPY
+        records, bucket = np.concatenate([records, copies]), np.concatenate([bucket, copies["trigger"].astype(np.int64) % buckets])
+    return _blocks(records, bucket, "bucket")
 
 
 def _to_bytes(records: np.ndarray) -> bytes:
@@ -187,22 +204,50 @@ def _unpacked(blocks: list[bytes]) -> np.ndarray:
     return np.concatenate([np.zeros(0, _RECORD), *map(_from_bytes, blocks)])
 
 
-def _resolve(packed: DataFrame, units: Units, final: bool) -> DataFrame:
+def _joined(records: np.ndarray) -> np.ndarray:
+    """Sorted by document, state and start, with neighbouring windows of one document and state as one record."""
+    records = records[np.lexsort((records["start"], records["state"], records["doc"]))]
+    # Equal rows of a table have equal records.
+    records = records[np.append(True, records[1:] != records[:-1])[: len(records)]]
+    start, n = records["start"].astype(np.int64), records["n"].astype(np.int64)
+    same = (records["doc"][1:] == records["doc"][:-1]) & (records["state"][1:] == records["state"][:-1])
+    run = np.cumsum(np.append(True, ~(same & (start[1:] == start[:-1] + n[:-1])))[: len(records)])
+    # A span holds at most 255 windows, and no record has more than half as many.
+    before = np.cumsum(n) - n
+    opens = np.flatnonzero(np.diff(run, prepend=0))
+    piece = (before - np.repeat(before[opens], np.diff(opens, append=len(records)))) // _JOINED
+    opens = np.flatnonzero((np.diff(run, prepend=0) != 0) | (np.diff(piece, prepend=0) != 0))
+    found = records[opens]
+    if len(opens):
+        found["n"] = np.add.reduceat(n, opens)
+    return found
+
+
+def _resolve(packed: DataFrame, units: Units, parts: int, final: bool) -> DataFrame:
     """Settle the records of each bucket: for each document, its repeats and the phrases still to compare."""
 
     def resolve(table: pa.Table) -> pa.Table:
         records = _unpacked(table.column("records").to_pylist())
-        known = records[(records["state"] == _REPEAT) | (records["state"] == _COMPARE)]
-        rest = _settle(records[(records["state"] == _OPEN) | (records["state"] == _COPY)], units.same_document)
-        wanted = (_REPEAT,) if final else (_REPEAT, _COMPARE)
-        out = np.concatenate([known, rest[np.isin(rest["state"], wanted)]])
-        out = out[np.lexsort((out["start"], out["state"], out["doc"]))]
-        opens = np.flatnonzero((np.diff(out["doc"], prepend=-1) != 0) | (np.diff(out["state"].astype(int), prepend=-1) != 0))
-        spans = pa.array(out["start"].astype(np.int64) << 8 | out["n"])
-        lists = pa.ListArray.from_arrays(pa.array(np.append(opens, len(out)), pa.int32()), spans)
-        return pa.table([pa.array(out["doc"][opens]), pa.array(out["state"][opens] == _REPEAT), lists], ["doc", "repeat", "spans"])
-
-    return packed.groupBy("bucket").applyInArrow(resolve, "doc long, repeat boolean, spans array<long>")
+        known = (records["state"] == _REPEAT) | (records["state"] == _COMPARE)
+        rest = records[~known]
+        # Copies count as phrases of their trigger, but their own records are elsewhere.
+        _settle(rest, units.same_document, None if final else 1)
+        found = np.concatenate([records[known], rest[(rest["state"] == _REPEAT) | (rest["state"] == _COMPARE)]])
+        found["trigger"] = found["phrase"] = 0
+        return pa.Table.from_batches([_blocks(found, _part(found["doc"], parts), "part")])
+
+    def gather(table: pa.Table) -> pa.Table:
+        records = _joined(_unpacked(table.column("records").to_pylist()))
+        docs = np.flatnonzero(np.append(True, records["doc"][1:] != records["doc"][:-1])[: len(records)])
+        spans, columns = records["start"].astype(np.int64) << 8 | records["n"], []
+        for state in (_REPEAT, _COMPARE):
+            chosen = records["state"] == state
+            ends = np.append(0, np.cumsum(chosen))[np.append(docs, len(records))]
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(spans[chosen])))
+        return pa.table([pa.array(records["doc"][docs]), *columns], ["doc", "spans", "compare"])
+
+    blocks = packed.groupBy("bucket").applyInArrow(resolve, "part int, records binary")
+    return blocks.groupBy("part").applyInArrow(gather, "doc long, spans array<long>, compare array<long>")
 
 
 def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
@@ -211,29 +256,27 @@ def repeated_windows(docs: DataFrame, units: Units) -> DataFrame:
     docs has doc (long, never null) and text. Each document has at most one row in the result.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // _BUCKET_BYTES
-
-    def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                yield _packed(_phrases(part.column("text"), part.column("doc").to_numpy(), units), buckets, units.same_document, False)
+    buckets, parts = 1 + size // _BUCKET_BYTES, 1 + size // _PART_BYTES
 
-    def windows(share: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(trigger: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch):
-                    found = _single_windows(part.column("text"), part.column("doc").to_numpy(), part.column("spans"), units)
-                    yield _packed(found[found["phrase"] % _SHARES == share], buckets, units.same_document, True)
-
-        return pack
-
-    schema = "bucket int, records binary"
-    first = save(_resolve(docs.select("doc", "text").mapInArrow(phrases, schema), units, False))
-    compare = first.where("not repeat").groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    again = docs.select("doc", "text").join(compare, "doc").select("doc", "text", "spans")
-    spans = first.where("repeat").select("doc", "spans")
-    for share in range(_SHARES):
-        spans = spans.unionByName(save(_resolve(again.mapInArrow(windows(share), schema), units, True).select("doc", "spans")))
+                    # Small pieces stay in the processor's cache.
+                    pieces = slices(part, max_bytes=_PIECE_BYTES)
+                    found = [_phrases(p.column("text"), p.column("doc").to_numpy(), units, trigger, *p.columns[2:]) for p in pieces]
+                    yield _packed(np.concatenate(found), buckets, units.same_document, trigger == units.window)
+
+        return packed
+
+    texts, spans = docs.select("doc", "text"), None
+    rows = texts
+    for trigger in (units.trigger, units.window - units.window // 8, units.window):
+        packed = rows.mapInArrow(pack(trigger), "bucket int, records binary")
+        found = save(_resolve(packed, units, parts, trigger == units.window))
+        repeats = found.where(F.size("spans") > 0).select("doc", "spans")
+        spans = spans.unionByName(repeats) if spans else repeats
+        rows = texts.join(found.where(F.size("compare") > 0).select("doc", "compare"), "doc")
     return save(spans.groupBy("doc").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 

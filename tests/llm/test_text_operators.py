@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marquee.llm import bpe, contamination, credentials, language, near_duplicates, nearest, pages, passages, quality
+from marquee.llm import bpe, contamination, credentials, language, near_duplicates, nearest, pages, passages, quality, repeats
 
 RANDOM = random.Random(11)
 WORDS = [f"{a}{b}" for a in ("ba", "ke", "lo", "mi", "su") for b in ("ra", "ten", "vo", "x")]
@@ -70,6 +70,18 @@ def test_repeated_bytes(docs, texts):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in rows} == want
 
 
+def test_long_repeats_are_found_as_few_spans(spark):
+    """A copied passage costs a record per some hundred bytes, also where its table rows are repeated."""
+    passage = "".join(f"{k * 7919 % 10007} " for k in range(1000))  # made up for the test
+    rows = [(1, f"first {passage} end"), (2, f"second {passage} stop"), (2, f"second {passage} stop")]
+    units = repeats.Units(passages._byte_units, 50, 25, same_document=False)
+    found = repeats.repeated_windows(spark.createDataFrame(rows, "doc long, text string"), units).collect()
+    assert [r["doc"] for r in found] == [2]
+    windows = sorted(k for span in found[0]["spans"] for k in range(span >> 8, (span >> 8) + (span & 255)))
+    assert windows == list(range(6, 6 + len(passage) + 2 - 50 + 1))
+    assert len(found[0]["spans"]) < len(passage) / 50
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for doc_id, text in dict(texts).items():
