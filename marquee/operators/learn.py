@@ -26,6 +26,8 @@ REGULARISATION = 0.05
 # Default start of the ratings to predict: 2016-01-01.
 CUT = 1451606400
 _USERS, _MOVIES = 1024, 4096
+# Lengths of user factors for which the reach of movies is noted, and what rounding may change in a score.
+_LENGTHS, _SLACK = 64, 1e-9
 
 
 @dataclass(frozen=True)
@@ -94,49 +96,77 @@ def predict_ratings(ratings: DataFrame, cut: int = CUT, pairs: DataFrame | None
     return found.select(*keys, F.greatest(F.lit(0.5), F.least(F.lit(5.0), prediction)).alias("prediction"))
 
 
+def _length(vector: str) -> Column:
+    """Length of the factors in a vector, without its offsets."""
+    return F.sqrt(F.aggregate(F.slice(vector, 3, RANK), F.lit(0.0), lambda total, x: total + x * x))
+
+
+def _without_rated(scores: np.ndarray, movie_ids: np.ndarray, rated: np.ndarray, n_rated: np.ndarray) -> np.ndarray:
+    """Set the scores of each user's rated movies to minus infinity; movie_ids must ascend."""
+    at = np.minimum(np.searchsorted(movie_ids, rated), len(movie_ids) - 1)
+    here = movie_ids[at] == rated
+    scores[np.repeat(np.arange(len(scores)), n_rated)[here], at[here]] = -np.inf
+    return scores
+
+
 def recommend_movies(ratings: DataFrame, count: int = 10) -> DataFrame:
     """The movies each user would like best among those without a row of theirs: user_id, rank, movie_id, prediction.
 
-    Blocks of users meet blocks of movies, and each such pair of blocks returns its best movies per user. So a task's
-    memory does not grow with the number of users or movies.
+    A few movies that most users like give each user a least score: that of the last of their best among these. Then
+    blocks of users meet blocks of movies, but only where the offsets and the lengths of the factors allow such a score.
+    Both are sorted by what decides that, so most pairs of blocks never meet. No movie that belongs in the answer is lost,
+    and a task's memory does not grow with the number of users or movies.
     """
     model = fit(ratings)
     users = _with_unknown(ratings.groupBy("user_id").agg(F.collect_set("movie_id").alias("rated")), model, "user_id")
     movies = _with_unknown(ratings.select("movie_id").distinct(), model, "movie_id")
-
-    def pack(key: str, vector: str, size: int):
-        def packed(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for start in range(0, len(frame), size):
-                    part = frame.iloc[start : start + size]
-                    row = {"ids": [part[key].to_numpy().tobytes()], "vectors": [np.stack(part[vector]).tobytes()]}
-                    if "rated" in part:
-                        row |= {"n_rated": [part["rated"].map(len).to_numpy().tobytes()], "rated": [np.concatenate(part["rated"].to_list()).astype(np.int64).tobytes()]}
-                    yield pd.DataFrame(row)
-
-        return packed
-
-    asked = users.mapInPandas(pack("user_id", "user_vector", _USERS), "ids binary, vectors binary, n_rated binary, rated binary")
-    offered = movies.mapInPandas(pack("movie_id", "movie_vector", _MOVIES), "ids binary, vectors binary").toDF("movie_ids", "movie_vectors")
+    usual, longest = model.users.agg(F.avg(_length("user_vector")), F.max(_length("user_vector"))).first()
+    promise = F.desc(F.element_at("movie_vector", 1) + F.lit(usual or 0.0) * _length("movie_vector"))
+    liked = sorted(movies.orderBy(promise, "movie_id").limit(_MOVIES).collect(), key=lambda r: r.movie_id)
+    liked_ids, liked_vectors = np.array([r.movie_id for r in liked], np.int64), np.array([r.movie_vector for r in liked])
+    # What a block of movies can reach is noted for these lengths of a user's factors.
+    lengths = np.linspace(0, (longest or 0.0) * (1 + _SLACK) + _SLACK, _LENGTHS + 1)[1:]
+
+    def ask(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), _USERS):
+                part = frame.iloc[start : start + _USERS]
+                vectors, n_rated = np.stack(part["user_vector"]), part["rated"].map(len).to_numpy(np.int64)
+                rated = np.concatenate(part["rated"].to_list()).astype(np.int64)
+                least = np.full(len(part), -np.inf)
+                if len(liked_ids) >= count:
+                    least = np.partition(_without_rated(vectors @ liked_vectors.T, liked_ids, rated, n_rated), -count, axis=1)[:, -count] - _SLACK
+                step = int(np.searchsorted(lengths, np.linalg.norm(vectors[:, 2:], axis=1).max()))
+                row = [part["user_id"].to_numpy(np.int64), vectors, n_rated, rated, least]
+                yield pd.DataFrame([[*(x.tobytes() for x in row), step, (least - vectors[:, 1]).min()]], columns=["ids", "vectors", "n_rated", "rated", "least", "step", "needed"])
+
+    def offer(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), _MOVIES):
+                part = frame.iloc[start : start + _MOVIES].sort_values("movie_id")
+                vectors = np.stack(part["movie_vector"])
+                reach = (vectors[:, :1] + np.linalg.norm(vectors[:, 2:], axis=1)[:, None] * lengths).max(axis=0)
+                yield pd.DataFrame({"movie_ids": [part["movie_id"].to_numpy(np.int64).tobytes()], "movie_vectors": [vectors.tobytes()], "reach": [reach]})
+
+    asked = users.orderBy(_length("user_vector")).mapInPandas(ask, "ids binary, vectors binary, n_rated binary, rated binary, least binary, step int, needed double")
+    offered = movies.orderBy(promise).mapInPandas(offer, "movie_ids binary, movie_vectors binary, reach array<double>")
     mean = model.mean
 
     def best(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples():
                 user_ids, movie_ids = np.frombuffer(row.ids, np.int64), np.frombuffer(row.movie_ids, np.int64)
-                order = np.argsort(movie_ids)
-                movie_ids = movie_ids[order]
-                scores = mean + np.frombuffer(row.vectors).reshape(len(user_ids), -1) @ np.frombuffer(row.movie_vectors).reshape(len(movie_ids), -1)[order].T
-                rated = np.frombuffer(row.rated, np.int64)
-                at = np.minimum(np.searchsorted(movie_ids, rated), len(movie_ids) - 1)
-                here = movie_ids[at] == rated
-                scores[np.repeat(np.arange(len(user_ids)), np.frombuffer(row.n_rated, np.int64))[here], at[here]] = -np.inf
+                scores = np.frombuffer(row.vectors).reshape(len(user_ids), -1) @ np.frombuffer(row.movie_vectors).reshape(len(movie_ids), -1).T
+                _without_rated(scores, movie_ids, np.frombuffer(row.rated, np.int64), np.frombuffer(row.n_rated, np.int64))
+                user, movie = np.nonzero((scores >= np.frombuffer(row.least)[:, None]) & (scores > -np.inf))
+                found = scores[user, movie]
                 # Equal predictions keep the order of the ids.
-                top = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-                found = np.take_along_axis(scores, top, axis=1)
-                open_ones = np.isfinite(found)
-                yield pd.DataFrame({"user_id": np.broadcast_to(user_ids[:, None], top.shape)[open_ones], "movie_id": movie_ids[top][open_ones], "prediction": found[open_ones]})
+                order = np.lexsort((movie, -found, user))
+                user, movie, found = user[order], movie[order], found[order]
+                top = np.arange(len(user)) - np.searchsorted(user, user) < count
+                yield pd.DataFrame({"user_id": user_ids[user[top]], "movie_id": movie_ids[movie[top]], "prediction": mean + found[top]})
 
-    found = asked.crossJoin(offered).mapInPandas(best, "user_id long, movie_id long, prediction double")
+    pairs = asked.join(offered, F.expr("reach[step] >= needed")).select("ids", "vectors", "n_rated", "rated", "least", "movie_ids", "movie_vectors")
+    found = pairs.mapInPandas(best, "user_id long, movie_id long, prediction double")
     order = Window.partitionBy("user_id").orderBy(F.desc("prediction"), "movie_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("user_id", "rank", "movie_id", "prediction")

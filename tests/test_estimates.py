@@ -97,3 +97,19 @@ def test_recommendations_leave_out_movies_with_a_row(spark):
     assert [r.movie_id for r in found[:2]] == [3, 2] and {r.movie_id for r in found[2:]} == {1, 3}
     assert found[2].prediction >= found[3].prediction
     assert learn.recommend_movies(ratings.where("rating is null")).count() == 0
+
+
+def test_recommendations_of_small_blocks_equal_those_of_all_pairs(spark, monkeypatch):
+    """Made-up ratings with 32-bit ids, in blocks so small that most of them never meet."""
+    rows = [(u, m, float(1 + (u * m + u % 3 * m) % 9) / 2, 1) for u in range(60) for m in range(90) if (u * 31 + m * 17) % 5 == 0]
+    ratings = spark.createDataFrame(rows, "user_id int, movie_id int, rating double, timestamp long")
+    model = learn.fit(ratings)
+    monkeypatch.setattr(learn, "fit", lambda _: model)
+    monkeypatch.setattr(learn, "_USERS", 4)
+    monkeypatch.setattr(learn, "_MOVIES", 8)
+    movies, rated = model.movies.collect(), {(u, m) for u, m, *_ in rows}
+    want = {}
+    for user in model.users.collect():
+        scores = [(-sum(a * b for a, b in zip(user.user_vector, m.movie_vector)), m.movie_id) for m in movies if (user.user_id, m.movie_id) not in rated]
+        want |= {(user.user_id, k + 1): (movie, pytest.approx(model.mean - score)) for k, (score, movie) in enumerate(sorted(scores)[:3])}
+    assert {(r.user_id, r["rank"]): (r.movie_id, r.prediction) for r in learn.recommend_movies(ratings, count=3).collect()} == want
