@@ -122,3 +122,16 @@ def test_unloadable_rating_commits_nothing(spark, source):
     assert store.committed_attempt(spark, root, "credits") is not None
     assert store.committed_attempt(spark, root, "ratings") is None
     assert store.committed_attempt(spark, root, "published") is None
+
+
+def test_rated_movies_need_no_parsed_credits(spark, source):
+    root = tempfile.mkdtemp(prefix="marquee-build-")
+    got = store.build_rated_movies(spark, *inputs(spark, source), root)
+    assert store.committed_attempt(spark, root, "titles") is not None
+    assert store.committed_attempt(spark, root, "parse") is None
+    # The full build goes on from there, and keeps these tables.
+    store.build_catalog(spark, *inputs(spark, source), root)
+    want = store.published_catalog(spark, root)
+    for name in ("movies", "users", "ratings"):
+        assert Counter(spark_rows(got.table(name))) == Counter(spark_rows(want.table(name))), name
+    assert want.movie_cast.count() > 0
