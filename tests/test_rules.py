@@ -280,6 +280,22 @@ def test_python_helper_is_only_for_unusual_cells(spark):
     assert accepted == [True, False]
 
 
+def test_common_cells_are_read_like_python_literals(spark):
+    import json
+
+    from marquee.functions.literals import JSON_OPTIONS, fast_json
+    # Cells made up for this test: None and escapes inside strings, both quote styles, odd spaces, and a very long list.
+    cells = ["[]", " [ { } , {'a': None} ] ", "[{'a': 'None, None', \"b\": \"it's None\", 'c': None}]", r"[{'a': '\x41\\x41\'', 'b': -7}]",
+             "[" + ", ".join("{'a': 'None', 'b': None, 'c': 12}" for _ in range(20_000)) + "]"]
+    other = ["[{'a': 'x'},]", "[{'a': 'x' 'y'}]", "[{'a': 'x'", "[{'a': 012}]", "[{'a': None1}]", "{'a': 1}", "[{'a': ['x']}]", None]
+    df = spark.createDataFrame([(k, c) for k, c in enumerate(cells + other)], "k int, c string")
+    accepted, text = fast_json(F.col("c"))
+    rows = df.select(accepted, F.from_json(text, "array<map<string,string>>", JSON_OPTIONS)).collect()
+    assert [bool(r[0]) for r in rows] == [True] * len(cells) + [False] * len(other)
+    assert [r[1] for r in rows[:len(cells)]] == [json.loads(literal_to_json(c)) for c in cells]
+    assert all(r[1] is None for r in rows[len(cells):])
+
+
 def test_components_on_a_long_chain_and_separation_degrees(spark):
     from marquee.operators import graph
     # Invented names: person k and k+1 share movie k, so the chain is one group of 40.
