@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marquee.operators.graph import memberships
 from marquee.session import work_dir
 
 #: Rounds between two checkpoints of the influence walk.
@@ -54,14 +53,19 @@ def influential_people(movie_cast: DataFrame, crew: DataFrame, damping: float =
     return people.join(ranks, "name").select("name", "movies", "influence")
 
 
-def _with_at_least(rows: DataFrame, key: str) -> DataFrame:
-    """Per key and level, how many of its rows have that level or a higher one: key, level, n.
+def _settle(links: DataFrame, levels: DataFrame, least_people: int) -> DataFrame:
+    """One round of :func:`collaborator_cores` over links (person, movie_id) and levels: person, level, before.
 
-    Rows of one level are counted before they meet, so a key has as many rows in the window as it has levels.
+    Neither a movie nor a person needs all its rows in one place: a movie's highest levels are picked before its rows
+    meet, and a person's movies are counted by level, with all that reach the person's own level as one.
     """
-    levels = rows.groupBy(key, "level").agg(F.count("*").alias("n"))
-    higher = Window.partitionBy(key).orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return levels.withColumn("n", F.sum("n").over(higher))
+    known = links.join(levels, "person")
+    place = F.row_number().over(Window.partitionBy("movie_id").orderBy(F.desc("level")))
+    films = known.select("movie_id", F.col("level").alias("shared"), place.alias("place")).where(F.col("place") == max(1, least_people))
+    counts = known.join(films, "movie_id").groupBy("person", F.least("level", "shared").alias("k")).agg(F.count("*").alias("n"))
+    higher = Window.partitionBy("person").orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = counts.withColumn("n", F.sum("n").over(higher)).groupBy("person").agg(F.max(F.least("k", "n")).alias("reached"))
+    return levels.join(reached, "person", "left").select("person", F.coalesce("reached", F.lit(0)).alias("level"), F.col("level").alias("before"))
 
 
 def collaborator_cores(movie_cast: DataFrame, crew: DataFrame, least_people: int = 2) -> DataFrame:
@@ -73,17 +77,15 @@ def collaborator_cores(movie_cast: DataFrame, crew: DataFrame, least_people: int
     Instead of peeling the graph level by level, all levels settle together: each name starts with its number of
     movies, a movie takes the level that least_people of its names reach, and a name the largest k for which k of its
     movies reach k. Levels only fall, and stop at the cores.
+
+    Names are numbered first, so the rounds join and sort numbers only.
     """
-    m = _checkpoint(memberships(movie_cast, crew))
-    people = m.groupBy("name").agg(F.count("*").alias("movies"))
-    levels = _checkpoint(people.withColumn("level", F.col("movies")))
-    while True:
-        shared = _with_at_least(m.join(levels.select("name", "level"), "name"), "movie_id").where(F.col("n") >= least_people)
-        films = shared.groupBy("movie_id").agg(F.max("level").alias("level"))
-        reached = _with_at_least(m.join(films, "movie_id"), "name").groupBy("name").agg(F.max(F.least("level", "n")).alias("reached"))
-        settled = levels.join(reached, "name", "left").withColumn("reached", F.coalesce("reached", F.lit(0)))
-        settled = _checkpoint(settled)
-        falls = not settled.where("reached < level").isEmpty()
-        levels = settled.select("name", "movies", F.least("level", "reached").alias("level"))
-        if not falls:
-            return levels.withColumnRenamed("level", "core")
+    credits = movie_cast.select("name", "movie_id").unionAll(crew.select("name", "movie_id")).dropna()
+    people = _checkpoint(credits.select("name").distinct().withColumn("person", F.monotonically_increasing_id()))  # fixes the numbers
+    links = _checkpoint(credits.join(people, "name").select("person", "movie_id").distinct())
+    movies = links.groupBy("person").agg(F.count("*").alias("movies"))
+    levels, falls = movies.withColumnRenamed("movies", "level"), True
+    while falls:
+        settled = _checkpoint(_settle(links, levels, least_people))
+        levels, falls = settled.select("person", "level"), not settled.where("level < before").isEmpty()
+    return people.join(movies, "person").join(levels, "person").select("name", "movies", F.col("level").alias("core"))

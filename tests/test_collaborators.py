@@ -54,6 +54,15 @@ def test_cores_equal_peeling(spark, credits):
     assert found == want and want["loner"] == 0 and want["p0"] >= 6
 
 
+def test_rounds_carry_numbers_instead_of_names(spark, credits, monkeypatch):
+    """Names are numbered once, however many rounds the levels take to settle."""
+    stored, checkpoint = [], collaborators._checkpoint
+    monkeypatch.setattr(collaborators, "_checkpoint", lambda df: stored.append(df.columns) or checkpoint(df))
+    chain = [(film, f"q{film + k}") for film in range(100, 104) for k in range(2)]  # settles from its ends, link by link
+    found = {r.name: r.core for r in collaborators.collaborator_cores(*tables(spark, credits + chain)).collect()}
+    assert found["q102"] == 1 and len(stored) > 3 and not any("name" in columns for columns in stored[1:])
+
+
 def test_no_credits_give_no_people(spark):
     for job in (collaborators.influential_people, collaborators.collaborator_cores):
         assert job(*tables(spark, [])).count() == 0
