@@ -84,6 +84,29 @@ def test_blocks_of_a_large_cell_give_the_same_neighbours(spark, monkeypatch):
     assert {tuple(r)[:3] for r in found.collect()} == want
 
 
+def test_a_vector_travels_once_for_each_block(spark, monkeypatch):
+    """However many cells a movie looks into, the rows that are compared stay as few as the blocks ask for."""
+    draw = random.Random(5)
+    rows = [(k, [x / math.hypot(*p) for x in p]) for k, p in enumerate([draw.gauss(0, 1) for _ in range(8)] for _ in range(400))]
+    compared, best = spark.sparkContext.accumulator(0), similar._best_in_block
+
+    def counted(*args):
+        find = best(*args)
+        return lambda table: compared.add(table.num_rows) or find(table)
+
+    monkeypatch.setattr(similar, "_best_in_block", counted)
+    monkeypatch.setattr(similar, "RECALL", 1.0)
+    found = similar.nearest_neighbours(spark.createDataFrame(rows, "movie_id int, vector array<double>"), count=5).collect()
+    assert len(found) == 5 * 400 and compared.value <= 400 * 2 * 2
+
+
+def test_equal_vectors_go_to_the_lower_ids(spark, monkeypatch):
+    monkeypatch.setattr(similar, "OTHERS", 50)
+    monkeypatch.setattr(similar, "FINDS", 1000)
+    found = similar.nearest_neighbours(spark.createDataFrame([(k, [0.6, 0.8]) for k in range(300)], "movie_id int, vector array<double>"), count=3)
+    assert {tuple(r)[:3] for r in found.collect()} == {(a, k + 1, b) for a in range(300) for k, b in enumerate([b for b in range(4) if b != a][:3])}
+
+
 def test_similar_movies_without_ratings(spark):
     vectors = similar.learn_movie_vectors(spark.createDataFrame([], "user_id int, movie_id int"))
     assert similar.nearest_neighbours(vectors).count() == 0
